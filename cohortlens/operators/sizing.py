@@ -1,0 +1,24 @@
+"""Broadcast only what is proven small.
+
+A broadcast side is copied to every executor, so it must have a size bound that does not grow
+with the clinical data. Code sets, concept-set items and cohort-definition parameters are
+bounded by the vocabulary, but the bound is still checked at run time: above the limit the
+join falls back to a shuffle join that Spark (and AQE) plan on their own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a narrow (two or three column) table that are safe to broadcast: about 30 MB.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The count stops early: it only needs to know whether more than ``max_rows`` rows exist.
+    """
+    over = df.limit(max_rows + 1).count() > max_rows
+    return df if over else F.broadcast(df)
