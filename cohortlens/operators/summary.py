@@ -39,12 +39,22 @@ def patient_summary(cohort: DataFrame, mentions: DataFrame, cohort_definition_id
     keep one row however many intervals they have. A member without any mention row gets NULL
     counts, 0 flags and ``NoDocumentation``; mentions of non-members are dropped by the join.
     """
-    members = (
+    counts = status_counts(mentions.where(F.col("person_id").isNotNull()))
+    return summary_from_counts(cohort, counts, cohort_definition_id)
+
+
+def cohort_members(cohort: DataFrame, cohort_definition_id: int) -> DataFrame:
+    """One row per member of one cohort, however many intervals they have."""
+    return (
         cohort.where(F.col("cohort_definition_id") == int(cohort_definition_id))
         .select(F.col("subject_id").cast("long").alias("person_id"))
         .distinct()
     )
-    counts = status_counts(mentions.where(F.col("person_id").isNotNull()))
+
+
+def summary_from_counts(cohort: DataFrame, counts: DataFrame, cohort_definition_id: int) -> DataFrame:
+    """The summary rows from per-person status counts (see ``status_counts``)."""
+    members = cohort_members(cohort, cohort_definition_id)
     joined = members.join(counts, "person_id", "left")
     treated = status_flag(F.col("treated_count"))
     intent = status_flag(F.col("intent_count"))
