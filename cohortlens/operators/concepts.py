@@ -17,22 +17,40 @@ from pyspark.sql import functions as F
 from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
+# Resolved code sets up to this many (set, concept) rows become literal membership tests
+# (``InSet``) evaluated inside the table scan: no join, no broadcast stage, and the test is
+# pushed to the Parquet reader. Larger ones are joined as tables.
+LITERAL_CODESET_ROWS = 50_000
+
+
 @dataclass
 class Codesets:
     """Resolved code sets, persisted once, with their size checked once.
 
-    Every domain filter joins against a few of these sets; ``select`` hands out the sets
-    with a broadcast hint only when the whole table is known to be small.
+    Small code sets (the usual case: they are bounded by the vocabulary, not by the clinical
+    data) are also held as literal id lists, which the domain filters test inline. Otherwise
+    ``select`` hands out the sets with a broadcast hint when they are small enough for that.
     """
 
     df: DataFrame
     broadcastable: bool
+    literals: dict[int, tuple[int, ...]] | None = None
 
     @classmethod
-    def materialize(cls, df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> "Codesets":
+    def materialize(cls, df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                    literal_rows: int = LITERAL_CODESET_ROWS) -> "Codesets":
         kept = df.persist()
-        small = kept.limit(max_rows + 1).count() <= max_rows
-        return cls(kept, small)
+        rows = kept.limit(max(max_rows, literal_rows) + 1).count()
+        literals = None
+        if rows <= literal_rows:
+            grouped: dict[int, list[int]] = {}
+            for r in kept.collect():
+                grouped.setdefault(int(r["codeset_id"]), []).append(int(r["concept_id"]))
+            literals = {k: tuple(sorted(v)) for k, v in grouped.items()}
+        return cls(kept, rows <= max_rows, literals)
+
+    def ids(self, codeset_id: int) -> tuple[int, ...]:
+        return self.literals.get(int(codeset_id), ()) if self.literals is not None else ()
 
     def select(self, codeset_ids: Iterable[int]) -> DataFrame:
         ids = sorted({int(i) for i in codeset_ids})

@@ -2,8 +2,9 @@
 
 Every domain becomes the same shape: ``codeset_id, person_id, event_id, start_date,
 end_date, visit_occurrence_id`` (plus ``value_as_concept_id`` where the domain has one).
-``event_id`` is the source row's own id. The code-set filter is a join against the resolved
-code sets, which are small and broadcast; repeated input rows stay repeated.
+``event_id`` is the source row's own id. The code-set filter is a literal membership test
+inside the scan when the resolved sets are small, else a join against them (broadcast when
+their size allows); repeated input rows stay repeated.
 """
 
 from __future__ import annotations
@@ -77,10 +78,31 @@ def codeset_filter(df: DataFrame, column: str, codesets: DataFrame | Codesets, c
 
     A row appears once per listed set holding its concept.
     """
+    if isinstance(codesets, Codesets) and codesets.literals is not None:
+        return tag_codesets(df, {int(k): F.col(column).isin(list(codesets.ids(k)))
+                                 for k in sorted(set(codeset_ids))}, "codeset_id")
     small = select_codesets(codesets, codeset_ids)
     return df.join(small, df[column] == small["concept_id"]).drop(small["concept_id"])
 
 
+def tag_codesets(df: DataFrame, tests: dict[int, Column], tag: str) -> DataFrame:
+    """Rows passing any test, once per passing test, tagged with that test's key.
+
+    One scan and no join: each row is kept when a test holds and exploded over the keys of
+    the tests it passes (usually one).
+    """
+    keys = list(tests)
+    if not keys:
+        return df.where(F.lit(False)).withColumn(tag, F.lit(None).cast("int"))
+    if len(keys) == 1:
+        return df.where(tests[keys[0]]).withColumn(tag, F.lit(keys[0]).cast("int"))
+    any_test = tests[keys[0]]
+    for k in keys[1:]:
+        any_test = any_test | tests[k]
+    passing = F.filter(F.array(*[F.when(tests[k], F.lit(int(k))) for k in keys]), lambda x: x.isNotNull())
+    return df.where(any_test).withColumn(tag, F.explode(passing))
+
+
 def domain_events(
     df: DataFrame,
     domain: Domain | str,

@@ -25,7 +25,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.events import DOMAINS, codeset_filter
+from cohortlens.operators.concepts import Codesets
+from cohortlens.operators.events import DOMAINS, codeset_filter, tag_codesets
 
 # Width of the date buckets of the range join. Windows of a few weeks touch two or three
 # buckets; a one-year look-back touches about thirteen.
@@ -156,6 +157,48 @@ def candidate_events(
     )
 
 
+def tagged_candidates(
+    table: Callable[[str], DataFrame],
+    codesets: DataFrame | Codesets,
+    criteria: Sequence[Criterion],
+) -> DataFrame:
+    """Candidate rows of every criterion, tagged ``_crit`` = the criterion's position.
+
+    With literal code sets, each domain table is scanned once for all criteria on it: a row
+    is kept when it passes any criterion's code-set and value test and is repeated once per
+    criterion it passes. Otherwise each criterion joins its code set separately.
+    """
+    literal = isinstance(codesets, Codesets) and codesets.literals is not None
+    by_domain: dict[str, list[tuple[int, Criterion]]] = {}
+    for k, c in enumerate(criteria):
+        by_domain.setdefault(c.domain, []).append((k, c))
+    parts = []
+    for domain, items in by_domain.items():
+        if not literal:
+            parts.extend(candidate_events(table, codesets, c).withColumn("_crit", F.lit(k)) for k, c in items)
+            continue
+        d = DOMAINS[domain]
+        tests = {}
+        for k, c in items:
+            test = F.col(d.concept_col).isin(list(codesets.ids(c.codeset_id)))
+            if c.value_concepts:
+                test = test & F.col(d.value_col).isin([int(v) for v in c.value_concepts])
+            tests[k] = test
+        rows = tag_codesets(table(d.table), tests, "_crit")
+        end_users = [k for k, c in items if any(w.event_date == "end" for w in c.windows)]
+        end = F.when(F.col("_crit").isin(end_users), d.end_date(rows)) if end_users else F.lit(None)
+        parts.append(rows.select(
+            F.col("person_id").cast("long").alias("person_id"),
+            F.col(d.start_col).alias("_s"),
+            end.cast("date").alias("_e"),
+            F.col("_crit"),
+        ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _index_ranges(index: DataFrame, key_cols: Sequence[str], criteria: Sequence[Criterion], bin_days: int) -> DataFrame:
     """Index rows exploded to one row per (criterion, bucket) their windows cover."""
     specs = []
@@ -209,12 +252,7 @@ def criteria_counts(
     key_cols = list(key_cols)
     if not criteria:
         return index
-    parts = []
-    for k, c in enumerate(criteria):
-        parts.append(candidate_events(table, codesets, c).withColumn("_crit", F.lit(k)))
-    events = parts[0]
-    for p in parts[1:]:
-        events = events.unionByName(p)
+    events = tagged_candidates(table, codesets, criteria)
     events = events.groupBy("_crit", "person_id", "_s", "_e").agg(F.count(F.lit(1)).alias("_rows"))
     events = _event_buckets(events, criteria, bin_days)
 
