@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS
 
 
 # Resolved code sets up to this many (set, concept) rows become literal membership tests
@@ -40,14 +40,14 @@ class Codesets:
     def materialize(cls, df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                     literal_rows: int = LITERAL_CODESET_ROWS) -> "Codesets":
         kept = df.persist()
-        rows = kept.limit(max(max_rows, literal_rows) + 1).count()
-        literals = None
-        if rows <= literal_rows:
+        head = kept.limit(literal_rows + 1).collect()
+        if len(head) <= literal_rows:
             grouped: dict[int, list[int]] = {}
-            for r in kept.collect():
+            for r in head:
                 grouped.setdefault(int(r["codeset_id"]), []).append(int(r["concept_id"]))
-            literals = {k: tuple(sorted(v)) for k, v in grouped.items()}
-        return cls(kept, rows <= max_rows, literals)
+            return cls(kept, True, {k: tuple(sorted(v)) for k, v in grouped.items()})
+        small = kept.limit(max_rows + 1).count() <= max_rows
+        return cls(kept, small, None)
 
     def ids(self, codeset_id: int) -> tuple[int, ...]:
         return self.literals.get(int(codeset_id), ()) if self.literals is not None else ()
@@ -79,9 +79,14 @@ def valid_concepts(concept: DataFrame) -> DataFrame:
 
 
 def concept_lookup(concept: DataFrame, items: DataFrame) -> DataFrame:
-    """Items whose concept exists in the vocabulary, valid or not."""
+    """Items whose concept exists in the vocabulary, valid or not.
+
+    ``concept_id`` is unique in ``concept``, so an inner join keeps each item once; unlike a
+    semi-join, it lets the planner build the hash table from the small item side and stream
+    the vocabulary past it.
+    """
     known = concept.select(F.col("concept_id").cast("long").alias("concept_id"))
-    return items.join(known, "concept_id", "left_semi")
+    return known.join(items, "concept_id")
 
 
 def concept_descendants(concept: DataFrame, ancestor: DataFrame, items: DataFrame) -> DataFrame:
@@ -94,14 +99,17 @@ def concept_descendants(concept: DataFrame, ancestor: DataFrame, items: DataFram
     found = edges.join(expand, "concept_id").select(
         "codeset_id", "is_excluded", F.col("descendant_concept_id").alias("concept_id")
     )
-    return found.join(valid_concepts(concept), "concept_id", "left_semi")
+    return valid_concepts(concept).join(found, "concept_id").select("codeset_id", "is_excluded", "concept_id")
 
 
 def resolved_sides(concept: DataFrame, ancestor: DataFrame, items: DataFrame) -> DataFrame:
-    """(codeset_id, is_excluded, concept_id): each side of each set before subtraction."""
-    small_items = broadcast_if_small(items)
-    seeds = concept_lookup(concept, small_items).select("codeset_id", "is_excluded", "concept_id")
-    descendants = concept_descendants(concept, ancestor, small_items)
+    """(codeset_id, is_excluded, concept_id): each side of each set before subtraction.
+
+    The items are a definition's few rows; the planner broadcasts them against the vocabulary
+    tables from their measured size (and AQE re-checks it at run time), so no count is run.
+    """
+    seeds = concept_lookup(concept, items).select("codeset_id", "is_excluded", "concept_id")
+    descendants = concept_descendants(concept, ancestor, items)
     return seeds.unionByName(descendants).distinct()
 
 

@@ -274,3 +274,36 @@ def cohort_difference_143_142(spark: SparkSession, location: str) -> DataFrame:
     return c143.join(c142, "subject_id", "left_anti").join(c141, "subject_id", "left").select(
         "subject_id", "start_143", "start_141"
     )
+
+
+def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
+    """Per study cohort: persons left after entry, the evidence criteria, each inclusion rule
+    in turn, and the final cohort. One small aggregation per stage, stacked."""
+    cdm = _cdm(spark, location)
+    ids = set()
+    for d in presets.STUDY_COHORTS:
+        ids |= d.codeset_ids()
+    codesets = Codesets.materialize(resolve_codesets(cdm, sorted(ids)))
+    parts = []
+    for d in presets.STUDY_COHORTS:
+        build = CohortBuild(cdm, d, codesets)
+        cid = d.cohort_definition_id
+
+        def stage(df, order, name, cond=None, cid=cid):
+            rows = df if cond is None else df.where(cond)
+            return rows.agg(F.count_distinct("person_id").alias("persons")).select(
+                F.lit(cid).cast("int").alias("cohort_definition_id"), F.lit(order).cast("int").alias("stage_order"),
+                F.lit(name).alias("stage"), F.col("persons").cast("long"))
+
+        parts.append(stage(build.primary_events, 0, "entry events"))
+        parts.append(stage(build.qualified_events, 1, "infection evidence"))
+        upto = F.lit(True)
+        for i, rule in enumerate(d.inclusion_rules):
+            upto = upto & F.col(f"rule_{i}")
+            parts.append(stage(build.masked_events, 2 + i, rule.name, upto))
+        final = build.cohort.select(F.col("subject_id").alias("person_id"))
+        parts.append(stage(final, 2 + len(d.inclusion_rules), "cohort"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -266,3 +266,25 @@ checked AS (
   FROM items i
 )
 SELECT codeset_id, concept_id, is_excluded, problem FROM checked WHERE problem IS NOT NULL"""
+
+_ATTRITION_141 = _CTE_141 + """
+SELECT 141 AS cohort_definition_id, 0 AS stage_order, 'entry events' AS stage, count(DISTINCT person_id) AS persons FROM pe
+UNION ALL SELECT 141, 1, 'infection evidence', count(DISTINCT person_id) FROM qualified
+UNION ALL SELECT 141, 2, 'cohort', count(DISTINCT person_id) FROM qualified"""
+
+_ATTRITION_142 = _CTE_141 + """
+SELECT 142 AS cohort_definition_id, 0 AS stage_order, 'entry events' AS stage, count(DISTINCT person_id) AS persons FROM pe
+UNION ALL SELECT 142, 1, 'infection evidence', count(DISTINCT person_id) FROM qualified
+UNION ALL SELECT 142, 2, 'no airway procedure from 15 days before to 30 after admission', count(*) FILTER (WHERE r0) FROM ruled
+UNION ALL SELECT 142, 3, 'cohort', count(*) FILTER (WHERE r0) FROM ruled"""
+
+_ATTRITION_143 = _CTE_143 + """
+SELECT 143 AS cohort_definition_id, 0 AS stage_order, 'entry events' AS stage, count(DISTINCT person_id) AS persons FROM pe
+UNION ALL SELECT 143, 1, 'infection evidence', count(DISTINCT person_id) FROM qualified
+UNION ALL SELECT 143, 2, 'no airway procedure from 15 days before to 30 after admission', count(*) FILTER (WHERE r0) FROM ruled
+UNION ALL SELECT 143, 3, 'study drug started within 14 days of admission', count(*) FILTER (WHERE r0 AND r1) FROM ruled
+UNION ALL SELECT 143, 4, 'no washout drug started in the year before admission', count(*) FILTER (WHERE r0 AND r1 AND r2) FROM ruled
+UNION ALL SELECT 143, 5, 'cohort', count(*) FILTER (WHERE r0 AND r1 AND r2) FROM ruled"""
+
+COHORT_ATTRITION_SQL = ("SELECT * FROM (" + _ATTRITION_141 + ") UNION ALL SELECT * FROM (" + _ATTRITION_142
+                        + ") UNION ALL SELECT * FROM (" + _ATTRITION_143 + ")")

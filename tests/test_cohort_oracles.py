@@ -34,6 +34,7 @@ CASES = [
     (jobs.cohort_new_drug_user, sql.NEW_DRUG_USER_COHORT_SQL),
     (jobs.cohort_membership, sql.COHORT_MEMBERSHIP_SQL),
     (jobs.cohort_difference_143_142, sql.COHORT_DIFFERENCE_SQL),
+    (jobs.cohort_attrition, sql.COHORT_ATTRITION_SQL),
 ]
 
 

@@ -53,3 +53,59 @@ def test_extract_edge_cases(spark):
     ]
     df = spark.createDataFrame(notes, "note_id long, person_id long, note_text string")
     assert spark_rows(extract_mentions(df)) == brute_force(notes)
+
+
+JAVA_BLANKS = "[ \t\n\x0b\f\r]"
+
+
+def normalised(sentence):
+    return re.sub(JAVA_BLANKS + r"*[.!?]*(?:" + JAVA_BLANKS + r"|[.!?])*$", "",
+                  re.sub("^" + JAVA_BLANKS + "+", "", sentence))
+
+
+def _extracted_table(location):
+    table = pq.read_table(f"{location}/note.parquet", columns=["note_id", "person_id", "note_text"]).to_pylist()
+    return brute_force((r["note_id"], r["person_id"], r["note_text"]) for r in table)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summary_from_extracted(spark, folder):
+    import duckdb
+    import pandas as pd
+
+    from cohortlens.plans import note_sql
+
+    location = data_dir(folder)
+    con = duckdb.connect()
+    for t in ("concept", "concept_ancestor", "concept_set_item", "observation_period", "visit_occurrence",
+              "measurement", "observation", "condition_occurrence", "procedure_occurrence", "drug_exposure",
+              "note", "nlp_mention"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{location}/{t}.parquet')")
+    extracted = pd.DataFrame(_extracted_table(location),
+                             columns=["note_id", "person_id", "s", "m", "term", "prone_status", "sentence"])
+    con.register("extracted", extracted)
+    sql = note_sql.PRONE_STUDY_RUN_SQL.replace("FROM mentions m", "FROM extracted m")
+    expected = normalise(con.execute(sql).fetchall())
+    got = spark_rows(note_jobs.prone_summary_from_extracted(spark, location))
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_agreement_matches_pairing(spark, duck, folder):
+    from cohortlens.plans import note_sql
+
+    location = data_dir(folder)
+    tool = duck(location).execute(
+        "SELECT note_id, prone_status, anchored_sentence FROM (" + note_sql.MENTION_LOAD_SQL + ") WHERE note_id IS NOT NULL"
+    ).fetchall()
+    lexicon = {}
+    for note_id, _, _, _, _, status, sentence in _extracted_table(location):
+        lexicon.setdefault((note_id, normalised(sentence)), []).append(status)
+    counts = {}
+    for note_id, status, sentence in tool:
+        partners = lexicon.get((note_id, normalised(sentence)), []) if sentence is not None else []
+        key_tool = status if status is not None else "<null>"
+        for lex in partners or ["<none>"]:
+            counts[(key_tool, lex)] = counts.get((key_tool, lex), 0) + 1
+    expected = normalise((t, lx, n) for (t, lx), n in counts.items())
+    assert spark_rows(note_jobs.extract_vs_tool_agreement(spark, location)) == expected
