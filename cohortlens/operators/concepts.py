@@ -71,7 +71,7 @@ def concept_set_items(items: DataFrame, codeset_ids: Iterable[int] | None = None
     )
     if codeset_ids is not None:
         out = out.where(F.col("codeset_id").isin([int(i) for i in codeset_ids]))
-    return out.distinct()
+    return out
 
 
 def valid_concepts(concept: DataFrame) -> DataFrame:
@@ -110,7 +110,14 @@ def resolved_sides(concept: DataFrame, ancestor: DataFrame, items: DataFrame) ->
     """
     seeds = concept_lookup(concept, items).select("codeset_id", "is_excluded", "concept_id")
     descendants = concept_descendants(concept, ancestor, items)
-    return seeds.unionByName(descendants).distinct()
+    return seeds.unionByName(descendants)
+
+
+def side_flags(sides: DataFrame) -> DataFrame:
+    """Per (codeset_id, concept_id): is it on the included side, on the excluded side."""
+    return sides.groupBy("codeset_id", "concept_id").agg(
+        F.max(~F.col("is_excluded")).alias("_included"), F.max(F.col("is_excluded")).alias("_excluded")
+    )
 
 
 def resolve_concept_sets(
@@ -119,11 +126,13 @@ def resolve_concept_sets(
     items: DataFrame,
     codeset_ids: Iterable[int] | None = None,
 ) -> DataFrame:
-    """(codeset_id int, concept_id long), one row per distinct pair."""
-    sides = resolved_sides(concept, ancestor, concept_set_items(items, codeset_ids))
-    included = sides.where(~F.col("is_excluded")).select("codeset_id", "concept_id")
-    excluded = sides.where(F.col("is_excluded")).select("codeset_id", "concept_id")
-    return included.join(excluded, ["codeset_id", "concept_id"], "left_anti")
+    """(codeset_id int, concept_id long), one row per distinct pair.
+
+    Inclusion minus exclusion is one aggregation over both sides: a concept stays when it is
+    on the included side and never on the excluded side.
+    """
+    flags = side_flags(resolved_sides(concept, ancestor, concept_set_items(items, codeset_ids)))
+    return flags.where(F.col("_included") & ~F.col("_excluded")).select("codeset_id", "concept_id")
 
 
 def concept_set_item_problems(concept: DataFrame, ancestor: DataFrame, items: DataFrame) -> DataFrame:
@@ -136,11 +145,9 @@ def concept_set_item_problems(concept: DataFrame, ancestor: DataFrame, items: Da
         F.col("concept_id").cast("long").alias("concept_id"),
         F.col("invalid_reason").isNotNull().alias("_invalid"),
     )
-    sides = resolved_sides(concept, ancestor, item_rows)
     both = (
-        sides.groupBy("codeset_id", "concept_id")
-        .agg(F.countDistinct("is_excluded").alias("_sides"))
-        .where("_sides = 2")
+        side_flags(resolved_sides(concept, ancestor, item_rows))
+        .where(F.col("_included") & F.col("_excluded"))
         .select("codeset_id", "concept_id", F.lit(True).alias("_both"))
     )
     checked = item_rows.join(vocab, "concept_id", "left").join(both, ["codeset_id", "concept_id"], "left")

@@ -99,13 +99,14 @@ def mention_problems(mentions: DataFrame, notes: DataFrame) -> DataFrame:
     """Parsed mentions with ``reason``: bad_doc_id, unknown_status, orphan_note, or NULL if usable.
 
     The orphan test is a left join on (person_id, note_id) against the note keys; only the
-    two key columns of the note table are read.
+    two key columns of the note table are read, and as ``note_id`` is unique they need no
+    de-duplication.
     """
     keys = notes.select(
         F.col("person_id").cast("long").alias("person_id"),
         F.col("note_id").cast("long").alias("note_id"),
         F.lit(True).alias("_note_exists"),
-    ).distinct()
+    )
     checked = mentions.join(keys, ["person_id", "note_id"], "left")
     reason = (
         F.when(F.col("person_id").isNull(), F.lit("bad_doc_id"))

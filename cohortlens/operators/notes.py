@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ids import doc_file_name
+from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: str = "person_id") -> DataFrame:
+def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: str = "person_id",
+                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """All columns of ``df``'s rows dated within a cohort interval of their person.
 
     A left semi-join on the person with a ``between`` residual: each input row appears once
-    even when intervals overlap, and repeated input rows stay repeated. AQE broadcasts the
-    cohort side when its measured size is small enough; otherwise both sides shuffle on the
-    person id.
+    even when intervals overlap, and repeated input rows stay repeated. The cohort's intervals
+    (three narrow columns) are broadcast when a row count shows at most ``broadcast_rows`` of
+    them, so the wide side (note bodies) is filtered where it is read and never shuffled;
+    above that both sides shuffle on the person id. Pass ``broadcast_rows=None`` to skip the
+    count when ``cohort`` is an expensive lazy plan rather than a stored table.
     """
     intervals = cohort.select(
         F.col("subject_id").cast("long").alias("_person"),
         F.col("cohort_start_date").alias("_start"),
         F.col("cohort_end_date").alias("_end"),
     )
+    if broadcast_rows is not None and not df.isStreaming:
+        intervals = broadcast_if_small(intervals, broadcast_rows)
     cond = (
         (df[person_col] == intervals["_person"])
         & (df[date_col] >= intervals["_start"])

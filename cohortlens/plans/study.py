@@ -11,6 +11,8 @@ fail. The stored tables also cut the lineage between steps.
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,14 @@ from cohortlens.operators.summary import patient_summary
 from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortBuild, resolve_codesets
 from cohortlens.plans.definitions import CohortDefinition
-from cohortlens.session import warehouse_dir
+from cohortlens.session import ensure_checkpoint_dir, warehouse_dir
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_replace
 
 
+_COHORT_TABLE_LOCK = threading.Lock()
+
+
 @dataclass(frozen=True)
 class StudyTables:
     """Names of the tables a study run writes. Cohort n of the run uses suffix ``_t<n>``."""
@@ -91,8 +96,13 @@ class Study:
     # Steps ------------------------------------------------------------------------------
 
     def write_cohort(self, definition: CohortDefinition) -> DataFrame:
-        build = CohortBuild(self.cdm, definition, self.codesets)
-        cohort_replace(build.cohort, self.tables.cohort_table(), definition.cohort_definition_id)
+        ensure_checkpoint_dir(self.spark)
+        # The cohort is computed into the shared checkpoint folder first (in parallel with other
+        # cohorts); only the small insert below runs one at a time, because concurrent jobs
+        # writing into the same table folder would share its temporary commit area.
+        rows = CohortBuild(self.cdm, definition, self.codesets).cohort.checkpoint()
+        with _COHORT_TABLE_LOCK:
+            cohort_replace(rows, self.tables.cohort_table(), definition.cohort_definition_id)
         return self.cohort(definition)
 
     def cohort(self, definition: CohortDefinition) -> DataFrame:
@@ -130,16 +140,31 @@ class Study:
 
     # Whole runs -------------------------------------------------------------------------
 
-    def run(self, export: bool = True) -> DataFrame:
-        """All steps for every cohort; returns the union of the summary tables."""
+    def run_cohort(self, definition: CohortDefinition, export: bool = True) -> None:
+        """Every step for one cohort, in order."""
+        self.write_cohort(definition)
+        self.write_notes(definition)
+        if export:
+            self.export(definition)
+        self.load_mentions(definition)
+        self.summarise(definition)
+
+    def run(self, export: bool = True, parallel: bool = True) -> DataFrame:
+        """All steps for every cohort; returns the union of the summary tables.
+
+        The cohorts' pipelines are independent apart from the shared cohort table, so with
+        ``parallel`` they are submitted from one thread each and Spark runs their jobs side by
+        side, keeping the cluster busy while any one pipeline is between small stages.
+        """
         self.cdm.require()
-        for d in self.definitions:
-            self.write_cohort(d)
-            self.write_notes(d)
-            if export:
-                self.export(d)
-            self.load_mentions(d)
-            self.summarise(d)
+        _ = self.codesets
+        if parallel and len(self.definitions) > 1:
+            with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
+                for done in [pool.submit(self.run_cohort, d, export) for d in self.definitions]:
+                    done.result()
+        else:
+            for d in self.definitions:
+                self.run_cohort(d, export)
         return self.summaries()
 
     def summaries(self) -> DataFrame:

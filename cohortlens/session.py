@@ -24,11 +24,13 @@ def local_session(
     shuffle_partitions: int | None = None,
     scratch_dir: str | None = None,
     app_name: str = "cohortlens",
+    conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """A local-mode session for tests and single-machine runs.
 
     ``scratch_dir`` holds the warehouse and checkpoint folders. On a cluster, build the
     session with the cluster's own shared warehouse and ``spark.checkpoint.dir`` instead.
+    ``conf`` adds settings, such as an event log folder for stage timings.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -38,7 +40,7 @@ def local_session(
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     if scratch_dir:
         builder = builder.config("spark.sql.warehouse.dir", os.path.join(scratch_dir, "warehouse"))

@@ -129,10 +129,21 @@ class Cdm:
     vocabulary_location: str | None = None
     suffix: str = ".parquet"
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    _resolved: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, name: str) -> DataFrame:
+        """The table as a lazy DataFrame, resolved once per ``Cdm``.
+
+        Resolving a Parquet table lists its files and reads a footer for the schema (a small
+        Spark job), so repeated reads of the same table reuse the first DataFrame.
+        """
         if name in self.overrides:
             return self.overrides[name]
+        if name not in self._resolved:
+            self._resolved[name] = self._resolve(name)
+        return self._resolved[name]
+
+    def _resolve(self, name: str) -> DataFrame:
         if self.database:
             return self.spark.table(f"{self.database}.{name}")
         base = self.location
