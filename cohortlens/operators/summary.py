@@ -101,6 +101,34 @@ def treatment_incidence(summaries: DataFrame, cohort_ids) -> DataFrame:
     )
 
 
+def treatment_incidence_rate(summaries: DataFrame, cohorts: DataFrame, cohort_ids) -> DataFrame:
+    """Per cohort and label: persons, their cohort person-days, the cohort's person-days, and
+    persons per 1,000 person-years of cohort time.
+
+    A member's time is every day of their cohort intervals (both ends counted). Labels carry
+    no event date, so each labelled person counts once against the whole cohort's time.
+    """
+    spark = summaries.sparkSession
+    days = cohorts.groupBy("cohort_definition_id", F.col("subject_id").alias("person_id")).agg(
+        F.sum(F.datediff("cohort_end_date", "cohort_start_date") + 1).alias("_days"))
+    per_label = summaries.join(days, ["cohort_definition_id", "person_id"], "left").groupBy(
+        "cohort_definition_id", "prone_treatment").agg(
+        F.count(F.lit(1)).alias("persons"), F.sum(F.coalesce("_days", F.lit(0))).alias("person_days"))
+    grid = spark.createDataFrame([(int(c), label) for c in cohort_ids for label in LABELS],
+                                 "cohort_definition_id int, prone_treatment string")
+    full = F.broadcast(grid).join(per_label, ["cohort_definition_id", "prone_treatment"], "left").fillna(
+        0, subset=["persons", "person_days"])
+    total = F.sum("person_days").over(Window.partitionBy("cohort_definition_id"))
+    out = full.withColumn("cohort_person_days", total)
+    return out.select(
+        "cohort_definition_id", "prone_treatment",
+        F.col("persons").cast("long"), F.col("person_days").cast("long"),
+        F.col("cohort_person_days").cast("long"),
+        F.when(F.col("cohort_person_days") > 0,
+               F.col("persons") * F.lit(365250.0) / F.col("cohort_person_days")).alias("per_1000_person_years"),
+    )
+
+
 def treatment_incidence_by_month(summaries: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Per cohort, entry month and label present: persons, members entering that month, share."""
     entries = cohorts.select(

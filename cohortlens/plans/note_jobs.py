@@ -18,6 +18,7 @@ from cohortlens.operators.mentions import parse_mentions, split_quarantine
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import treatment_incidence as incidence
 from cohortlens.operators.summary import treatment_incidence_by_month as incidence_by_month
+from cohortlens.operators.summary import treatment_incidence_rate as incidence_rate
 from cohortlens.plans import presets
 from cohortlens.plans.study import Study, StudyTables, default_export_root
 from cohortlens.sources.cdm import Cdm
@@ -109,21 +110,28 @@ def normalised_sentence(col):
 
 
 def extract_vs_tool_agreement(spark: SparkSession, location: str) -> DataFrame:
-    """Confusion counts between the tool's and the lexicon's statuses on the same sentences."""
+    """Confusion counts between the tool's and the lexicon's statuses on the same sentences.
+
+    Both sides are first counted per (note, sentence, status), so the join meets at most a
+    few rows per sentence and multiplies their counts: a sentence repeated many times never
+    turns into all its pairs of rows.
+    """
     cdm = Cdm(spark, location)
-    tool = parse_mentions(cdm.table("nlp_mention")).where(F.col("note_id").isNotNull()).select(
+    tool = parse_mentions(cdm.table("nlp_mention")).where(F.col("note_id").isNotNull()).groupBy(
         "note_id",
-        F.coalesce(F.col("prone_status"), F.lit("<null>")).alias("tool_status"),
         normalised_sentence(F.col("anchored_sentence")).alias("_sentence"),
-    )
-    lexicon = extract_mentions(cdm.table("note")).select(
-        "note_id", F.col("prone_status").alias("lexicon_status"),
+        F.coalesce(F.col("prone_status"), F.lit("<null>")).alias("tool_status"),
+    ).agg(F.count(F.lit(1)).alias("_tool_rows"))
+    lexicon = extract_mentions(cdm.table("note")).groupBy(
+        "note_id",
         normalised_sentence(F.col("anchored_sentence")).alias("_sentence"),
-    )
+        F.col("prone_status").alias("lexicon_status"),
+    ).agg(F.count(F.lit(1)).alias("_lexicon_rows"))
     paired = tool.join(lexicon, ["note_id", "_sentence"], "left")
-    return paired.groupBy("tool_status", F.coalesce(F.col("lexicon_status"), F.lit("<none>")).alias("lexicon_status")).agg(
-        F.count(F.lit(1)).alias("pairs")
-    )
+    pairs = F.col("_tool_rows") * F.coalesce(F.col("_lexicon_rows"), F.lit(1))
+    return paired.groupBy(
+        "tool_status", F.coalesce(F.col("lexicon_status"), F.lit("<none>")).alias("lexicon_status")
+    ).agg(F.sum(pairs).cast("long").alias("pairs"))
 
 
 def treatment_incidence(spark: SparkSession, location: str) -> DataFrame:
@@ -141,6 +149,16 @@ def treatment_incidence_by_month(spark: SparkSession, location: str) -> DataFram
     return incidence_by_month(summaries, cohorts)
 
 
+def treatment_incidence_rate(spark: SparkSession, location: str) -> DataFrame:
+    """Per study cohort and label: persons per 1,000 person-years of cohort time."""
+    study = _study(spark, location)
+    summaries = study.run()
+    cohorts = study.spark.table(study.tables.cohort_table()).where(
+        F.col("cohort_definition_id").isin(list(STUDY_IDS))
+    )
+    return incidence_rate(summaries, cohorts, STUDY_IDS)
+
+
 def _interval_notes(study: Study, definition) -> DataFrame:
     notes = study.cdm.table("note").select("note_id", "person_id", "note_date", "note_text")
     return cohort_subset(notes, study.cohort(definition), "note_date")

@@ -138,7 +138,32 @@ SELECT cohort_definition_id, CAST(entry_month AS DATE) AS entry_month, prone_tre
        persons / sum(persons) OVER (PARTITION BY cohort_definition_id, entry_month) AS proportion
 FROM counted"""
 
-COHORT_NOTES_PER_PERSON_SQL = "WITH " + _COHORTS + "," + _notes_of("c141") + """
+TREATMENT_INCIDENCE_RATE_SQL = _STUDY + """,
+all_cohorts AS (SELECT * FROM c141 UNION ALL SELECT * FROM c142 UNION ALL SELECT * FROM c143),
+days AS (SELECT cohort_definition_id, subject_id AS person_id,
+                sum(cohort_end_date - cohort_start_date + 1) AS d
+         FROM all_cohorts GROUP BY ALL),
+grid AS (SELECT c AS cohort_definition_id, l AS prone_treatment
+         FROM (VALUES (141), (142), (143)) AS a(c),
+              (VALUES ('Treated'), ('Intent'), ('NotTreated'), ('NoDocumentation')) AS b(l)),
+per_label AS (
+  SELECT s.cohort_definition_id, s.prone_treatment, count(*) AS persons, sum(coalesce(d.d, 0)) AS person_days
+  FROM study s LEFT JOIN days d USING (cohort_definition_id, person_id) GROUP BY ALL
+),
+filled AS (
+  SELECT g.cohort_definition_id, g.prone_treatment, coalesce(p.persons, 0) AS persons,
+         coalesce(p.person_days, 0) AS person_days
+  FROM grid g LEFT JOIN per_label p USING (cohort_definition_id, prone_treatment)
+)
+SELECT cohort_definition_id, prone_treatment, CAST(persons AS BIGINT) AS persons,
+       CAST(person_days AS BIGINT) AS person_days,
+       CAST(sum(person_days) OVER (PARTITION BY cohort_definition_id) AS BIGINT) AS cohort_person_days,
+       CASE WHEN sum(person_days) OVER (PARTITION BY cohort_definition_id) > 0
+            THEN persons * 365250.0 / sum(person_days) OVER (PARTITION BY cohort_definition_id) END
+         AS per_1000_person_years
+FROM filled"""
+
+COHORT_NOTES_PER_PERSON_SQL ="WITH " + _COHORTS + "," + _notes_of("c141") + """
 SELECT c.subject_id AS person_id, count(n.note_id) AS notes,
        count(n.note_id) FILTER (WHERE n.note_text IS NULL) AS null_texts,
        CAST(coalesce(sum(length(n.note_text)), 0) AS BIGINT) AS text_chars
