@@ -63,9 +63,11 @@ def cohort_exit_at_period_end(events: DataFrame) -> DataFrame:
 def cohort_exit(events: DataFrame, candidate_ends: DataFrame) -> DataFrame:
     """Forward as-of exit: the earliest candidate end on or after the event's start.
 
-    ``candidate_ends`` holds ``(event_id, observation_period_id, end_date)``; events without
-    a candidate end are dropped. Written as an equi-join on the event key plus ``min``.
+    ``candidate_ends`` holds ``(event_id, observation_period_id, candidate_end_date)``; events
+    without a candidate end on or after their start are dropped. Written as an equi-join on
+    the event key plus ``min``: each event's candidates are few, so no range join is needed.
     """
-    matched = events.join(candidate_ends, list(EVENT_KEY)).where(F.col("end_date_c") >= F.col("start_date"))
-    ends = matched.groupBy(*EVENT_KEY).agg(F.min("end_date_c").alias("cohort_end_date"))
+    matched = events.select(*EVENT_KEY, "start_date").join(candidate_ends, list(EVENT_KEY)).where(
+        F.col("candidate_end_date") >= F.col("start_date"))
+    ends = matched.groupBy(*EVENT_KEY).agg(F.min("candidate_end_date").alias("cohort_end_date"))
     return events.join(ends, list(EVENT_KEY))

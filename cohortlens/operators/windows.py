@@ -262,10 +262,22 @@ def criteria_counts(
         (ix["person_id"] == events["person_id"]) & (ix["_crit"] == events["_crit"]) & (ix["_bin"] == events["_bin"])
         & _residual(ix, events),
     )
-    sums = [F.sum(F.when(ix["_crit"] == k, events["_rows"])).alias(f"_n{k}") for k in range(len(criteria))]
-    counts = joined.groupBy(*[ix[c] for c in key_cols]).agg(*sums)
-    out = index.join(counts, key_cols, "left")
-    return out.fillna(0, subset=[f"_n{k}" for k in range(len(criteria))])
+    # Matched rows and the index rows (with zero counts) meet in one aggregation on the key,
+    # instead of aggregating the matches and joining them back to the index.
+    counts = [f"_n{k}" for k in range(len(criteria))]
+    payload = [c for c in index.columns if c not in key_cols]
+    matched = joined.select(
+        *[ix[c] for c in key_cols],
+        *[F.when(ix["_crit"] == k, events["_rows"]).otherwise(F.lit(0)).cast("long").alias(n)
+          for k, n in enumerate(counts)],
+        *[F.lit(None).cast(index.schema[c].dataType).alias(c) for c in payload],
+    )
+    zeros = index.select(*key_cols, *[F.lit(0).cast("long").alias(n) for n in counts], *payload)
+    merged = zeros.unionByName(matched).groupBy(*key_cols).agg(
+        *[F.sum(n).alias(n) for n in counts],
+        *[F.first(c, ignorenulls=True).alias(c) for c in payload],
+    )
+    return merged.select(*index.columns, *counts)
 
 
 def criteria_passes(criteria: Sequence[Criterion], offset: int = 0) -> list[Column]:

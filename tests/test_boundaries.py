@@ -219,6 +219,37 @@ def test_era_edges(spark, intervals, expected):
     assert got == [(day(a), day(b), n) for a, b, n in expected]
 
 
+def test_as_of_exit_takes_earliest_end_on_or_after_start(spark):
+    from cohortlens.operators.cohort_steps import cohort_exit
+
+    events = spark.createDataFrame([(1, 1, day(0)), (2, 1, day(0)), (3, 1, day(0))],
+                                   "event_id long, observation_period_id long, start_date date")
+    ends = spark.createDataFrame(
+        [(1, 1, day(-1)), (1, 1, day(9)), (1, 1, day(4)), (2, 1, day(0)), (3, 1, day(-5))],
+        "event_id long, observation_period_id long, candidate_end_date date")
+    got = sorted((r.event_id, r.cohort_end_date) for r in cohort_exit(events, ends).collect())
+    assert got == [(1, day(4)), (2, day(0))]
+
+
+def test_all_limits_merge_eras_in_the_build(spark):
+    from dataclasses import replace
+
+    from cohortlens.plans.definitions import ALL
+
+    m = MiniCdm(spark)
+    m.person(1, start=-400, end=150)
+    m.visit(1, 0), m.condition(1, 0), m.visit(1, 100), m.condition(1, 100)
+    m.person(2, start=-400, end=150), m.person(2, start=300, end=500)
+    m.visit(2, 0), m.condition(2, 0), m.visit(2, 350), m.condition(2, 350)
+    definition = replace(presets.HOSPITALISED, cohort_definition_id=900,
+                         entry=replace(presets.HOSPITALISED.entry, start_to="2022-12-31"),
+                         qualified_limit=ALL, expression_limit=ALL)
+    assert not definition.one_row_per_person()
+    rows = sorted((r.subject_id, r.cohort_start_date, r.cohort_end_date)
+                  for r in CohortBuild(m.cdm(), definition).cohort.collect())
+    assert rows == [(1, day(0), day(150)), (2, day(0), day(150)), (2, day(350), day(500))]
+
+
 def test_seed_table_matches_presets():
     assert SEEDS[5] in (262, 9201)
     assert presets.INPATIENT_VISIT == 5
