@@ -48,6 +48,7 @@ class CohortBuild:
         self.definition = definition
         self.bin_days = bin_days
         self._codesets = codesets
+        self._kept: list[DataFrame] = []
 
     @property
     def codesets(self) -> Codesets:
@@ -76,7 +77,21 @@ class CohortBuild:
         )
         if entry.limit == FIRST:
             out = first_per_person(out)
-        return out
+        return self._keep(out)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persists a stage that later stages read twice (the windowed criteria read their
+        index once to explode it and once to carry it through), so each partition is computed
+        once. A lost block is recomputed from its lineage."""
+        kept = df.persist()
+        self._kept.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drops the persisted stages once the cohort has been stored."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     def numbered_primary_events(self) -> DataFrame:
         """Primary events numbered per person from 1 by start date, ties by lower id."""
@@ -104,7 +119,9 @@ class CohortBuild:
         events = self.qualifying_events()
         if self.definition.qualified_limit == FIRST:
             events = first_per_person(events)
-        return events
+        if not self.definition.inclusion_rules:
+            return events
+        return self._keep(events)
 
     @cached_property
     def rule_counts(self) -> DataFrame:

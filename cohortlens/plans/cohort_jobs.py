@@ -227,6 +227,7 @@ def included_events(spark: SparkSession, location: str) -> DataFrame:
 def write_cohort(build: CohortBuild, table: str = COHORT_TABLE) -> DataFrame:
     """Replaces the definition's rows in the shared cohort table; returns them as stored."""
     cohort_replace(build.cohort, table, build.definition.cohort_definition_id)
+    build.release()
     return cohort_rows(build.cdm.spark, table, build.definition.cohort_definition_id)
 
 

@@ -100,7 +100,9 @@ class Study:
         # The cohort is computed into the shared checkpoint folder first (in parallel with other
         # cohorts); only the small insert below runs one at a time, because concurrent jobs
         # writing into the same table folder would share its temporary commit area.
-        rows = CohortBuild(self.cdm, definition, self.codesets).cohort.checkpoint()
+        build = CohortBuild(self.cdm, definition, self.codesets)
+        rows = build.cohort.checkpoint()
+        build.release()
         with _COHORT_TABLE_LOCK:
             cohort_replace(rows, self.tables.cohort_table(), definition.cohort_definition_id)
         return self.cohort(definition)
