@@ -24,7 +24,7 @@ from cohortlens.operators.cohort_steps import (
 )
 from cohortlens.operators.concepts import Codesets, resolve_concept_sets
 from cohortlens.operators.eras import era_collapse
-from cohortlens.operators.events import date_range_filter, domain_events
+from cohortlens.operators.events import DOMAINS, date_range_filter, domain_events
 from cohortlens.operators.periods import attach_observation_period
 from cohortlens.operators.windows import DEFAULT_BIN_DAYS, criteria_counts, group_pass
 from cohortlens.plans.definitions import FIRST, CohortDefinition
@@ -64,7 +64,7 @@ class CohortBuild:
         op_start_date, op_end_date, visit_occurrence_id.
         """
         entry = self.definition.entry
-        events = domain_events(self.cdm.table(_table_of(entry.domain)), entry.domain, self.codesets,
+        events = domain_events(self.cdm.table(DOMAINS[entry.domain].table), entry.domain, self.codesets,
                                [entry.codeset_id], keep_value=False)
         events = date_range_filter(events, entry.start_from, entry.start_to)
         attached = attach_observation_period(
@@ -178,12 +178,6 @@ class CohortBuild:
         )
 
 
-def _table_of(domain: str) -> str:
-    from cohortlens.operators.events import DOMAINS
-
-    return DOMAINS[domain].table
-
-
 def build_cohort(cdm: Cdm, definition: CohortDefinition, codesets: Codesets | None = None) -> DataFrame:
     """The cohort rows of ``definition`` over ``cdm``."""
     return CohortBuild(cdm, definition, codesets).cohort
