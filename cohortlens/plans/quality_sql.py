@@ -11,7 +11,7 @@ _TABLES = (
 )
 
 
-def _checks(table, start, concept, end):
+def _table_checks(table, start, concept, end):
     parts = [
         f"""SELECT '{table}' AS table_name, 'outside_period' AS check_name,
        count(*) FILTER (WHERE NOT EXISTS (
@@ -30,7 +30,7 @@ FROM {table} t""",
 
 
 CDM_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
-    [p for spec in _TABLES for p in _checks(*spec)]
+    [p for spec in _TABLES for p in _table_checks(*spec)]
     + ["""SELECT 'observation_period', 'end_before_start',
        count(*) FILTER (WHERE observation_period_end_date < observation_period_start_date) FROM observation_period"""]
 )
