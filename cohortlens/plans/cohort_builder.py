@@ -9,6 +9,7 @@ sinks do.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,10 @@ from cohortlens.sources.cdm import Cdm
 
 COHORT_COLUMNS = ("cohort_definition_id", "subject_id", "cohort_start_date", "cohort_end_date")
 
+# Columns of the entry (primary) events.
+PRIMARY_COLUMNS = ("person_id", "event_id", "observation_period_id", "start_date", "end_date",
+                   "op_start_date", "op_end_date", "visit_occurrence_id")
+
 
 def resolve_codesets(cdm: Cdm, codeset_ids=None) -> DataFrame:
     return resolve_concept_sets(
@@ -49,6 +54,7 @@ class CohortBuild:
         self.bin_days = bin_days
         self._codesets = codesets
         self._kept: list[DataFrame] = []
+        self._shared_counts: DataFrame | None = None
 
     @property
     def codesets(self) -> Codesets:
@@ -71,10 +77,7 @@ class CohortBuild:
             events.drop("codeset_id"), self.cdm.table("observation_period"),
             prior_days=entry.prior_days, post_days=entry.post_days,
         )
-        out = attached.select(
-            "person_id", "event_id", "observation_period_id", "start_date", "end_date",
-            "op_start_date", "op_end_date", "visit_occurrence_id",
-        )
+        out = attached.select(*PRIMARY_COLUMNS)
         if entry.limit == FIRST:
             out = first_per_person(out)
         return self._keep(out)
@@ -97,12 +100,24 @@ class CohortBuild:
         """Primary events numbered per person from 1 by start date, ties by lower id."""
         return event_ordinal(self.primary_events)
 
+    def use_shared_counts(self, counts: DataFrame) -> None:
+        """Takes the additional-criteria counts from a build over a wider entry date range.
+
+        An entry event's counts do not depend on the date range, so definitions that differ
+        only in their range (and take all entry events) can share one evaluation of the
+        criteria; each keeps the events of its own range.
+        """
+        self._shared_counts = counts
+
     @cached_property
     def additional_counts(self) -> DataFrame:
         """Primary events plus ``_n<k>`` match counts for each additional criterion."""
         group = self.definition.additional
         if group is None or not group.criteria:
             return self.primary_events
+        if self._shared_counts is not None:
+            entry = self.definition.entry
+            return date_range_filter(self._shared_counts, entry.start_from, entry.start_to)
         return criteria_counts(self.primary_events, group.criteria, self.cdm.table, self.codesets,
                                key_cols=EVENT_KEY, bin_days=self.bin_days)
 
@@ -112,7 +127,7 @@ class CohortBuild:
         if group is None or not group.criteria:
             return self.primary_events
         counted = self.additional_counts
-        return counted.where(group_pass(group)).select(*self.primary_events.columns)
+        return counted.where(group_pass(group)).select(*PRIMARY_COLUMNS)
 
     @cached_property
     def qualified_events(self) -> DataFrame:
@@ -178,6 +193,64 @@ class CohortBuild:
         )
 
 
+class CohortFamily:
+    """Builds for several definitions over one CDM, sharing what they can.
+
+    Code sets are resolved once for all definitions. Definitions that take all entry events of
+    the same domain, code set and observation requirements and share their additional
+    criteria differ only in the entry date range: their criteria are evaluated once, over the
+    union of the ranges, persisted, and each build keeps its own range. For the study's
+    cohorts this is one range join over the measurement, observation and condition tables
+    instead of three.
+    """
+
+    def __init__(self, cdm: Cdm, definitions, codesets: Codesets | None = None, bin_days: int = DEFAULT_BIN_DAYS):
+        definitions = tuple(definitions)
+        if codesets is None:
+            ids = set()
+            for d in definitions:
+                ids |= d.codeset_ids()
+            codesets = Codesets.materialize(resolve_codesets(cdm, sorted(ids)))
+        self.codesets = codesets
+        self.builds = {d.cohort_definition_id: CohortBuild(cdm, d, codesets, bin_days) for d in definitions}
+        self._shared: list[DataFrame] = []
+        self._wide_builds: list[CohortBuild] = []
+        groups: dict[tuple, list[CohortDefinition]] = {}
+        for d in definitions:
+            e = d.entry
+            if e.limit == FIRST or d.additional is None or not d.additional.criteria:
+                continue
+            key = (e.domain, e.codeset_id, e.prior_days, e.post_days, d.additional)
+            groups.setdefault(key, []).append(d)
+        for members in groups.values():
+            if len(members) < 2:
+                continue
+            starts = [m.entry.start_from for m in members]
+            ends = [m.entry.start_to for m in members]
+            wide_entry = replace(members[0].entry,
+                                 start_from=None if None in starts else min(starts),
+                                 start_to=None if None in ends else max(ends))
+            wide = CohortBuild(cdm, replace(members[0], entry=wide_entry, inclusion_rules=()), codesets, bin_days)
+            counts = wide.additional_counts.persist()
+            self._shared.append(counts)
+            self._wide_builds.append(wide)
+            for m in members:
+                self.builds[m.cohort_definition_id].use_shared_counts(counts)
+
+    def __getitem__(self, cohort_definition_id: int) -> CohortBuild:
+        return self.builds[cohort_definition_id]
+
+    def release(self) -> None:
+        """Drops every persisted stage once the cohorts have been stored."""
+        for build in self.builds.values():
+            build.release()
+        for build in self._wide_builds:
+            build.release()
+        for df in self._shared:
+            df.unpersist()
+        self._shared.clear()
+
+
 def build_cohort(cdm: Cdm, definition: CohortDefinition, codesets: Codesets | None = None) -> DataFrame:
     """The cohort rows of ``definition`` over ``cdm``."""
     return CohortBuild(cdm, definition, codesets).cohort

@@ -14,8 +14,9 @@ from cohortlens.operators.events import DOMAINS, domain_events
 from cohortlens.operators.periods import attach_observation_period
 from cohortlens.operators.windows import criteria_counts, window_pairs
 from cohortlens.plans import presets
-from cohortlens.plans.cohort_builder import CohortBuild, resolve_codesets
+from cohortlens.plans.cohort_builder import CohortBuild, CohortFamily, resolve_codesets
 from cohortlens.plans.definitions import CohortDefinition
+from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.sinks import cohort_replace, cohort_rows
 
@@ -244,12 +245,16 @@ def cohort_new_drug_user(spark: SparkSession, location: str) -> DataFrame:
 
 
 def study_cohorts(cdm: Cdm) -> dict[int, DataFrame]:
-    """The three study cohorts as lazy DataFrames, sharing one resolution of the code sets."""
-    ids = set()
-    for d in presets.STUDY_COHORTS:
-        ids |= d.codeset_ids()
-    codesets = Codesets.materialize(resolve_codesets(cdm, sorted(ids)))
-    return {d.cohort_definition_id: CohortBuild(cdm, d, codesets).cohort for d in presets.STUDY_COHORTS}
+    """The three study cohorts, built as one family (shared code sets and criteria) and
+    checkpointed into the shared checkpoint folder, after which the family's persisted
+    stages are dropped."""
+    ensure_checkpoint_dir(cdm.spark)
+    family = CohortFamily(cdm, presets.STUDY_COHORTS)
+    try:
+        return {d.cohort_definition_id: family[d.cohort_definition_id].cohort.checkpoint()
+                for d in presets.STUDY_COHORTS}
+    finally:
+        family.release()
 
 
 def cohort_membership(spark: SparkSession, location: str) -> DataFrame:
@@ -278,13 +283,11 @@ def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort: persons left after entry, the evidence criteria, each inclusion rule
     in turn, and the final cohort. One small aggregation per stage, stacked."""
     cdm = _cdm(spark, location)
-    ids = set()
-    for d in presets.STUDY_COHORTS:
-        ids |= d.codeset_ids()
-    codesets = Codesets.materialize(resolve_codesets(cdm, sorted(ids)))
+    ensure_checkpoint_dir(spark)
+    family = CohortFamily(cdm, presets.STUDY_COHORTS)
     parts = []
     for d in presets.STUDY_COHORTS:
-        build = CohortBuild(cdm, d, codesets)
+        build = family[d.cohort_definition_id]
         cid = d.cohort_definition_id
 
         def stage(df, order, name, cond=None, cid=cid):
@@ -304,4 +307,7 @@ def cohort_attrition(spark: SparkSession, location: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    try:
+        return out.checkpoint()
+    finally:
+        family.release()

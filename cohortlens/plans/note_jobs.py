@@ -101,6 +101,7 @@ def prone_summary_from_extracted(spark: SparkSession, location: str) -> DataFram
     for d in study.definitions:
         study.write_cohort(d)
         study.write_notes(d)
+    study.release()
     return study.summaries_from_extracted()
 
 
@@ -204,6 +205,7 @@ def cohort_overview(spark: SparkSession, location: str) -> DataFrame:
         F.sum(F.coalesce("_notes", F.lit(0))).alias("notes"),
         F.count_if(F.col("_notes").isNull()).alias("members_without_notes"),
     )
+    study.release()
     ids = spark.createDataFrame([(i,) for i in STUDY_IDS], "cohort_definition_id int")
     out = F.broadcast(ids).join(stats, "cohort_definition_id", "left")
     return out.select(

@@ -23,7 +23,7 @@ from cohortlens.operators.mentions import mentions_of_notes, parse_mentions
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import patient_summary
 from cohortlens.plans import presets
-from cohortlens.plans.cohort_builder import CohortBuild, resolve_codesets
+from cohortlens.plans.cohort_builder import CohortFamily
 from cohortlens.plans.definitions import CohortDefinition
 from cohortlens.session import ensure_checkpoint_dir, warehouse_dir
 from cohortlens.sources.cdm import Cdm
@@ -61,13 +61,6 @@ def default_export_root(spark: SparkSession) -> str:
     return os.path.join(warehouse_dir(spark), "note_files")
 
 
-def shared_codesets(cdm: Cdm, definitions) -> Codesets:
-    ids = set()
-    for d in definitions:
-        ids |= d.codeset_ids()
-    return Codesets.materialize(resolve_codesets(cdm, sorted(ids)))
-
-
 class Study:
     """One run of the study over a CDM. Each public method is one restartable step."""
 
@@ -79,13 +72,25 @@ class Study:
         self.tables = tables
         self.export_root = export_root or default_export_root(self.spark)
         self.mention_source = mention_source
-        self._codesets: Codesets | None = None
+        self._family: CohortFamily | None = None
+        self._family_lock = threading.Lock()
+
+    @property
+    def family(self) -> CohortFamily:
+        """The cohort builds of this run, sharing code sets and criteria evaluations."""
+        with self._family_lock:
+            if self._family is None:
+                self._family = CohortFamily(self.cdm, self.definitions)
+            return self._family
 
     @property
     def codesets(self) -> Codesets:
-        if self._codesets is None:
-            self._codesets = shared_codesets(self.cdm, self.definitions)
-        return self._codesets
+        return self.family.codesets
+
+    def release(self) -> None:
+        """Drops the data the cohort builds persisted; the stored tables stay."""
+        if self._family is not None:
+            self._family.release()
 
     def cohort_number(self, definition: CohortDefinition) -> int:
         return self.definitions.index(definition) + 1
@@ -100,7 +105,7 @@ class Study:
         # The cohort is computed into the shared checkpoint folder first (in parallel with other
         # cohorts); only the small insert below runs one at a time, because concurrent jobs
         # writing into the same table folder would share its temporary commit area.
-        build = CohortBuild(self.cdm, definition, self.codesets)
+        build = self.family[definition.cohort_definition_id]
         rows = build.cohort.checkpoint()
         build.release()
         with _COHORT_TABLE_LOCK:
@@ -159,14 +164,17 @@ class Study:
         side, keeping the cluster busy while any one pipeline is between small stages.
         """
         self.cdm.require()
-        _ = self.codesets
-        if parallel and len(self.definitions) > 1:
-            with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
-                for done in [pool.submit(self.run_cohort, d, export) for d in self.definitions]:
-                    done.result()
-        else:
-            for d in self.definitions:
-                self.run_cohort(d, export)
+        _ = self.family
+        try:
+            if parallel and len(self.definitions) > 1:
+                with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
+                    for done in [pool.submit(self.run_cohort, d, export) for d in self.definitions]:
+                        done.result()
+            else:
+                for d in self.definitions:
+                    self.run_cohort(d, export)
+        finally:
+            self.release()
         return self.summaries()
 
     def summaries(self) -> DataFrame:

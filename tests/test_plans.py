@@ -41,6 +41,20 @@ def test_job_plans_are_clean(spark, job):
         assert bad not in text
 
 
+def test_family_shares_the_evidence_evaluation(spark):
+    from cohortlens.plans.cohort_builder import CohortFamily
+
+    family = CohortFamily(Cdm(spark, data_dir("sf0.01")), presets.STUDY_COHORTS)
+    try:
+        for cid in (141, 142, 143):
+            text = plan_text(family[cid].cohort)
+            assert "InMemoryTableScan" in text
+            top = text.split("===== Subqueries =====")[0].split("InMemoryRelation")[0]
+            assert "measurement" not in top.split("\n\n")[0]
+    finally:
+        family.release()
+
+
 def test_extract_reads_only_needed_columns(spark):
     text = plan_text(note_jobs.prone_mention_extract(spark, data_dir("sf0.01")))
     assert "note_title" not in text and "note_datetime" not in text
