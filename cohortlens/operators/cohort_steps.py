@@ -35,9 +35,22 @@ def first_per_person(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> D
 
 
 def event_ordinal(events: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
-    """Numbers each person's events from 1 in ``order`` (the entry-event ordinal)."""
-    w = Window.partitionBy("person_id").orderBy(*order)
-    return events.withColumn("ordinal", F.row_number().over(w).cast("long"))
+    """Numbers each person's events from 1 in ``order`` (the entry-event ordinal).
+
+    ``order`` starts with the event date. Events are numbered within (person, date), then
+    shifted by the number of the person's events on earlier dates. That count comes from a
+    window over one row per (person, date), so no task ever sorts all of one person's events:
+    the largest group is one person's events on a single day.
+    """
+    date, rest = order[0], list(order[1:])
+    per_day = events.groupBy("person_id", date).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("person_id").orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("person_id", date, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    same_day = Window.partitionBy("person_id", date).orderBy(*rest)
+    local = events.withColumn("_local", F.row_number().over(same_day))
+    numbered = local.join(offsets, ["person_id", date])
+    return numbered.withColumn("ordinal", (F.col("_before") + F.col("_local")).cast("long")).select(
+        *events.columns, "ordinal")
 
 
 def inclusion_mask(events: DataFrame, passes: Sequence) -> DataFrame:
