@@ -55,7 +55,11 @@ def cohort_members(cohort: DataFrame, cohort_definition_id: int) -> DataFrame:
 def summary_from_counts(cohort: DataFrame, counts: DataFrame, cohort_definition_id: int) -> DataFrame:
     """The summary rows from per-person status counts (see ``status_counts``)."""
     members = cohort_members(cohort, cohort_definition_id)
-    joined = members.join(counts, "person_id", "left")
+    return labelled(members.join(counts, "person_id", "left"), cohort_definition_id)
+
+
+def labelled(joined: DataFrame, cohort_definition_id: int) -> DataFrame:
+    """Summary rows from ``person_id`` and the three status counts (NULL when no mention)."""
     treated = status_flag(F.col("treated_count"))
     intent = status_flag(F.col("intent_count"))
     not_treated = status_flag(F.col("not_treated_count"))

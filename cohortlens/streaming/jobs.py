@@ -16,8 +16,9 @@ from cohortlens.functions.lexicon import mentions_positioning
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mentions_of_notes, parse_mentions
 from cohortlens.operators.notes import cohort_subset
-from cohortlens.operators.summary import status_counts, summary_from_counts
-from cohortlens.sources.sinks import table_exists, table_replace
+from cohortlens.operators.summary import SUMMARY_COLUMNS, labelled, status_counts, summary_from_counts
+from cohortlens.session import ensure_checkpoint_dir
+from cohortlens.sources.sinks import table_replace
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -106,25 +107,58 @@ def note_daily_counts(source: DataFrame, table: str, checkpoint: str) -> DataFra
     return _current(source.sparkSession, table)
 
 
-def live_patient_summary(source: DataFrame, cohort: DataFrame, notes: DataFrame, cohort_definition_id: int,
-                         table: str, checkpoint: str) -> DataFrame:
-    """Keeps a cohort's summary table current as tool output arrives.
+COUNT_COLUMNS = ("treated_count", "not_treated_count", "intent_count")
+# Hash buckets of the live summary table: an update rewrites only the buckets it touches.
+SUMMARY_BUCKETS = 64
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster names it with."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
-    Mentions are parsed, limited to the cohort's own notes (stream-static semi-join), and
-    counted per person in the stream's state. Each batch rewrites the summary table: every
-    member exactly once, from the complete counts, so a replayed batch changes nothing and a
-    restart never counts a mention twice.
+
+def live_patient_summary(source: DataFrame, cohort: DataFrame, notes: DataFrame, cohort_definition_id: int,
+                         table: str, checkpoint: str, buckets: int = SUMMARY_BUCKETS) -> DataFrame:
+    """Keeps a cohort's summary table current as tool output arrives, by upserting members.
+
+    On a fresh checkpoint the table is (re)created with every member and no counts, split into
+    ``buckets`` partitions by a hash of ``person_id``. Mentions are parsed, limited to the
+    cohort's own notes (stream-static semi-join) and counted per person in the stream's state;
+    each micro-batch carries only the persons whose running counts changed. Their buckets are
+    read, merged with the new counts, checkpointed and written back with a dynamic partition
+    overwrite, so a batch costs the buckets it touches, not the whole cohort. The counts are
+    running totals, so a replayed batch writes the same rows and a restart never counts a
+    mention twice.
     """
+    spark = source.sparkSession
+    bucket = F.pmod(F.xxhash64(F.col("person_id")), F.lit(buckets)).cast("int").alias("person_bucket")
+    if not _path_exists(spark, f"{checkpoint}/offsets"):
+        empty = spark.createDataFrame([], "person_id long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
+        start = summary_from_counts(cohort, empty, cohort_definition_id)
+        start.select("*", bucket).write.mode("overwrite").partitionBy("person_bucket").format("parquet").saveAsTable(table)
     own = mentions_of_notes(parse_mentions(source), notes)
     counts = status_counts(own.where(F.col("person_id").isNotNull()))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table_replace(summary_from_counts(cohort, batch, cohort_definition_id), table)
-
-    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        ensure_checkpoint_dir(session)
+        changed = batch.select("person_id", *COUNT_COLUMNS, bucket)
+        touched = [r.person_bucket for r in changed.select("person_bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = session.table(table)
+        current = stored.where(F.col("person_bucket").isin(touched)).select("person_id", "person_bucket",
+                                                                             *COUNT_COLUMNS)
+        merged = current.alias("c").join(changed.alias("n"), ["person_id", "person_bucket"], "left").select(
+            "person_id", "person_bucket",
+            *[F.coalesce(F.col(f"n.{c}"), F.col(f"c.{c}")).alias(c) for c in COUNT_COLUMNS])
+        # Checkpointed so the overwrite below no longer reads the partitions it replaces.
+        rows = labelled(merged, cohort_definition_id).select("*", bucket).checkpoint()
+        rows.select(*stored.columns).write.insertInto(table, overwrite=True)
+
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     run_available(writer)
-    spark = source.sparkSession
-    if not table_exists(spark, table):
-        empty = spark.createDataFrame([], "person_id long, treated_count long, not_treated_count long, intent_count long")
-        table_replace(summary_from_counts(cohort, empty, cohort_definition_id), table)
-    return _current(spark, table)
+    return _current(spark, table).select(*SUMMARY_COLUMNS)
