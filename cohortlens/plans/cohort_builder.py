@@ -206,6 +206,7 @@ class CohortFamily:
 
     def __init__(self, cdm: Cdm, definitions, codesets: Codesets | None = None, bin_days: int = DEFAULT_BIN_DAYS):
         definitions = tuple(definitions)
+        self._owns_codesets = codesets is None
         if codesets is None:
             ids = set()
             for d in definitions:
@@ -249,6 +250,8 @@ class CohortFamily:
         for df in self._shared:
             df.unpersist()
         self._shared.clear()
+        if self._owns_codesets:
+            self.codesets.release()
 
 
 def build_cohort(cdm: Cdm, definition: CohortDefinition, codesets: Codesets | None = None) -> DataFrame:

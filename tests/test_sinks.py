@@ -10,7 +10,8 @@ import pytest
 from cohortlens.operators.mentions import parse_mentions, read_mention_csv
 from cohortlens.operators.notes import export_notes
 from cohortlens.sources.cdm import Cdm, CdmSchemaError, schema_check
-from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_append, table_replace
+from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_append, table_create_as, table_replace
+from tests.conftest import data_dir
 from tests.minicdm import day
 
 
@@ -48,6 +49,20 @@ def test_replace_and_append(spark, database):
     assert table_append(df, table).count() == 4
 
 
+def test_create_as_refuses_an_existing_table(spark, database):
+    table = f"{database}.created"
+    df = spark.createDataFrame([(1,)], "k long")
+    assert table_create_as(df, table).count() == 1
+    with pytest.raises(Exception):
+        table_create_as(df, table)
+
+
+def test_vocabulary_can_live_elsewhere(spark):
+    cdm = Cdm(spark, location=data_dir("odd"), vocabulary_location=data_dir("sf0.01"))
+    assert cdm.table("concept").inputFiles()[0].startswith("file://" + data_dir("sf0.01"))
+    assert cdm.table("visit_occurrence").inputFiles()[0].startswith("file://" + data_dir("odd"))
+
+
 def test_note_export_writes_exact_bodies(spark, scratch):
     folder = tempfile.mkdtemp(prefix="notes-", dir=scratch)
     # Made-up note bodies for the test.
