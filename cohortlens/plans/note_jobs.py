@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import day_span
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mention_counts as count_mentions
-from cohortlens.operators.mentions import parse_mentions, split_quarantine
+from cohortlens.functions.labels import TREATED
+from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, split_quarantine
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import treatment_incidence as incidence
 from cohortlens.operators.summary import treatment_incidence_by_month as incidence_by_month
@@ -105,6 +106,20 @@ def prone_summary_from_extracted(spark: SparkSession, location: str) -> DataFram
     return study.summaries_from_extracted()
 
 
+def time_to_proning(spark: SparkSession, location: str) -> DataFrame:
+    """Per member of cohort 141 with a Treated mention in their own notes: days from admission
+    (cohort start) to the earliest such note."""
+    study, notes = _hospitalised_notes(spark, location)
+    mentions = mentions_of_notes(study.raw_mentions(), notes).where(F.col("prone_status") == F.lit(TREATED))
+    dated = mentions.join(notes.select("note_id", "person_id", "note_date"), ["person_id", "note_id"])
+    first = dated.groupBy("person_id").agg(F.min("note_date").alias("first_treated_note_date"))
+    cohort = study.cohort(presets.HOSPITALISED).select(
+        F.col("subject_id").alias("person_id"), "cohort_start_date")
+    return cohort.join(first, "person_id").select(
+        "person_id", "cohort_start_date", "first_treated_note_date",
+        F.datediff("first_treated_note_date", "cohort_start_date").cast("int").alias("days_to_proning"))
+
+
 def normalised_sentence(col):
     """A sentence without surrounding blanks or trailing sentence punctuation."""
     return F.regexp_replace(F.regexp_replace(col, r"^\s+", ""), r"[\s.!?]+$", "")

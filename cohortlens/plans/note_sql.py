@@ -163,6 +163,14 @@ SELECT cohort_definition_id, prone_treatment, CAST(persons AS BIGINT) AS persons
          AS per_1000_person_years
 FROM filled"""
 
+TIME_TO_PRONING_SQL = "WITH " + _MENTIONS + ",\n" + _COHORTS + "," + _notes_of("c141") + """
+SELECT c.subject_id AS person_id, c.cohort_start_date, min(n.note_date) AS first_treated_note_date,
+       CAST(min(n.note_date) - c.cohort_start_date AS INTEGER) AS days_to_proning
+FROM c141 c
+JOIN notes_c141 n ON n.person_id = c.subject_id
+JOIN mentions m ON m.person_id = n.person_id AND m.note_id = n.note_id AND m.prone_status = 'Treated'
+GROUP BY c.subject_id, c.cohort_start_date"""
+
 COHORT_NOTES_PER_PERSON_SQL ="WITH " + _COHORTS + "," + _notes_of("c141") + """
 SELECT c.subject_id AS person_id, count(n.note_id) AS notes,
        count(n.note_id) FILTER (WHERE n.note_text IS NULL) AS null_texts,

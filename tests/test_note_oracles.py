@@ -19,6 +19,7 @@ CASES = [
     (jobs.treatment_incidence, sql.TREATMENT_INCIDENCE_SQL),
     (jobs.treatment_incidence_by_month, sql.TREATMENT_INCIDENCE_BY_MONTH_SQL),
     (jobs.treatment_incidence_rate, sql.TREATMENT_INCIDENCE_RATE_SQL),
+    (jobs.time_to_proning, sql.TIME_TO_PRONING_SQL),
     (jobs.cohort_notes_per_person, sql.COHORT_NOTES_PER_PERSON_SQL),
     (jobs.cohort_overview, sql.COHORT_OVERVIEW_SQL),
 ]
