@@ -240,14 +240,16 @@ def criteria_counts(
     index: DataFrame,
     criteria: Sequence[Criterion],
     table: Callable[[str], DataFrame],
-    codesets: DataFrame,
+    codesets: DataFrame | Codesets,
     key_cols: Sequence[str] = ("event_id",),
     bin_days: int = DEFAULT_BIN_DAYS,
 ) -> DataFrame:
     """The index table plus ``_n0, _n1, ...``: matching event rows per criterion (0 if none).
 
     ``index`` needs ``person_id``, the date columns of ``INDEX_COLUMNS`` and ``key_cols``,
-    which must identify its rows.
+    which must identify its rows. Shuffles: candidates on (criterion, person, start, end) for
+    the pre-aggregation, both sides of the range join on (person, criterion, bucket), and one
+    aggregation on the key that merges the matches with the index rows.
     """
     key_cols = list(key_cols)
     if not criteria:
