@@ -28,6 +28,19 @@ def test_one_summary_row_per_member(spark):
     assert dupes.count() == 0
 
 
+def test_joined_code_sets_match_literal_code_sets(spark):
+    from cohortlens.operators.concepts import Codesets
+    from cohortlens.plans.cohort_builder import resolve_codesets
+
+    cdm = Cdm(spark, data_dir("odd"))
+    literal = Codesets.materialize(resolve_codesets(cdm))
+    assert literal.literals is not None
+    for broadcastable in (True, False):
+        joined = Codesets(literal.df, broadcastable, None)
+        got = spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, joined).masked_events)
+        assert got == spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, literal).masked_events)
+
+
 def test_results_ignore_row_order_and_partitioning(spark):
     location = data_dir("sf0.01")
     plain = Cdm(spark, location)
