@@ -55,6 +55,18 @@ def test_extract_edge_cases(spark):
     assert spark_rows(extract_mentions(df)) == brute_force(notes)
 
 
+def test_another_lexicon(spark):
+    from cohortlens.functions.lexicon import Lexicon
+
+    lexicon = Lexicon(trigger=r"\b(intubat(?:ed|ion))\b", stem="intubat", negation_cues=("no",))
+    # Made-up note bodies for the test.
+    notes = spark.createDataFrame([(1, 5, "Intubated at 3am. No intubation needed today"), (2, 5, "stable")],
+                                  "note_id long, person_id long, note_text string")
+    got = sorted((r.sentence_index, r.match_index, r.term, r.prone_status)
+                 for r in extract_mentions(notes, lexicon).collect())
+    assert got == [(0, 0, "intubated", "Treated"), (1, 0, "intubation", "NotTreated")]
+
+
 JAVA_BLANKS = "[ \t\n\x0b\f\r]"
 
 
