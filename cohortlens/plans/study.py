@@ -17,9 +17,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.extract import extract_mentions
-from cohortlens.operators.mentions import mentions_of_notes, parse_mentions
+from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, read_mention_csv
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import patient_summary
 from cohortlens.plans import presets
@@ -184,19 +185,25 @@ class Study:
             out = s if out is None else out.unionByName(s)
         return out
 
-    def summaries_from_extracted(self) -> DataFrame:
+    def summaries_from_extracted(self, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
         """Summaries labelled from lexicon-extracted mentions of each cohort's own notes.
 
         Reads the cohort and note tables the run stored; writes nothing.
         """
         out = None
         for d in self.definitions:
-            extracted = extract_mentions(self.notes(d))
+            extracted = extract_mentions(self.notes(d), lexicon)
             s = patient_summary(self.cohort(d), extracted, d.cohort_definition_id)
             out = s if out is None else out.unionByName(s)
         return out
 
 
+def load_mention_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Reads the annotation tool's CSV output, derives person and note ids from the file names
+    and stores the rows as ``table``, replacing an earlier load."""
+    return table_replace(parse_mentions(read_mention_csv(spark, path)), table)
+
+
 def run_study(cdm: Cdm, tables: StudyTables = StudyTables(), export_root: str | None = None,
               mention_source: DataFrame | None = None) -> DataFrame:
     """Runs the study for cohorts 141, 142 and 143 and returns every member's summary row."""

@@ -102,6 +102,20 @@ def test_mention_csv_keeps_free_text(spark, scratch):
     assert (by_doc["bad.txt"].person_id, by_doc["bad.txt"].note_id) == (None, None)
 
 
+def test_mention_csv_load_stores_the_table(spark, database, scratch):
+    from cohortlens.plans.study import load_mention_csv
+
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch), "tool.csv")
+    # Made-up tool output for the test.
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        w = csv.writer(f)
+        w.writerow(["DocID", "Prone_Status", "Anchored_Sentence", "Snippets"])
+        w.writerows([["3_4.txt", "Treated", "Proned.", "x, y"], ["3_4.txt", "Treated", "Proned.", "x, y"]])
+    for _ in range(2):
+        stored = load_mention_csv(spark, path, f"{database}.mentions")
+    assert [(r.person_id, r.note_id, r.snippets) for r in stored.collect()] == [(3, 4, "x, y")] * 2
+
+
 def test_doc_id_overflow_is_malformed(spark):
     df = spark.createDataFrame([("99999999999999999999_1.txt",), ("1_2.txt",)], "doc_id string")
     got = {r.doc_id: (r.person_id, r.note_id) for r in parse_mentions(df).collect()}
