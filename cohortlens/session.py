@@ -19,6 +19,36 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, executor_memory_gb: int = 32) -> dict[str, str]:
+    """Settings for a large cluster run (tens of TB of CDM tables), to pass to the session
+    builder or ``spark-submit --conf``.
+
+    * Shuffles start with about three partitions per core (at least 2,000) so that a stage's
+      tasks stay well under executor memory; AQE then coalesces them towards 256 MB each and
+      splits skewed ones (a partition counts as skewed above five times the median and 512 MB).
+    * Scans read 256 MB splits, the size of a well-written Parquet row group set.
+    * Broadcasts are decided at run time from measured sizes, up to 64 MB per table; the jobs'
+      own broadcasts are guarded by row counts.
+    * Stream state lives in RocksDB on local executor disk rather than on the heap.
+    """
+    partitions = max(2000, 3 * total_cores)
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(32 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.executor.memory": f"{executor_memory_gb}g",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
+
+
 def local_session(
     cores: int = 8,
     shuffle_partitions: int | None = None,
