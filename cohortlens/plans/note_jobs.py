@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.dates import day_span
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mention_counts as count_mentions
-from cohortlens.functions.labels import TREATED
+from cohortlens.functions.labels import INTENT, NOT_TREATED, TREATED
 from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, split_quarantine
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import treatment_incidence as incidence
@@ -120,6 +120,27 @@ def time_to_proning(spark: SparkSession, location: str) -> DataFrame:
         F.datediff("first_treated_note_date", "cohort_start_date").cast("int").alias("days_to_proning"))
 
 
+def mention_status_by_note_type(spark: SparkSession, location: str) -> DataFrame:
+    """Per note type: notes, notes with a lexicon mention of positioning, and mentions of each
+    status, to show which kinds of notes document proning.
+
+    Mentions are counted per note before the join, so the join carries one narrow row per
+    mentioning note; note bodies are read once, by the extractor.
+    """
+    notes = Cdm(spark, location).table("note")
+    per_note = extract_mentions(notes).groupBy("note_id").agg(
+        *[F.count_if(F.col("prone_status") == F.lit(s)).alias(n)
+          for s, n in ((TREATED, "_t"), (INTENT, "_i"), (NOT_TREATED, "_n"))])
+    typed = notes.select("note_id", "note_type_concept_id").join(per_note, "note_id", "left")
+    return typed.groupBy("note_type_concept_id").agg(
+        F.count(F.lit(1)).alias("notes"),
+        F.count("_t").alias("notes_with_mentions"),
+        F.coalesce(F.sum("_t"), F.lit(0)).cast("long").alias("treated_mentions"),
+        F.coalesce(F.sum("_i"), F.lit(0)).cast("long").alias("intent_mentions"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("not_treated_mentions"),
+    )
+
+
 def normalised_sentence(col):
     """A sentence without surrounding blanks or trailing sentence punctuation."""
     return F.regexp_replace(F.regexp_replace(col, r"^\s+", ""), r"[\s.!?]+$", "")

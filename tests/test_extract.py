@@ -55,6 +55,26 @@ def test_extract_edge_cases(spark):
     assert spark_rows(extract_mentions(df)) == brute_force(notes)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_by_note_type(spark, folder):
+    location = data_dir(folder)
+    table = pq.read_table(f"{location}/note.parquet", columns=["note_id", "note_type_concept_id"]).to_pylist()
+    per_note = {}
+    for note_id, _, _, _, _, status, _ in _extracted_table(location):
+        per_note.setdefault(note_id, []).append(status)
+    expected = {}
+    for r in table:
+        row = expected.setdefault(r["note_type_concept_id"], [0, 0, 0, 0, 0])
+        statuses = per_note.get(r["note_id"], [])
+        row[0] += 1
+        row[1] += 1 if statuses else 0
+        row[2] += statuses.count("Treated")
+        row[3] += statuses.count("Intent")
+        row[4] += statuses.count("NotTreated")
+    got = spark_rows(note_jobs.mention_status_by_note_type(spark, location))
+    assert got == normalise((k, *v) for k, v in expected.items())
+
+
 def test_another_lexicon(spark):
     from cohortlens.functions.lexicon import Lexicon
 
