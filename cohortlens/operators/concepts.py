@@ -45,7 +45,9 @@ class Codesets:
             grouped: dict[int, list[int]] = {}
             for r in head:
                 grouped.setdefault(int(r["codeset_id"]), []).append(int(r["concept_id"]))
-            return cls(kept, True, {k: tuple(sorted(v)) for k, v in grouped.items()})
+            # The filters use the literal lists; the cached table is no longer needed.
+            kept.unpersist()
+            return cls(df, True, {k: tuple(sorted(v)) for k, v in grouped.items()})
         small = kept.limit(max_rows + 1).count() <= max_rows
         return cls(kept, small, None)
 
