@@ -17,6 +17,15 @@ def date_shift(date: Column, days) -> Column:
     return F.date_add(date, days.cast("int"))
 
 
+def date_from_parts(year, month, day) -> Column:
+    """A date from year, month and day (ints or integer columns). Under ANSI mode an
+    impossible date raises instead of becoming NULL."""
+    def part(v):
+        return F.lit(int(v)) if isinstance(v, int) else v.cast("int")
+
+    return F.make_date(part(year), part(month), part(day))
+
+
 def next_day(date: Column) -> Column:
     return F.date_add(date, 1)
 

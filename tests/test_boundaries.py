@@ -250,6 +250,22 @@ def test_all_limits_merge_eras_in_the_build(spark):
     assert rows == [(1, day(0), day(150)), (2, day(0), day(150)), (2, day(350), day(500))]
 
 
+def test_date_helpers(spark):
+    from cohortlens.functions.dates import date_from_parts, date_shift, end_date_fallback
+
+    df = spark.createDataFrame([(2021, 3, 1, None, 7), (2020, 2, 29, dt.date(2020, 3, 5), None)],
+                               "y int, m int, d int, e date, supply int")
+    rows = df.select(
+        date_from_parts(F.col("y"), F.col("m"), F.col("d")).alias("s"),
+        date_shift(date_from_parts(F.col("y"), F.col("m"), F.col("d")), -1).alias("before"),
+        end_date_fallback(date_from_parts(F.col("y"), F.col("m"), F.col("d")), F.col("e"), F.col("supply")).alias("end"),
+    ).collect()
+    assert [(r.s, r.before, r.end) for r in rows] == [
+        (dt.date(2021, 3, 1), dt.date(2021, 2, 28), dt.date(2021, 3, 8)),
+        (dt.date(2020, 2, 29), dt.date(2020, 2, 28), dt.date(2020, 3, 5)),
+    ]
+
+
 def test_seed_table_matches_presets():
     assert SEEDS[5] in (262, 9201)
     assert presets.INPATIENT_VISIT == 5
