@@ -131,16 +131,20 @@ class Study:
         return parse_mentions(source)
 
     def load_mentions(self, definition: CohortDefinition) -> DataFrame:
-        """The tool's mentions of this cohort's note files, stored as the cohort's mention table."""
-        own = mentions_of_notes(self.raw_mentions(), self.notes(definition))
-        return table_replace(own, self.tables.mentions(self.cohort_number(definition)))
+        """The tool's output for this cohort, ids parsed, stored as the cohort's mention table.
+
+        Every row is kept as delivered; the summary counts only mentions of the cohort's own
+        notes.
+        """
+        return table_replace(self.raw_mentions(), self.tables.mentions(self.cohort_number(definition)))
 
     def mentions(self, definition: CohortDefinition) -> DataFrame:
         return self.spark.table(self.tables.mentions(self.cohort_number(definition)))
 
     def summarise(self, definition: CohortDefinition) -> DataFrame:
-        summary = patient_summary(self.cohort(definition), self.mentions(definition),
-                                  definition.cohort_definition_id)
+        """Every member's flags, counts and label from the mentions of the cohort's own notes."""
+        own = mentions_of_notes(self.mentions(definition), self.notes(definition))
+        summary = patient_summary(self.cohort(definition), own, definition.cohort_definition_id)
         return table_replace(summary, self.tables.summary(self.cohort_number(definition)))
 
     def summary(self, definition: CohortDefinition) -> DataFrame:
