@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ids import doc_file_name
+from cohortlens.operators.eras import era_collapse
 from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
@@ -38,6 +39,45 @@ def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: s
     return df.join(intervals, cond, "left_semi")
 
 
+def disjoint_intervals(cohorts: DataFrame) -> DataFrame:
+    """Each person's intervals per cohort, with overlapping or touching ones merged, so that a
+    date lies in at most one interval of a (cohort, person)."""
+    intervals = cohorts.select(
+        "cohort_definition_id",
+        F.col("subject_id").cast("long").alias("person_id"),
+        F.col("cohort_start_date").alias("start_date"),
+        F.col("cohort_end_date").alias("end_date"),
+    )
+    merged = era_collapse(intervals, ["cohort_definition_id", "person_id"], 0, count_col="_rows")
+    return merged.select("cohort_definition_id", F.col("person_id").alias("subject_id"),
+                         F.col("era_start").alias("cohort_start_date"), F.col("era_end").alias("cohort_end_date"))
+
+
+def cohort_subsets(df: DataFrame, cohorts: DataFrame, date_col: str, person_col: str = "person_id",
+                   broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """All columns of ``df`` plus ``cohort_definition_id``: each row once per cohort with an
+    interval of its person holding its date, from a single pass over ``df``.
+
+    The intervals of all cohorts are made disjoint per (cohort, person) and joined in one go
+    (broadcast after a row-count check), so a wide table such as the notes is read once for
+    any number of cohorts instead of once per cohort.
+    """
+    intervals = disjoint_intervals(cohorts).select(
+        F.col("cohort_definition_id"),
+        F.col("subject_id").alias("_person"),
+        F.col("cohort_start_date").alias("_start"),
+        F.col("cohort_end_date").alias("_end"),
+    )
+    if broadcast_rows is not None and not df.isStreaming:
+        intervals = broadcast_if_small(intervals, broadcast_rows)
+    cond = (
+        (df[person_col] == intervals["_person"])
+        & (df[date_col] >= intervals["_start"])
+        & (df[date_col] <= intervals["_end"])
+    )
+    return df.join(intervals, cond).select(*[df[c] for c in df.columns], intervals["cohort_definition_id"])
+
+
 def note_files(notes: DataFrame) -> DataFrame:
     """What ``export_notes`` writes for each note: file name, ids and byte length.
 

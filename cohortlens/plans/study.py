@@ -16,12 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, read_mention_csv
-from cohortlens.operators.notes import cohort_subset, export_notes
+from cohortlens.operators.notes import cohort_subset, cohort_subsets, export_notes
 from cohortlens.operators.summary import patient_summary
 from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortFamily
@@ -50,6 +51,10 @@ class StudyTables:
     def notes(self, n: int) -> str:
         return self._name(f"note_t{n}")
 
+    def note_subsets(self) -> str:
+        """All cohorts' note subsets of a run, partitioned by cohort definition id."""
+        return self._name("note_subsets")
+
     def mentions(self, n: int) -> str:
         return self._name(f"nlp_mention_t{n}")
 
@@ -120,6 +125,26 @@ class Study:
         subset = cohort_subset(self.cdm.table("note"), self.cohort(definition), "note_date")
         return table_replace(subset, self.tables.notes(self.cohort_number(definition)))
 
+    def write_all_notes(self) -> None:
+        """Every cohort's note subset from one pass over the note table.
+
+        The notes inside any cohort's intervals are staged once, partitioned by cohort, and each
+        cohort's note table is then written from its own partition: the note bodies are read
+        once however many cohorts the run has.
+        """
+        if len(self.definitions) == 1:
+            self.write_notes(self.definitions[0])
+            return
+        ids = [d.cohort_definition_id for d in self.definitions]
+        cohorts = self.spark.table(self.tables.cohort_table()).where(F.col("cohort_definition_id").isin(ids))
+        tagged = cohort_subsets(self.cdm.table("note"), cohorts, "note_date")
+        tagged.write.mode("overwrite").partitionBy("cohort_definition_id").format("parquet").saveAsTable(
+            self.tables.note_subsets())
+        staged = self.spark.table(self.tables.note_subsets())
+        for d in self.definitions:
+            subset = staged.where(F.col("cohort_definition_id") == d.cohort_definition_id).drop("cohort_definition_id")
+            table_replace(subset, self.tables.notes(self.cohort_number(d)))
+
     def notes(self, definition: CohortDefinition) -> DataFrame:
         return self.spark.table(self.tables.notes(self.cohort_number(definition)))
 
@@ -152,34 +177,37 @@ class Study:
 
     # Whole runs -------------------------------------------------------------------------
 
-    def run_cohort(self, definition: CohortDefinition, export: bool = True) -> None:
-        """Every step for one cohort, in order."""
-        self.write_cohort(definition)
-        self.write_notes(definition)
+    def finish_cohort(self, definition: CohortDefinition, export: bool = True) -> None:
+        """The steps after a cohort's notes are stored: export, mention load, summary."""
         if export:
             self.export(definition)
         self.load_mentions(definition)
         self.summarise(definition)
 
+    def _each(self, step, parallel: bool, *args) -> None:
+        if parallel and len(self.definitions) > 1:
+            with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
+                for done in [pool.submit(step, d, *args) for d in self.definitions]:
+                    done.result()
+        else:
+            for d in self.definitions:
+                step(d, *args)
+
     def run(self, export: bool = True, parallel: bool = True) -> DataFrame:
         """All steps for every cohort; returns the union of the summary tables.
 
-        The cohorts' pipelines are independent apart from the shared cohort table, so with
-        ``parallel`` they are submitted from one thread each and Spark runs their jobs side by
-        side, keeping the cluster busy while any one pipeline is between small stages.
+        Cohorts are built side by side (one thread each submitting its Spark jobs), then the
+        note subsets of all cohorts come from one pass over the notes, then each cohort's
+        export, mention load and summary run side by side again.
         """
         self.cdm.require()
         _ = self.family
         try:
-            if parallel and len(self.definitions) > 1:
-                with ThreadPoolExecutor(max_workers=len(self.definitions)) as pool:
-                    for done in [pool.submit(self.run_cohort, d, export) for d in self.definitions]:
-                        done.result()
-            else:
-                for d in self.definitions:
-                    self.run_cohort(d, export)
+            self._each(self.write_cohort, parallel)
         finally:
             self.release()
+        self.write_all_notes()
+        self._each(self.finish_cohort, parallel, export)
         return self.summaries()
 
     def summaries(self) -> DataFrame:

@@ -186,6 +186,20 @@ def test_note_interval_edges_and_overlaps(spark):
     assert got == [2, 3, 5]
 
 
+def test_multi_cohort_subsets_tag_each_note_once_per_cohort(spark):
+    from cohortlens.operators.notes import cohort_subsets
+
+    notes = spark.createDataFrame(
+        [(1, 7, day(5)), (2, 7, day(50)), (3, 8, day(50)), (4, 8, day(200))],
+        "note_id long, person_id long, note_date date")
+    cohorts = spark.createDataFrame(
+        [(141, 7, day(0), day(60)), (141, 7, day(40), day(100)), (142, 7, day(0), day(10)),
+         (141, 8, day(0), day(100)), (143, 8, day(50), day(50)), (143, 8, day(51), day(200))],
+        "cohort_definition_id int, subject_id long, cohort_start_date date, cohort_end_date date")
+    got = sorted((r.cohort_definition_id, r.note_id) for r in cohort_subsets(notes, cohorts, "note_date").collect())
+    assert got == [(141, 1), (141, 2), (141, 3), (142, 1), (143, 3), (143, 4)]
+
+
 def test_summary_counts_flags_and_labels(spark):
     cohort = spark.createDataFrame(
         [(141, p, day(0), day(10)) for p in (1, 2, 3, 4, 5)] + [(141, 5, day(20), day(30))],
