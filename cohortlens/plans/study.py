@@ -51,10 +51,6 @@ class StudyTables:
     def notes(self, n: int) -> str:
         return self._name(f"note_t{n}")
 
-    def note_subsets(self) -> str:
-        """All cohorts' note subsets of a run, partitioned by cohort definition id."""
-        return self._name("note_subsets")
-
     def mentions(self, n: int) -> str:
         return self._name(f"nlp_mention_t{n}")
 
@@ -128,22 +124,26 @@ class Study:
     def write_all_notes(self) -> None:
         """Every cohort's note subset from one pass over the note table.
 
-        The notes inside any cohort's intervals are staged once, partitioned by cohort, and each
-        cohort's note table is then written from its own partition: the note bodies are read
-        once however many cohorts the run has.
+        The notes inside any cohort's intervals are selected in one join, tagged by cohort and
+        persisted; each cohort's note table is then written from its share of that data, side
+        by side. The note bodies are read once however many cohorts the run has (a lost cached
+        block is recomputed from the notes).
         """
         if len(self.definitions) == 1:
             self.write_notes(self.definitions[0])
             return
         ids = [d.cohort_definition_id for d in self.definitions]
         cohorts = self.spark.table(self.tables.cohort_table()).where(F.col("cohort_definition_id").isin(ids))
-        tagged = cohort_subsets(self.cdm.table("note"), cohorts, "note_date")
-        tagged.write.mode("overwrite").partitionBy("cohort_definition_id").format("parquet").saveAsTable(
-            self.tables.note_subsets())
-        staged = self.spark.table(self.tables.note_subsets())
-        for d in self.definitions:
-            subset = staged.where(F.col("cohort_definition_id") == d.cohort_definition_id).drop("cohort_definition_id")
-            table_replace(subset, self.tables.notes(self.cohort_number(d)))
+        tagged = cohort_subsets(self.cdm.table("note"), cohorts, "note_date").persist()
+
+        def write(definition: CohortDefinition) -> None:
+            own = tagged.where(F.col("cohort_definition_id") == definition.cohort_definition_id)
+            table_replace(own.drop("cohort_definition_id"), self.tables.notes(self.cohort_number(definition)))
+
+        try:
+            self._each(write, True)
+        finally:
+            tagged.unpersist()
 
     def notes(self, definition: CohortDefinition) -> DataFrame:
         return self.spark.table(self.tables.notes(self.cohort_number(definition)))
