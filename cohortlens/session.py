@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Spark removes the files of a reliable checkpoint once nothing references it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
