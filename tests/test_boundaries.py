@@ -264,6 +264,35 @@ def test_all_limits_merge_eras_in_the_build(spark):
     assert rows == [(1, day(0), day(150)), (2, day(0), day(150)), (2, day(350), day(500))]
 
 
+def test_first_entry_limit_and_occurrence_rules(spark):
+    from dataclasses import replace
+
+    from cohortlens.operators.windows import CriteriaGroup, Criterion, Occurrence, Window
+    from cohortlens.plans.definitions import FIRST, InclusionRule
+
+    m = MiniCdm(spark)
+    # Person 1: first visit without evidence, second with it.
+    m.person(1), m.visit(1, 0), m.visit(1, 20), m.condition(1, 20)
+    # Persons 2-4: evidence on the visit and 0, 1 or 2 procedures in the window.
+    for pid, n in ((2, 0), (3, 1), (4, 2)):
+        m.person(pid), m.visit(pid, 0), m.condition(pid, 0)
+        for k in range(n):
+            m.procedure(pid, k)
+    cdm = m.cdm()
+    first_entry = replace(presets.HOSPITALISED, entry=replace(presets.HOSPITALISED.entry, limit=FIRST))
+    assert 1 not in members(cdm, first_entry)
+    assert 1 in members(cdm, presets.HOSPITALISED)
+
+    def with_rule(op, count):
+        rule = InclusionRule("procedures", CriteriaGroup("all", (
+            Criterion("procedure", 12, (Window(-15, 30),), occurrence=Occurrence(op, count)),)))
+        return replace(presets.HOSPITALISED, cohort_definition_id=901, inclusion_rules=(rule,))
+
+    assert {2, 3, 4} & members(cdm, with_rule("at_most", 1)) == {2, 3}
+    assert {2, 3, 4} & members(cdm, with_rule("exactly", 1)) == {3}
+    assert {2, 3, 4} & members(cdm, with_rule("at_least", 2)) == {4}
+
+
 def test_date_helpers(spark):
     from cohortlens.functions.dates import date_from_parts, date_shift, end_date_fallback
 
