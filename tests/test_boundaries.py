@@ -293,6 +293,20 @@ def test_first_entry_limit_and_occurrence_rules(spark):
     assert {2, 3, 4} & members(cdm, with_rule("at_least", 2)) == {4}
 
 
+def test_all_group_needs_every_criterion(spark):
+    from dataclasses import replace
+
+    from cohortlens.operators.windows import CriteriaGroup
+
+    m = MiniCdm(spark)
+    m.person(1), m.visit(1, 0), m.condition(1, 0), m.measurement(1, 0, codeset=2, value=POSITIVE)
+    m.person(2), m.visit(2, 0), m.condition(2, 0)
+    m.person(3), m.visit(3, 0), m.measurement(3, 0, codeset=2, value=POSITIVE)
+    evidence = presets.INFECTION_EVIDENCE.criteria
+    both = replace(presets.HOSPITALISED, additional=CriteriaGroup("all", (evidence[1], evidence[3])))
+    assert members(m.cdm(), both) == {1}
+
+
 def test_date_helpers(spark):
     from cohortlens.functions.dates import date_from_parts, date_shift, end_date_fallback
 
