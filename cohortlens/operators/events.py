@@ -64,6 +64,19 @@ DOMAINS: dict[str, Domain] = {
 }
 
 
+def in_ids(column: str, ids) -> Column:
+    """``column IN (ids)`` for integer ids, built as one expression on the JVM side.
+
+    ``Column.isin`` makes one driver round trip per literal, which for a code set of thousands
+    of concepts costs seconds of planning; the parsed expression costs one, and Catalyst still
+    plans it as a hash-set lookup pushed into the Parquet scan.
+    """
+    values = sorted({int(i) for i in ids})
+    if not values:
+        return F.lit(False)
+    return F.expr(f"`{column}` IN ({', '.join(str(v) for v in values)})")
+
+
 def select_codesets(codesets: DataFrame | Codesets, codeset_ids: Iterable[int]) -> DataFrame:
     """The listed sets, broadcast when their size allows."""
     if isinstance(codesets, Codesets):
@@ -79,7 +92,7 @@ def codeset_filter(df: DataFrame, column: str, codesets: DataFrame | Codesets, c
     A row appears once per listed set holding its concept.
     """
     if isinstance(codesets, Codesets) and codesets.literals is not None:
-        return tag_codesets(df, {int(k): F.col(column).isin(list(codesets.ids(k)))
+        return tag_codesets(df, {int(k): in_ids(column, codesets.ids(k))
                                  for k in sorted(set(codeset_ids))}, "codeset_id")
     small = select_codesets(codesets, codeset_ids)
     return df.join(small, df[column] == small["concept_id"]).drop(small["concept_id"])
@@ -139,4 +152,4 @@ def date_range_filter(events: DataFrame, lo: str | None, hi: str | None, column:
 
 def value_concept_filter(events: DataFrame, ids: Iterable[int]) -> DataFrame:
     """Events whose value concept is listed; NULL never passes; no descendants."""
-    return events.where(F.col("value_as_concept_id").isin([int(i) for i in ids]))
+    return events.where(in_ids("value_as_concept_id", ids))

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.concepts import Codesets
-from cohortlens.operators.events import DOMAINS, codeset_filter, tag_codesets
+from cohortlens.operators.events import DOMAINS, codeset_filter, in_ids, tag_codesets
 
 # Width of the date buckets of the range join. Windows of a few weeks touch two or three
 # buckets; a one-year look-back touches about thirteen.
@@ -146,7 +146,7 @@ def candidate_events(
     d = DOMAINS[c.domain]
     rows = codeset_filter(table(d.table), d.concept_col, codesets, [c.codeset_id])
     if c.value_concepts:
-        rows = rows.where(F.col(d.value_col).isin([int(v) for v in c.value_concepts]))
+        rows = rows.where(in_ids(d.value_col, c.value_concepts))
     uses_end = any(w.event_date == "end" for w in c.windows)
     end = d.end_date(rows) if uses_end else F.lit(None).cast("date")
     return rows.select(
@@ -180,9 +180,9 @@ def tagged_candidates(
         d = DOMAINS[domain]
         tests = {}
         for k, c in items:
-            test = F.col(d.concept_col).isin(list(codesets.ids(c.codeset_id)))
+            test = in_ids(d.concept_col, codesets.ids(c.codeset_id))
             if c.value_concepts:
-                test = test & F.col(d.value_col).isin([int(v) for v in c.value_concepts])
+                test = test & in_ids(d.value_col, c.value_concepts)
             tests[k] = test
         rows = tag_codesets(table(d.table), tests, "_crit")
         end_users = [k for k, c in items if any(w.event_date == "end" for w in c.windows)]

@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
     # Spark removes the files of a reliable checkpoint once nothing references it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # PySpark otherwise records the Python call site of every column operation for error
+    # messages, several driver-to-JVM round trips each; plans with many expressions then spend
+    # more time being built than run.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
