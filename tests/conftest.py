@@ -13,8 +13,12 @@ CDM_TABLES = (
 
 
 def data_dir(name: str) -> str:
-    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    """A folder of test tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd); tests that
+    need a folder the data directory lacks are skipped."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no test tables in {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
