@@ -50,7 +50,8 @@ def main(argv=None) -> int:
     study.add_argument("--cdm", required=True, help="folder of CDM Parquet tables")
     study.add_argument("--database", help="database for the study's tables")
     study.add_argument("--export", help="shared folder for note files")
-    study.add_argument("--mentions-csv", help="the annotation tool's CSV output instead of table nlp_mention")
+    study.add_argument("--mentions-csv", help="the annotation tool's CSV output instead of table nlp_mention: "
+                                                "one path for all cohorts, or 141=path,142=path,... per cohort")
     job = sub.add_parser("job", help="run one job and show its rows")
     job.add_argument("name")
     job.add_argument("--cdm", required=True)
@@ -68,7 +69,12 @@ def main(argv=None) -> int:
         from cohortlens.plans.study import Study, StudyTables
         from cohortlens.sources.cdm import Cdm
 
-        mentions = read_mention_csv(spark, args.mentions_csv) if args.mentions_csv else None
+        mentions = None
+        if args.mentions_csv and "=" in args.mentions_csv:
+            mentions = {int(cid): read_mention_csv(spark, path)
+                        for cid, path in (item.split("=", 1) for item in args.mentions_csv.split(","))}
+        elif args.mentions_csv:
+            mentions = read_mention_csv(spark, args.mentions_csv)
         summaries = Study(Cdm(spark, args.cdm), tables=StudyTables(database=args.database),
                           export_root=args.export, mention_source=mentions).run()
         summaries.groupBy("cohort_definition_id", "prone_treatment").count().orderBy(

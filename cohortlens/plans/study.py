@@ -67,7 +67,7 @@ class Study:
     """One run of the study over a CDM. Each public method is one restartable step."""
 
     def __init__(self, cdm: Cdm, definitions=presets.STUDY_COHORTS, tables: StudyTables = StudyTables(),
-                 export_root: str | None = None, mention_source: DataFrame | None = None):
+                 export_root: str | None = None, mention_source: DataFrame | dict[int, DataFrame] | None = None):
         self.cdm = cdm
         self.spark = cdm.spark
         self.definitions = tuple(definitions)
@@ -151,8 +151,14 @@ class Study:
     def export(self, definition: CohortDefinition) -> DataFrame:
         return export_notes(self.notes(definition), self.export_folder(definition))
 
-    def raw_mentions(self) -> DataFrame:
-        source = self.mention_source if self.mention_source is not None else self.cdm.table("nlp_mention")
+    def raw_mentions(self, definition: CohortDefinition | None = None) -> DataFrame:
+        """The tool's output with ids parsed: the cohort's own source when one was given per
+        cohort (a dict of cohort id to DataFrame), else the shared source or table nlp_mention."""
+        source = self.mention_source
+        if isinstance(source, dict):
+            source = source.get(definition.cohort_definition_id) if definition is not None else None
+        if source is None:
+            source = self.cdm.table("nlp_mention")
         return parse_mentions(source)
 
     def load_mentions(self, definition: CohortDefinition) -> DataFrame:
@@ -161,7 +167,7 @@ class Study:
         Every row is kept as delivered; the summary counts only mentions of the cohort's own
         notes.
         """
-        return table_replace(self.raw_mentions(), self.tables.mentions(self.cohort_number(definition)))
+        return table_replace(self.raw_mentions(definition), self.tables.mentions(self.cohort_number(definition)))
 
     def mentions(self, definition: CohortDefinition) -> DataFrame:
         return self.spark.table(self.tables.mentions(self.cohort_number(definition)))

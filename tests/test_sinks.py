@@ -116,6 +116,21 @@ def test_mention_csv_load_stores_the_table(spark, database, scratch):
     assert [(r.person_id, r.note_id, r.snippets) for r in stored.collect()] == [(3, 4, "x, y")] * 2
 
 
+def test_study_takes_mentions_per_cohort(spark, database):
+    from cohortlens.plans import presets
+    from cohortlens.plans.study import Study, StudyTables
+
+    # Made-up tool output for the test.
+    only_141 = spark.createDataFrame([("1_2.txt", "Treated", "Proned.", None)], MENTION_SCHEMA)
+    study = Study(Cdm(spark, data_dir("sf0.001")), tables=StudyTables(database=database),
+                  mention_source={141: only_141})
+    assert [r.doc_id for r in study.raw_mentions(presets.HOSPITALISED).collect()] == ["1_2.txt"]
+    assert study.raw_mentions(presets.NO_PROCEDURE).count() == study.cdm.table("nlp_mention").count()
+
+
+MENTION_SCHEMA = "doc_id string, prone_status string, anchored_sentence string, snippets string"
+
+
 def test_doc_id_overflow_is_malformed(spark):
     df = spark.createDataFrame([("99999999999999999999_1.txt",), ("1_2.txt",)], "doc_id string")
     got = {r.doc_id: (r.person_id, r.note_id) for r in parse_mentions(df).collect()}
