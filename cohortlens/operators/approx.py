@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.sizing import broadcast_if_small
+from cohortlens.session import ensure_checkpoint_dir
 
 # HyperLogLog++ relative standard deviation; three deviations stay under 5%.
 PERSON_COUNT_RSD = 0.01
@@ -29,8 +30,13 @@ EXACT_BELOW = 200
 
 def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = PERSON_COUNT_RSD,
                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(key, approx_<value>s) estimated with HLL++; keys with small estimates counted exactly."""
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
+    """(key, approx_<value>s) estimated with HLL++; keys with small estimates counted exactly.
+
+    The estimates (one row per key) are checkpointed, so the size check on the rare keys and
+    the final join read them instead of aggregating the table again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
     small_keys = broadcast_if_small(est.where(F.col("_est") <= exact_below).select(key))
     exact = (
         df.join(small_keys, key, "left_semi")
@@ -51,9 +57,13 @@ def approx_quantiles(values: DataFrame, column: str, qs=(0.5, 0.9, 0.99), accura
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows, with their row counts."""
-    total = df.select(F.count(F.lit(1))).scalar()
+    """Keys holding at least ``min_share`` of all rows, with their row counts.
+
+    The total is the sum of the per-key counts, a scalar subquery over the same aggregation,
+    so the table is scanned and shuffled once.
+    """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.select(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= total * F.lit(min_share))
 
 
