@@ -6,6 +6,9 @@ their rows into the shared cohort table, replacing only their own definition's r
 
 from __future__ import annotations
 
+import functools
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,10 +108,37 @@ def first_event_per_person(spark: SparkSession, location: str) -> DataFrame:
                           F.col("_first.start_date").alias("visit_start_date"), "visits")
 
 
+_OPEN_BUILDS = threading.local()
+
+
 def _build(spark, location, definition: CohortDefinition) -> CohortBuild:
-    return CohortBuild(_cdm(spark, location), definition)
+    build = CohortBuild(_cdm(spark, location), definition)
+    open_builds = getattr(_OPEN_BUILDS, "builds", None)
+    if open_builds is not None:
+        open_builds.append(build)
+    return build
+
+
+def stored(job):
+    """Runs a job over cohort-build stages, checkpoints its result into the shared checkpoint
+    folder and then drops the stages its builds persisted, so nothing stays cached after the
+    job and its result no longer depends on them."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, location: str, *args, **kwargs) -> DataFrame:
+        _OPEN_BUILDS.builds = []
+        try:
+            ensure_checkpoint_dir(spark)
+            return job(spark, location, *args, **kwargs).checkpoint()
+        finally:
+            for build in _OPEN_BUILDS.builds:
+                build.release()
+            _OPEN_BUILDS.builds = None
+
+    return run
 
 
+@stored
 def primary_events(spark: SparkSession, location: str) -> DataFrame:
     """Cohort 141's candidate entry visits, numbered per person, with their observation period."""
     numbered = _build(spark, location, presets.HOSPITALISED).numbered_primary_events()
@@ -116,6 +146,7 @@ def primary_events(spark: SparkSession, location: str) -> DataFrame:
                            "start_date", "end_date", "op_start_date", "op_end_date")
 
 
+@stored
 def evidence_flags(spark: SparkSession, location: str) -> DataFrame:
     """Which of the four infection-evidence criteria each candidate visit of cohort 141 meets."""
     build = _build(spark, location, presets.HOSPITALISED)
@@ -129,6 +160,7 @@ def evidence_flags(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@stored
 def qualified_events(spark: SparkSession, location: str) -> DataFrame:
     """Each person's first candidate visit of cohort 141 with evidence of infection."""
     q = _build(spark, location, presets.HOSPITALISED).qualified_events
@@ -141,24 +173,28 @@ def _rule_counts_on_primary(spark, location, definition, rule):
                            key_cols=("event_id", "observation_period_id"), bin_days=build.bin_days)
 
 
+@stored
 def procedure_window_count(spark: SparkSession, location: str) -> DataFrame:
     """Disqualifying procedures from 15 days before to 30 after admission, per candidate visit of 142."""
     counted = _rule_counts_on_primary(spark, location, presets.NO_PROCEDURE, presets.NO_AIRWAY_PROCEDURE)
     return counted.select("person_id", "visit_occurrence_id", F.col("_n0").cast("long").alias("procedure_count"))
 
 
+@stored
 def visits_without_procedure(spark: SparkSession, location: str) -> DataFrame:
     """Candidate visits of cohort 142 with no disqualifying procedure near admission."""
     counted = _rule_counts_on_primary(spark, location, presets.NO_PROCEDURE, presets.NO_AIRWAY_PROCEDURE)
     return counted.where(F.col("_n0") == 0).select("person_id", "visit_occurrence_id", "start_date")
 
 
+@stored
 def washout_check(spark: SparkSession, location: str) -> DataFrame:
     """Whether each candidate visit of cohort 143 had no washout drug start in the prior year."""
     counted = _rule_counts_on_primary(spark, location, presets.NEW_DRUG_USER, presets.NO_WASHOUT_DRUG)
     return counted.select("person_id", "visit_occurrence_id", (F.col("_n0") == 0).alias("washout_pass"))
 
 
+@stored
 def study_drug_start_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Candidate visits of 143 paired with study-drug exposures starting within 14 days."""
     build = _build(spark, location, presets.NEW_DRUG_USER)
@@ -171,6 +207,7 @@ def study_drug_start_pairs(spark: SparkSession, location: str) -> DataFrame:
                         "drug_exposure_start_date")
 
 
+@stored
 def condition_during_visit(spark: SparkSession, location: str) -> DataFrame:
     """Candidate visits of 141 paired with disease conditions from the day before admission to discharge."""
     build = _build(spark, location, presets.HOSPITALISED)
@@ -184,6 +221,7 @@ def condition_during_visit(spark: SparkSession, location: str) -> DataFrame:
 
 # Inclusion rules ------------------------------------------------------------------------
 
+@stored
 def inclusion_rule_mask(spark: SparkSession, location: str) -> DataFrame:
     """The rule bit mask of each qualified visit of cohort 143; included when all rules pass."""
     build = _build(spark, location, presets.NEW_DRUG_USER)
@@ -193,6 +231,7 @@ def inclusion_rule_mask(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+@stored
 def inclusion_rule_attrition(spark: SparkSession, location: str) -> DataFrame:
     """Qualified persons of 143 passing each rule alone, and all rules up to it.
 
@@ -214,6 +253,7 @@ def inclusion_rule_attrition(spark: SparkSession, location: str) -> DataFrame:
                           F.col("persons_remaining").cast("long"))
 
 
+@stored
 def included_events(spark: SparkSession, location: str) -> DataFrame:
     """Qualified visits of 143 passing all rules, each person's earliest."""
     kept = _build(spark, location, presets.NEW_DRUG_USER).included_events

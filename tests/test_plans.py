@@ -33,8 +33,20 @@ def test_cohort_plan_is_clean(spark, definition):
     assert "measurement_datetime" not in text
 
 
-@pytest.mark.parametrize("job", [note_jobs.prone_mention_extract, era_jobs.era_collapse_drug,
-                                 cohort_jobs.study_drug_start_pairs, cohort_jobs.evidence_flags])
+def _evidence(spark, location):
+    return CohortBuild(Cdm(spark, location), presets.HOSPITALISED).additional_counts
+
+
+def _drug_pairs(spark, location):
+    from cohortlens.operators.windows import window_pairs
+
+    build = CohortBuild(Cdm(spark, location), presets.NEW_DRUG_USER)
+    return window_pairs(build.primary_events, presets.STUDY_DRUG_STARTED.group.criteria[0], build.cdm.table,
+                        build.codesets, ["event_id", "observation_period_id"], ["drug_exposure_id"])
+
+
+@pytest.mark.parametrize("job", [note_jobs.prone_mention_extract, era_jobs.era_collapse_drug, _drug_pairs, _evidence,
+                                 cohort_jobs.cohort_membership])
 def test_job_plans_are_clean(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     for bad in FORBIDDEN:
