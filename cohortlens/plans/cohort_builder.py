@@ -2,9 +2,9 @@
 
 ``CohortBuild`` exposes every stage as a lazy DataFrame: entry (primary) events, the
 qualifying criteria, the inclusion-rule mask and the final cohort rows. Code sets are resolved
-once per build, persisted and size-checked; each stage's range joins run on
-``criteria_counts``. Nothing here triggers an action except the code-set size check; the
-sinks do.
+once per build and size-checked (the only action here); each stage's range joins run on
+``criteria_counts``. Stages that later stages read twice are persisted and dropped by
+``release``. ``CohortFamily`` builds several definitions and shares what they have in common.
 """
 
 from __future__ import annotations
