@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import knn, line_dedup, packing, simhash, tokens, warc
+from cohortlens.llm import decontaminate, knn, line_dedup, packing, page_text, quality, samples, simhash, tokens, toxicity, warc
 from cohortlens.session import ensure_checkpoint_dir, unique_folder
 
 
@@ -22,6 +22,30 @@ def documents_without_recurring_lines(spark: SparkSession, location: str) -> Dat
     return line_dedup.drop_recurring_lines(read(spark, location, "documents"))
 
 
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(read(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _judged(scores: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return scores.withColumns({"held_out": samples.fold(F.col("doc_id"), folds) == held_out,
+                               "predicted": (F.col("score") >= 0.5).cast("int")})
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How toxic each document is and where; a fifth of the labels is held out from training."""
+    docs = read(spark, location, "documents")
+    model = toxicity.fit(samples.labelled_sample(docs, read(spark, location, "labels"), "toxic", folds=5, held_out=0))
+    return _judged(toxicity.score_toxicity(docs, model), 5, 0).select("doc_id", "held_out", "score", "predicted", "spans")
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is of good quality; a third of the labels is held out from training."""
+    docs = read(spark, location, "documents")
+    model = quality.fit(samples.labelled_sample(docs, read(spark, location, "labels"), "quality", folds=3, held_out=1))
+    return _judged(quality.score_quality(docs, model), 3, 1).select("doc_id", "held_out", "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 1,024 tokens.
 
@@ -49,3 +73,8 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = knn.integer_vectors(read(spark, location, "embeddings"))
     return knn.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
+    """Every benchmark item found in a document, and where."""
+    return decontaminate.find_leaks(read(spark, location, "documents"), read(spark, location, "benchmark"))

@@ -10,9 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tokens import encoder
+from cohortlens.llm.tokens import ID_BYTES, encoder
 
-ID_BYTES = 4
 SEPARATOR = bytes(ID_BYTES)  # token id 0 ends every document
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])

@@ -16,6 +16,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A split never crosses a single space between two words, but it may cross one beside other white space.
 MIXED_SPACE = re.compile(r" \s|\s ")
 CACHED_WORDS = 250_000
+ID_BYTES = 4
 
 
 def default_tokenizer() -> str:
