@@ -11,11 +11,13 @@ started.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 from cohortlens.plans import approx_jobs, cohort_jobs, era_jobs, note_jobs, quality_jobs
+from cohortlens.session import local_session
 
 
 def available_jobs() -> dict:
@@ -35,12 +37,9 @@ def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName("cohortlens")
-    if "spark.master" not in builder._options:
-        from cohortlens.session import local_session
-
-        return local_session()
-    return builder.getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" in os.environ:  # set by spark-submit, whose settings the session takes
+        return SparkSession.builder.appName("cohortlens").getOrCreate()
+    return local_session()
 
 
 def main(argv=None) -> int:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,15 +91,21 @@ def note_files(notes: DataFrame) -> DataFrame:
     )
 
 
-def _write_partition(folder: str):
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder given as a path or a URL, and the folder's path there."""
+    return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
+
+
+def _write_partition(folder: str, marker: str):
     def write(rows):
-        os.makedirs(folder, exist_ok=True)
+        files, root = _file_system(folder)
+        if files.get_file_info(f"{root}/{marker}").type == fs.FileType.NotFound:
+            raise FileNotFoundError(f"{folder} is not shared between the driver and this executor")
         for row in rows:
-            target = os.path.join(folder, row.file_name)
-            staging = os.path.join(folder, f".{row.file_name}.{uuid.uuid4().hex}.tmp")
-            with open(staging, "wb") as out:
+            staging = f"{root}/.{row.file_name}.{uuid.uuid4().hex}.tmp"
+            with files.open_output_stream(staging) as out:
                 out.write((row.note_text or "").encode("utf-8"))
-            os.replace(staging, target)
+            files.move(staging, f"{root}/{row.file_name}")
 
     return write
 
@@ -108,13 +114,22 @@ def export_notes(notes: DataFrame, folder: str) -> DataFrame:
     """Writes each note body to ``<folder>/<person_id>_<note_id>.txt`` and returns ``note_files``.
 
     The bodies are written by the executors, partition by partition, straight into a folder
-    they all share (a mounted network or cluster file system); nothing is collected on the
-    driver. Each file is written under a temporary name and renamed into place, so a retried
+    they all share, given as a mounted path or a URL that pyarrow can open (``hdfs://``,
+    ``s3://``, ``gs://``); nothing is collected on the driver. An executor that doesn't see the
+    folder the driver made stops the export instead of writing to its own disk. Each file is written under a temporary name and renamed into place, so a retried
     task overwrites whole files and readers never see a half-written one. The content is the
     text exactly, with no added newline; a NULL body gives an empty file.
     """
     payload = notes.select(
         doc_file_name(F.col("person_id"), F.col("note_id")).alias("file_name"), F.col("note_text")
     )
-    payload.foreachPartition(_write_partition(folder))
+    files, root = _file_system(folder)
+    files.create_dir(root, recursive=True)
+    marker = f".export-{uuid.uuid4().hex}"
+    with files.open_output_stream(f"{root}/{marker}"):
+        pass
+    try:
+        payload.foreachPartition(_write_partition(folder, marker))
+    finally:
+        files.delete_file(f"{root}/{marker}")
     return note_files(notes)

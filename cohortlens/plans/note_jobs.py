@@ -173,13 +173,13 @@ def extract_vs_tool_agreement(spark: SparkSession, location: str) -> DataFrame:
 
 def treatment_incidence(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort and label: persons, cohort size and proportion."""
-    return incidence(_study(spark, location).run(), STUDY_IDS)
+    return incidence(_study(spark, location).run(export=False), STUDY_IDS)
 
 
 def treatment_incidence_by_month(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort, entry month and label: persons, members entering that month, share."""
     study = _study(spark, location)
-    summaries = study.run()
+    summaries = study.run(export=False)
     cohorts = study.spark.table(study.tables.cohort_table()).where(
         F.col("cohort_definition_id").isin(list(STUDY_IDS))
     )
@@ -189,7 +189,7 @@ def treatment_incidence_by_month(spark: SparkSession, location: str) -> DataFram
 def treatment_incidence_rate(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort and label: persons per 1,000 person-years of cohort time."""
     study = _study(spark, location)
-    summaries = study.run()
+    summaries = study.run(export=False)
     cohorts = study.spark.table(study.tables.cohort_table()).where(
         F.col("cohort_definition_id").isin(list(STUDY_IDS))
     )

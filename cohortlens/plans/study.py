@@ -60,7 +60,7 @@ class StudyTables:
 
 def default_export_root(spark: SparkSession) -> str:
     """Note files go under the warehouse, which every executor of a cluster can reach."""
-    return os.path.join(warehouse_dir(spark), "note_files")
+    return f"{warehouse_dir(spark)}/note_files"
 
 
 class Study:

@@ -3,6 +3,10 @@
 Every write goes through Spark's file commit protocol, so a lost executor's task is retried
 without leaving partial output. Reruns replace what an earlier run wrote instead of failing
 or appending twice; only ``table_append`` adds rows, by design.
+
+Tables keep their files in a folder of their own within the database, named when they are
+created. A catalog that forgets its tables when a process ends, as Spark's built-in one does,
+therefore finds them again: a later process replaces or extends what an earlier one wrote.
 """
 
 from __future__ import annotations
@@ -17,18 +21,36 @@ CREATE TABLE IF NOT EXISTS {table} (
   cohort_start_date DATE,
   cohort_end_date DATE,
   cohort_definition_id INT
-) USING parquet PARTITIONED BY (cohort_definition_id)"""
+) USING parquet PARTITIONED BY (cohort_definition_id) LOCATION '{location}'"""
 
 COHORT_COLUMNS = ("cohort_definition_id", "subject_id", "cohort_start_date", "cohort_end_date")
 
 
-def qualified_name(table: str, database: str | None = None) -> str:
-    return f"{database}.{table}" if database else table
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    database, _, name = table.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root}/cohortlens/{name}"
+
+
+def path_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` exists, on whatever file system the cluster names it with."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
 
 
 def cohort_table_create(spark: SparkSession, table: str) -> None:
-    """Creates the four-column cohort table, partitioned by definition id, if it is missing."""
-    spark.sql(COHORT_TABLE_DDL.format(table=table))
+    """Creates the four-column cohort table, partitioned by definition id, if it is missing.
+
+    Definitions that an earlier process stored in its folder are taken over.
+    """
+    if spark.catalog.tableExists(table):
+        return
+    location = table_location(spark, table)
+    stored = path_exists(spark, location)
+    spark.sql(COHORT_TABLE_DDL.format(table=table, location=location))
+    if stored:
+        spark.catalog.recoverPartitions(table)
 
 
 def cohort_replace(rows: DataFrame, table: str, cohort_definition_id: int) -> None:
@@ -58,23 +80,24 @@ def cohort_rows(spark: SparkSession, table: str, cohort_definition_id: int | Non
     return df.select(*COHORT_COLUMNS)
 
 
+def _save(df: DataFrame, table: str, mode: str) -> None:
+    location = table_location(df.sparkSession, table)
+    df.write.mode(mode).format("parquet").option("path", location).saveAsTable(table)
+
+
 def table_create_as(df: DataFrame, table: str) -> DataFrame:
     """Saves a result as a new table; fails if the table exists."""
-    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    _save(df, table, "errorifexists")
     return df.sparkSession.table(table)
 
 
 def table_replace(df: DataFrame, table: str) -> DataFrame:
     """Drops the table if present and recreates it from ``df``."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    _save(df, table, "overwrite")
     return df.sparkSession.table(table)
 
 
 def table_append(df: DataFrame, table: str) -> DataFrame:
     """Adds a batch to a table (creating it if missing), keeping every earlier row."""
-    df.write.mode("append").format("parquet").saveAsTable(table)
+    _save(df, table, "append")
     return df.sparkSession.table(table)
-
-
-def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(table)

@@ -18,7 +18,7 @@ from cohortlens.operators.mentions import mentions_of_notes, parse_mentions
 from cohortlens.operators.notes import cohort_subset
 from cohortlens.operators.summary import SUMMARY_COLUMNS, labelled, status_counts, summary_from_counts
 from cohortlens.session import ensure_checkpoint_dir
-from cohortlens.sources.sinks import table_replace
+from cohortlens.sources.sinks import path_exists, table_location, table_replace
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -112,13 +112,6 @@ COUNT_COLUMNS = ("treated_count", "not_treated_count", "intent_count")
 SUMMARY_BUCKETS = 64
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the cluster names it with."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def live_patient_summary(source: DataFrame, cohort: DataFrame, notes: DataFrame, cohort_definition_id: int,
                          table: str, checkpoint: str, buckets: int = SUMMARY_BUCKETS) -> DataFrame:
     """Keeps a cohort's summary table current as tool output arrives, by upserting members.
@@ -134,10 +127,11 @@ def live_patient_summary(source: DataFrame, cohort: DataFrame, notes: DataFrame,
     """
     spark = source.sparkSession
     bucket = F.pmod(F.xxhash64(F.col("person_id")), F.lit(buckets)).cast("int").alias("person_bucket")
-    if not _path_exists(spark, f"{checkpoint}/offsets"):
+    if not path_exists(spark, f"{checkpoint}/offsets"):
         empty = spark.createDataFrame([], "person_id long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
         start = summary_from_counts(cohort, empty, cohort_definition_id)
-        start.select("*", bucket).write.mode("overwrite").partitionBy("person_bucket").format("parquet").saveAsTable(table)
+        start.select("*", bucket).write.mode("overwrite").partitionBy("person_bucket").format(
+            "parquet").option("path", table_location(spark, table)).saveAsTable(table)
     own = mentions_of_notes(parse_mentions(source), notes)
     counts = status_counts(own.where(F.col("person_id").isNotNull()))
 
