@@ -82,9 +82,9 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pieces.append((self.block, self.open[-1], data))
 
-    def subtree_hashes(self) -> list[int]:
-        """A hash of every element's tags and text, children included, as signed 64-bit numbers."""
-        parts: list[list[str]] = [[e[1]] for e in self.elements]
+    def subtree_hashes(self, host: str) -> list[int]:
+        """A hash of every element's tags and text on its host, children included, as signed 64-bit numbers."""
+        parts: list[list[str]] = [[host, e[1]] for e in self.elements]
         for _, element, text in self.pieces:
             parts[element].append(" ".join(text.split()))
         hashes = [0] * len(parts)
@@ -96,8 +96,8 @@ class PageParser(HTMLParser):
         return hashes
 
 
-def template_candidates(html: str | None) -> list[int]:
-    """Hashes of the subtrees outside the page's article; within it, repetition is no sign of a template."""
+def template_candidates(html: str | None, host: str) -> list[int]:
+    """Hashes of the block subtrees outside the page's article; within it, repetition is no sign of a template."""
     if not html:
         return []
     page = PageParser(html)
@@ -108,10 +108,10 @@ def template_candidates(html: str | None) -> list[int]:
             while parent not in article:
                 article.add(parent)
                 parent = page.elements[parent][0]
-    return sorted({h for i, h in enumerate(page.subtree_hashes()) if i not in article})
+    return sorted({h for i, h in enumerate(page.subtree_hashes(host)) if i not in article and page.elements[i][1] not in INLINE})
 
 
-def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
+def main_text(html: str | None, host: str = "", templates: frozenset[int] = frozenset()) -> str:
     """The page's article, one block per line, without the subtrees whose hashes are ``templates``.
 
     Where a page marks no article, all text counts that no menu, form, notice or the like holds.
@@ -120,7 +120,7 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
         return ""
     page = PageParser(html)
     gone = [False] * len(page.elements)
-    hashes = page.subtree_hashes() if templates else []
+    hashes = page.subtree_hashes(host) if templates else []
     for i, (parent, _, apart, in_main) in enumerate(page.elements[1:], 1):
         gone[i] = gone[parent] or apart or (not in_main and bool(templates) and hashes[i] in templates)
     has_main = any(e[3] and not g for e, g in zip(page.elements, gone))
@@ -145,19 +145,20 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"))
 
     @F.pandas_udf("array<long>")
-    def candidates(html: pd.Series) -> pd.Series:
-        return html.map(template_candidates, na_action=None)
+    def candidates(html: pd.Series, host: pd.Series) -> pd.Series:
+        return pd.Series(map(template_candidates, html, host), dtype=object)
 
-    subtrees = rows.select("row", "host", F.xxhash64("html").alias("page"), candidates("html").alias("hashes")).checkpoint()
-    each = subtrees.select("row", "host", "page", F.explode("hashes").alias("hash"))
-    templates = each.select("host", "hash", "page").distinct().groupBy("host", "hash").count().where(
-        F.col("count") >= min_pages).select("host", "hash")
-    own = each.join(templates, ["host", "hash"]).groupBy("row").agg(F.collect_set("hash").alias("templates"))
+    subtrees = rows.select("row", F.xxhash64("html").alias("page"), candidates("html", "host").alias("hashes")).checkpoint()
+    each = subtrees.select("row", "page", F.explode("hashes").alias("hash"))
+    templates = each.select("hash", "page").distinct().groupBy("hash").count().where(
+        F.col("count") >= min_pages).select("hash")
+    own = each.join(templates, "hash").groupBy("row").agg(F.collect_set("hash").alias("templates"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [main_text(h, frozenset(() if t is None else t)) for h, t in zip(batch["html"], batch["templates"])]
+            found = [main_text(html, host, frozenset(() if own is None else own))
+                     for html, host, own in zip(batch["html"], batch["host"], batch["templates"])]
             yield batch[["page_id", "url"]].assign(text=found)
 
-    joined = rows.join(own, "row", "left").select(F.col("page_id").cast("long"), "url", "html", "templates")
+    joined = rows.join(own, "row", "left").select(F.col("page_id").cast("long"), "url", "html", "host", "templates")
     return joined.mapInPandas(texts, "page_id long, url string, text string")

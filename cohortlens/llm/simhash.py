@@ -100,7 +100,7 @@ def similar_fingerprints(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
             turned += [F.struct(F.lit(i).alias("i"), two.bitwiseXOR(F.lit(_signed_bit(shift + b))).alias("key"))
                        for b in range(width)]
     # Each row becomes dozens, so the few partitions that hold the rows themselves would be too few.
-    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    nodes = nodes.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
     left = nodes.select(F.col("fp").alias("a"), F.explode(F.array(*turned)).alias("k")).select("a", "k.*")
     right = nodes.select(F.col("fp").alias("b"), F.explode(F.array(*exact)).alias("k")).select("b", "k.*")
     differing = F.col("a").bitwiseXOR(F.col("b"))
