@@ -49,14 +49,18 @@ def _nearest(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.nda
     return cell, np.linalg.norm(points - pivots[cell], axis=1)
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k best scores, ties to the smaller id."""
-    if len(scores) > k:
-        floor = np.partition(scores, len(scores) - k)[len(scores) - k]
-        kept = np.flatnonzero(scores >= floor)
-    else:
-        kept = np.arange(len(scores))
-    return kept[np.lexsort((ids[kept], -scores[kept]))][:k]
+def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's k best scores, ties to the smaller id, without the row's own id."""
+    others = ids[None, :] != own[:, None]
+    if scores.shape[1] > k:
+        # One more than k, since the row's own id may be among them.
+        floor = np.partition(scores, scores.shape[1] - k - 1, axis=1)[:, -k - 1]
+        others &= scores >= floor[:, None]
+    row, column = np.nonzero(others)
+    order = np.lexsort((ids[column], -scores[row, column], row))
+    row, column = row[order], column[order]
+    place = np.arange(len(row)) - np.searchsorted(row, row, "left")
+    return row[place < k], column[place < k]
 
 
 def top_k(queries: DataFrame, data: DataFrame, k: int = 5) -> DataFrame:
@@ -116,10 +120,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 5) -> DataFrame:
             ids, matrix = held["vec_id"].to_numpy(), _matrix(held["v"], width)
             for at in range(0, len(asked), 256):
                 some = asked.iloc[at:at + 256]
-                for query, scores in zip(some["vec_id"], _products(_matrix(some["v"], width), matrix)):
-                    others = np.flatnonzero(ids != query)
-                    best = others[_best(scores[others], ids[others], k)]
-                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]}))
+                own, scores = some["vec_id"].to_numpy(), _products(_matrix(some["v"], width), matrix)
+                row, column = _best(scores, ids, own, k)
+                out.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[column], "score": scores[row, column]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     per_part = F.create_map(*(F.lit(int(x)) for pair in zip(parts, blocks) for x in pair))
