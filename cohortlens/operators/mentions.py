@@ -24,12 +24,13 @@ CSV_HEADER = {
 }
 
 
-def read_mention_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_mention_csv(spark: SparkSession, path: str | list[str], missing: str | None = None) -> DataFrame:
     """Reads the tool's CSV output: a header row and quoted free-text fields.
 
     Quoted fields may hold commas, doubled quotes, backslashes and line breaks, so records are
     parsed in multi-line mode (a multi-line file is read by one task; the tool writes one
-    file per cohort, and many files read in parallel). Every column is read as a string.
+    file per cohort, and many files read in parallel: give a folder or a list of paths). Every
+    column is read as a string. ``missing`` is the text that stands for NULL, such as the "NA" of R.
     """
     raw = (
         spark.read.option("header", True)
@@ -40,6 +41,8 @@ def read_mention_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    if missing is not None:
+        raw = raw.replace(missing, None)
     renames = {c: CSV_HEADER.get(c, c.lower()) for c in raw.columns}
     return raw.select(*[F.col(f"`{c}`").alias(renames[c]) for c in raw.columns])
 

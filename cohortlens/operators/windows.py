@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.concepts import Codesets
-from cohortlens.operators.events import DOMAINS, codeset_filter, in_ids, tag_codesets
+from cohortlens.operators.events import DOMAINS, Domain, codeset_filter, in_ids, tag_codesets
 
 # Width of the date buckets of the range join. Windows of a few weeks touch two or three
 # buckets; a one-year look-back touches about thirteen.
@@ -136,15 +137,49 @@ def _binned_on(c: Criterion) -> str:
     return "end" if (has_end and not has_start) else "start"
 
 
+IndexDates = tuple[str | None, str | None]
+OPEN_DATES: IndexDates = (None, None)
+
+
+def _within_reach(rows: DataFrame, domain: Domain, criteria: Sequence[Criterion], index_dates: IndexDates) -> DataFrame:
+    """``rows`` that can match any of the criteria, given the first and last start of the index events.
+
+    Constant date bounds are pushed into the table scan, which then skips most files of a long
+    history. Only windows around an index event's start give bounds, on the candidate's start or on
+    an end that always is the day after; where a criterion is open, so is the scan.
+    """
+
+    def bound(first: bool) -> date | None:
+        day = index_dates[0 if first else 1]
+        reach = []
+        for c in criteria:
+            days = [edge - (w.event_date == "end") for w in c.windows
+                    if w.index_date == "start" and (w.event_date == "start" or domain.end_rule == "next_day")
+                    and (edge := w.lo if first else w.hi) is not None]
+            if day is None or not days:
+                return None
+            reach.append(max(days) if first else min(days))
+        return date.fromisoformat(day) + timedelta(days=min(reach) if first else max(reach))
+
+    earliest, latest = bound(True), bound(False)
+    if earliest is not None:
+        rows = rows.where(F.col(domain.start_col) >= F.lit(earliest))
+    if latest is not None:
+        rows = rows.where(F.col(domain.start_col) <= F.lit(latest))
+    return rows
+
+
 def candidate_events(
     table: Callable[[str], DataFrame],
     codesets: DataFrame,
     c: Criterion,
     payload: Sequence[str] = (),
+    index_dates: IndexDates = OPEN_DATES,
 ) -> DataFrame:
     """Rows of the criterion's domain in its code set, with ``_s`` and ``_e`` dates."""
     d = DOMAINS[c.domain]
-    rows = codeset_filter(table(d.table), d.concept_col, codesets, [c.codeset_id])
+    rows = _within_reach(table(d.table), d, [c], index_dates)
+    rows = codeset_filter(rows, d.concept_col, codesets, [c.codeset_id])
     if c.value_concepts:
         rows = rows.where(in_ids(d.value_col, c.value_concepts))
     uses_end = any(w.event_date == "end" for w in c.windows)
@@ -161,6 +196,7 @@ def tagged_candidates(
     table: Callable[[str], DataFrame],
     codesets: DataFrame | Codesets,
     criteria: Sequence[Criterion],
+    index_dates: IndexDates = OPEN_DATES,
 ) -> DataFrame:
     """Candidate rows of every criterion, tagged ``_crit`` = the criterion's position.
 
@@ -175,7 +211,8 @@ def tagged_candidates(
     parts = []
     for domain, items in by_domain.items():
         if not literal:
-            parts.extend(candidate_events(table, codesets, c).withColumn("_crit", F.lit(k)) for k, c in items)
+            parts.extend(candidate_events(table, codesets, c, index_dates=index_dates).withColumn("_crit", F.lit(k))
+                         for k, c in items)
             continue
         d = DOMAINS[domain]
         tests = {}
@@ -184,7 +221,7 @@ def tagged_candidates(
             if c.value_concepts:
                 test = test & in_ids(d.value_col, c.value_concepts)
             tests[k] = test
-        rows = tag_codesets(table(d.table), tests, "_crit")
+        rows = tag_codesets(_within_reach(table(d.table), d, [c for _, c in items], index_dates), tests, "_crit")
         end_users = [k for k, c in items if any(w.event_date == "end" for w in c.windows)]
         end = F.when(F.col("_crit").isin(end_users), d.end_date(rows)) if end_users else F.lit(None)
         parts.append(rows.select(
@@ -243,18 +280,20 @@ def criteria_counts(
     codesets: DataFrame | Codesets,
     key_cols: Sequence[str] = ("event_id",),
     bin_days: int = DEFAULT_BIN_DAYS,
+    index_dates: IndexDates = OPEN_DATES,
 ) -> DataFrame:
     """The index table plus ``_n0, _n1, ...``: matching event rows per criterion (0 if none).
 
     ``index`` needs ``person_id``, the date columns of ``INDEX_COLUMNS`` and ``key_cols``,
-    which must identify its rows. Shuffles: candidates on (criterion, person, start, end) for
+    which must identify its rows. ``index_dates`` are the first and last start date it can hold,
+    where known; they bound what is read of the event tables. Shuffles: candidates on (criterion, person, start, end) for
     the pre-aggregation, both sides of the range join on (person, criterion, bucket), and one
     aggregation on the key that merges the matches with the index rows.
     """
     key_cols = list(key_cols)
     if not criteria:
         return index
-    events = tagged_candidates(table, codesets, criteria)
+    events = tagged_candidates(table, codesets, criteria, index_dates)
     events = events.groupBy("_crit", "person_id", "_s", "_e").agg(F.count(F.lit(1)).alias("_rows"))
     events = _event_buckets(events, criteria, bin_days)
 

@@ -100,6 +100,11 @@ class CohortBuild:
         """Primary events numbered per person from 1 by start date, ties by lower id."""
         return event_ordinal(self.primary_events)
 
+    @property
+    def entry_dates(self) -> tuple[str | None, str | None]:
+        """The first and last start date of entry events."""
+        return self.definition.entry.start_from, self.definition.entry.start_to
+
     def use_shared_counts(self, counts: DataFrame) -> None:
         """Takes the additional-criteria counts from a build over a wider entry date range.
 
@@ -119,7 +124,7 @@ class CohortBuild:
             entry = self.definition.entry
             return date_range_filter(self._shared_counts, entry.start_from, entry.start_to)
         return criteria_counts(self.primary_events, group.criteria, self.cdm.table, self.codesets,
-                               key_cols=EVENT_KEY, bin_days=self.bin_days)
+                               key_cols=EVENT_KEY, bin_days=self.bin_days, index_dates=self.entry_dates)
 
     def qualifying_events(self) -> DataFrame:
         """Primary events meeting the additional criteria, before the qualified limit."""
@@ -145,7 +150,7 @@ class CohortBuild:
         if not criteria:
             return self.qualified_events
         return criteria_counts(self.qualified_events, criteria, self.cdm.table, self.codesets,
-                               key_cols=EVENT_KEY, bin_days=self.bin_days)
+                               key_cols=EVENT_KEY, bin_days=self.bin_days, index_dates=self.entry_dates)
 
     def rule_passes(self):
         """One boolean column per inclusion rule."""

@@ -170,7 +170,8 @@ def qualified_events(spark: SparkSession, location: str) -> DataFrame:
 def _rule_counts_on_primary(spark, location, definition, rule):
     build = _build(spark, location, definition)
     return criteria_counts(build.primary_events, rule.group.criteria, build.cdm.table, build.codesets,
-                           key_cols=("event_id", "observation_period_id"), bin_days=build.bin_days)
+                           key_cols=("event_id", "observation_period_id"), bin_days=build.bin_days,
+                           index_dates=build.entry_dates)
 
 
 @stored

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import day_span
+from cohortlens.operators.events import codeset_filter
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mention_counts as count_mentions
 from cohortlens.functions.labels import INTENT, NOT_TREATED, TREATED
@@ -120,6 +121,32 @@ def time_to_proning(spark: SparkSession, location: str) -> DataFrame:
         F.datediff("first_treated_note_date", "cohort_start_date").cast("int").alias("days_to_proning"))
 
 
+def prone_mentions_per_visit(spark: SparkSession, location: str) -> DataFrame:
+    """Every inpatient stay of cohort 141's members, labelled by the lexicon's mentions in the notes
+    linked to that stay.
+
+    Notes are reduced to those of such stays before their bodies are searched, and both notes and
+    mentions are counted per stay before they meet it.
+    """
+    study = _study(spark, location, definitions=(presets.HOSPITALISED,))
+    members = study.write_cohort(presets.HOSPITALISED).select(F.col("subject_id").alias("person_id")).distinct()
+    visits = codeset_filter(study.cdm.table("visit_occurrence"), "visit_concept_id", study.codesets, [presets.INPATIENT_VISIT])
+    key = ["person_id", "visit_occurrence_id"]
+    stays = visits.join(members, "person_id", "left_semi").select(*key, "visit_start_date", "visit_end_date")
+    notes = study.cdm.table("note").join(stays, key, "left_semi")
+    note_counts = notes.groupBy(*key).agg(F.count("*").alias("notes"))
+    mentions = extract_mentions(notes).join(notes.select("note_id", "visit_occurrence_id"), "note_id")
+    statuses = {"treated_count": TREATED, "intent_count": INTENT, "not_treated_count": NOT_TREATED}
+    mention_counts = mentions.groupBy(*key).agg(
+        *(F.count_if(F.col("prone_status") == status).alias(name) for name, status in statuses.items()))
+    label = F.lit("NoDocumentation")
+    for name, status in reversed(statuses.items()):
+        label = F.when(F.col(name) >= 1, status).otherwise(label)
+    return stays.join(note_counts, key, "left").join(mention_counts, key, "left").select(
+        *key, "visit_start_date", "visit_end_date", F.coalesce("notes", F.lit(0)).cast("long").alias("notes"), *statuses,
+        label.alias("prone_treatment"))
+
+
 def mention_status_by_note_type(spark: SparkSession, location: str) -> DataFrame:
     """Per note type: notes, notes with a lexicon mention of positioning, and mentions of each
     status, to show which kinds of notes document proning.

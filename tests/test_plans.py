@@ -70,3 +70,11 @@ def test_family_shares_the_evidence_evaluation(spark):
 def test_extract_reads_only_needed_columns(spark):
     text = plan_text(note_jobs.prone_mention_extract(spark, data_dir("sf0.01")))
     assert "note_title" not in text and "note_datetime" not in text
+
+
+def test_criteria_scans_are_bounded_by_date(spark):
+    build = CohortBuild(Cdm(spark, data_dir("sf0.001")), presets.NO_PROCEDURE)
+    text = plan_text(build.cohort)
+    assert "GreaterThanOrEqual(procedure_date,2019-11-16)" in text
+    assert "LessThanOrEqual(procedure_date" in text
+    assert "GreaterThanOrEqual(measurement_date," in text and "GreaterThanOrEqual(condition_start_date," in text
