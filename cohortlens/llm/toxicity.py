@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 STEM_LETTERS = (4, 5)
 FEATURES = 1 + len(STEM_LETTERS)
 # A word or stem marks toxic text if at least this share of toxic documents has it, this many times the share of others.
-LEAST_SHARE, LEAST_DOCS, LEAST_RATIO = 0.03, 3, 20
+LEAST_SHARE, LEAST_DOCS, LEAST_RATIO = 0.03, 4, 20
 COMMON_DOCS = 5  # documents of the sample that a word or stem needs for a weight of its own
 WINDOW, ROUNDS = 100, 25  # tokens to a training sequence; passes over all sequences
 CACHED_WORDS = 500_000
