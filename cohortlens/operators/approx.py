@@ -1,7 +1,8 @@
 """Approximate statistics with stated error bounds, and where exact answers are as cheap.
 
-* Distinct persons per concept: a HyperLogLog++ sketch per concept (fixed size, merged
-  map-side), with exact counting kept for rare concepts, where a relative error would matter.
+* Distinct persons per concept: a HyperLogLog sketch per concept, merged map-side, that starts
+  as a short list and grows with the persons seen, so rare concepts shuffle a few bytes. Rare
+  concepts are counted exactly, since a relative error would matter there.
 * Note-length quantiles: Spark's Greenwald-Khanna summary (``percentile_approx``), whose rank
   error is at most N / accuracy and whose answers are actual values.
 * Heavy hitters: the number of distinct concepts is bounded by the vocabulary, so an exact
@@ -18,26 +19,25 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.sizing import broadcast_if_small
 from cohortlens.session import ensure_checkpoint_dir
 
-# HyperLogLog++ relative standard deviation; three deviations stay under 5%.
-PERSON_COUNT_RSD = 0.01
+# Logarithm of a sketch's registers; 2 ** 14 of them give a standard deviation under 1%.
+SKETCH_LOG_REGISTERS = 14
 # Concepts whose estimate is at most this are counted exactly (covers every concept with up
 # to 100 persons: at 1% deviation an estimate never doubles).
 EXACT_BELOW = 200
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = PERSON_COUNT_RSD,
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_registers: int = SKETCH_LOG_REGISTERS,
                             exact_below: int = EXACT_BELOW) -> DataFrame:
-    """(key, approx_<value>s) estimated with HLL++; keys with small estimates counted exactly.
+    """(key, _approx) estimated with HyperLogLog sketches; keys with small estimates counted exactly.
 
-    The estimates (one row per key) are checkpointed, so the size check on the rare keys and
-    the final join read them instead of aggregating the table again.
+    The estimates (one row per key) are checkpointed, so the selection of the rare keys
+    and the final join read them instead of aggregating the table again.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est")).checkpoint()
-    small_keys = broadcast_if_small(est.where(F.col("_est") <= exact_below).select(key))
+    est = df.groupBy(key).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_registers)).alias("_est")).checkpoint()
+    small_keys = est.where(F.col("_est") <= exact_below).select(key)
     exact = (
         df.join(small_keys, key, "left_semi")
         .select(key, value).where(F.col(value).isNotNull()).distinct()

@@ -14,31 +14,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS
-
 
 # Resolved code sets up to this many (set, concept) rows become literal membership tests
 # (``InSet``) evaluated inside the table scan: no join, no broadcast stage, and the test is
-# pushed to the Parquet reader. Larger ones are joined as tables.
+# pushed to the Parquet reader. Larger ones are joined as tables; either way a domain table is
+# scanned once for all sets.
 LITERAL_CODESET_ROWS = 50_000
 
 
 @dataclass
 class Codesets:
-    """Resolved code sets, persisted once, with their size checked once.
+    """Resolved code sets, persisted once.
 
     Small code sets (the usual case: they are bounded by the vocabulary, not by the clinical
     data) are also held as literal id lists, which the domain filters test inline. Otherwise
-    ``select`` hands out the sets with a broadcast hint when they are small enough for that.
+    ``select`` hands out the sets as a table, and Spark chooses the join by its measured size.
     """
 
     df: DataFrame
-    broadcastable: bool
     literals: dict[int, tuple[int, ...]] | None = None
 
     @classmethod
-    def materialize(cls, df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                    literal_rows: int = LITERAL_CODESET_ROWS) -> "Codesets":
+    def materialize(cls, df: DataFrame, literal_rows: int = LITERAL_CODESET_ROWS) -> "Codesets":
         kept = df.persist()
         head = kept.limit(literal_rows + 1).collect()
         if len(head) <= literal_rows:
@@ -47,17 +44,15 @@ class Codesets:
                 grouped.setdefault(int(r["codeset_id"]), []).append(int(r["concept_id"]))
             # The filters use the literal lists; the cached table is no longer needed.
             kept.unpersist()
-            return cls(df, True, {k: tuple(sorted(v)) for k, v in grouped.items()})
-        small = kept.limit(max_rows + 1).count() <= max_rows
-        return cls(kept, small, None)
+            return cls(df, {k: tuple(sorted(v)) for k, v in grouped.items()})
+        return cls(kept)
 
     def ids(self, codeset_id: int) -> tuple[int, ...]:
         return self.literals.get(int(codeset_id), ()) if self.literals is not None else ()
 
     def select(self, codeset_ids: Iterable[int]) -> DataFrame:
         ids = sorted({int(i) for i in codeset_ids})
-        subset = self.df.where(F.col("codeset_id").isin(ids)).select("codeset_id", "concept_id")
-        return F.broadcast(subset) if self.broadcastable else subset
+        return self.df.where(F.col("codeset_id").isin(ids)).select("codeset_id", "concept_id")
 
     def release(self) -> None:
         self.df.unpersist()

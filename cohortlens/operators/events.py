@@ -3,8 +3,8 @@
 Every domain becomes the same shape: ``codeset_id, person_id, event_id, start_date,
 end_date, visit_occurrence_id`` (plus ``value_as_concept_id`` where the domain has one).
 ``event_id`` is the source row's own id. The code-set filter is a literal membership test
-inside the scan when the resolved sets are small, else a join against them (broadcast when
-their size allows); repeated input rows stay repeated.
+inside the scan when the resolved sets are small, else a join against them; repeated input
+rows stay repeated.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import end_date_fallback, next_day
 from cohortlens.operators.concepts import Codesets
-from cohortlens.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -78,12 +77,11 @@ def in_ids(column: str, ids) -> Column:
 
 
 def select_codesets(codesets: DataFrame | Codesets, codeset_ids: Iterable[int]) -> DataFrame:
-    """The listed sets, broadcast when their size allows."""
+    """The rows of the listed sets."""
     if isinstance(codesets, Codesets):
         return codesets.select(codeset_ids)
     ids = sorted({int(i) for i in codeset_ids})
-    subset = codesets.where(F.col("codeset_id").isin(ids)).select("codeset_id", "concept_id")
-    return broadcast_if_small(subset)
+    return codesets.where(F.col("codeset_id").isin(ids)).select("codeset_id", "concept_id")
 
 
 def codeset_filter(df: DataFrame, column: str, codesets: DataFrame | Codesets, codeset_ids: Iterable[int]) -> DataFrame:

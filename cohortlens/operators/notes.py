@@ -10,27 +10,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.ids import doc_file_name
 from cohortlens.operators.eras import era_collapse
-from cohortlens.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 
-def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: str = "person_id",
-                  broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: str = "person_id") -> DataFrame:
     """All columns of ``df``'s rows dated within a cohort interval of their person.
 
     A left semi-join on the person with a ``between`` residual: each input row appears once
-    even when intervals overlap, and repeated input rows stay repeated. The cohort's intervals
-    (three narrow columns) are broadcast when a row count shows at most ``broadcast_rows`` of
-    them, so the wide side (note bodies) is filtered where it is read and never shuffled;
-    above that both sides shuffle on the person id. Pass ``broadcast_rows=None`` to skip the
-    count when ``cohort`` is an expensive lazy plan rather than a stored table.
+    even when intervals overlap, and repeated input rows stay repeated. Spark broadcasts the
+    cohort's intervals (three narrow columns) while they are under its size limit, so the wide
+    side (note bodies) is filtered where it is read; above that both sides shuffle on the person id.
     """
     intervals = cohort.select(
         F.col("subject_id").cast("long").alias("_person"),
         F.col("cohort_start_date").alias("_start"),
         F.col("cohort_end_date").alias("_end"),
     )
-    if broadcast_rows is not None and not df.isStreaming:
-        intervals = broadcast_if_small(intervals, broadcast_rows)
     cond = (
         (df[person_col] == intervals["_person"])
         & (df[date_col] >= intervals["_start"])
@@ -53,14 +47,12 @@ def disjoint_intervals(cohorts: DataFrame) -> DataFrame:
                          F.col("era_start").alias("cohort_start_date"), F.col("era_end").alias("cohort_end_date"))
 
 
-def cohort_subsets(df: DataFrame, cohorts: DataFrame, date_col: str, person_col: str = "person_id",
-                   broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def cohort_subsets(df: DataFrame, cohorts: DataFrame, date_col: str, person_col: str = "person_id") -> DataFrame:
     """All columns of ``df`` plus ``cohort_definition_id``: each row once per cohort with an
     interval of its person holding its date, from a single pass over ``df``.
 
-    The intervals of all cohorts are made disjoint per (cohort, person) and joined in one go
-    (broadcast after a row-count check), so a wide table such as the notes is read once for
-    any number of cohorts instead of once per cohort.
+    The intervals of all cohorts are made disjoint per (cohort, person) and joined in one go,
+    so a wide table such as the notes is read once for any number of cohorts.
     """
     intervals = disjoint_intervals(cohorts).select(
         F.col("cohort_definition_id"),
@@ -68,8 +60,6 @@ def cohort_subsets(df: DataFrame, cohorts: DataFrame, date_col: str, person_col:
         F.col("cohort_start_date").alias("_start"),
         F.col("cohort_end_date").alias("_end"),
     )
-    if broadcast_rows is not None and not df.isStreaming:
-        intervals = broadcast_if_small(intervals, broadcast_rows)
     cond = (
         (df[person_col] == intervals["_person"])
         & (df[date_col] >= intervals["_start"])

@@ -1,8 +1,10 @@
 """Record-rule checks on the clinical event tables.
 
-Each check is an aggregation that shrinks the table before anything is joined: rows are
-counted per (person, start date) before the observation-period test, and per concept before
-the vocabulary test, so the joins see at most one row per key however large the table is.
+A table's rows are first counted per distinct row, and all its checks start from those counts:
+Spark scans and shuffles the table once and reuses that exchange. Each check then shrinks them
+before anything is joined, to (person, start date) for the observation-period test and to the
+concept for the vocabulary test, so the joins see at most one row per key. They are outer joins
+whose unmatched rows count: an anti-join would be moved below the grouping and end the reuse.
 """
 
 from __future__ import annotations
@@ -29,32 +31,38 @@ def _check(table: str, check: str, violations) -> DataFrame:
     )
 
 
-def outside_period_rows(events: DataFrame, periods: DataFrame, start_col: str) -> DataFrame:
+def counted_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once, NULLs counting as equal, with its number of copies in ``_n``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def outside_period_rows(counted: DataFrame, periods: DataFrame, start_col: str) -> DataFrame:
     """Rows whose start lies in no observation period of their person (one-row count)."""
-    per_day = events.groupBy(F.col("person_id").cast("long").alias("person_id"),
-                             F.col(start_col).alias("_d")).agg(F.count(F.lit(1)).alias("_rows"))
+    per_day = counted.groupBy(F.col("person_id").cast("long").alias("person_id"),
+                              F.col(start_col).alias("_d")).agg(F.sum("_n").alias("_rows"))
     ops = observation_periods(periods)
     cond = (per_day["person_id"] == ops["person_id"]) & (per_day["_d"] >= ops["op_start_date"]) & (
         per_day["_d"] <= ops["op_end_date"])
-    outside = per_day.join(ops, cond, "left_anti")
+    outside = per_day.join(ops, cond, "left").where(ops["op_start_date"].isNull())
     return outside.agg(F.sum("_rows").alias("v"))
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, NULLs counting as equal (one-row count)."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.sum(F.col("_n") - 1).alias("v"))
+def repeated_rows(counted: DataFrame) -> DataFrame:
+    """Rows minus distinct rows (one-row count)."""
+    return counted.agg(F.sum(F.col("_n") - 1).alias("v"))
 
 
-def unknown_concept_rows(df: DataFrame, concept_col: str, concept: DataFrame) -> DataFrame:
-    per_concept = df.groupBy(F.col(concept_col).cast("long").alias("concept_id")).agg(
-        F.count(F.lit(1)).alias("_rows"))
+def unknown_concept_rows(counted: DataFrame, concept_col: str, concept: DataFrame) -> DataFrame:
+    per_concept = counted.groupBy(F.col(concept_col).cast("long").alias("concept_id")).agg(
+        F.sum("_n").alias("_rows"))
     known = concept.select(F.col("concept_id").cast("long").alias("concept_id"))
-    return per_concept.join(known, "concept_id", "left_anti").agg(F.sum("_rows").alias("v"))
+    unknown = per_concept.join(known, per_concept["concept_id"] == known["concept_id"], "left").where(
+        known["concept_id"].isNull())
+    return unknown.agg(F.sum("_rows").alias("v"))
 
 
-def end_before_start_rows(df: DataFrame, start_col: str, end_col: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(end_col) < F.col(start_col)).alias("v"))
+def end_before_start_rows(counted: DataFrame, start_col: str, end_col: str) -> DataFrame:
+    return counted.agg(F.sum(F.when(F.col(end_col) < F.col(start_col), F.col("_n"))).alias("v"))
 
 
 def quality_report(table, concept: DataFrame, periods: DataFrame) -> DataFrame:
@@ -65,14 +73,14 @@ def quality_report(table, concept: DataFrame, periods: DataFrame) -> DataFrame:
     parts = []
     for name in CHECKED_TABLES:
         d = DOMAINS[name]
-        df = table(d.table)
+        df = counted_rows(table(d.table))
         parts.append(_check(d.table, OUTSIDE_PERIOD, outside_period_rows(df, periods, d.start_col)))
         parts.append(_check(d.table, REPEATED_ROW, repeated_rows(df)))
         parts.append(_check(d.table, UNKNOWN_CONCEPT, unknown_concept_rows(df, d.concept_col, concept)))
         if d.end_col:
             parts.append(_check(d.table, END_BEFORE_START, end_before_start_rows(df, d.start_col, d.end_col)))
     parts.append(_check("observation_period", END_BEFORE_START, end_before_start_rows(
-        periods, "observation_period_start_date", "observation_period_end_date")))
+        counted_rows(periods), "observation_period_start_date", "observation_period_end_date")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.concepts import Codesets
-from cohortlens.operators.events import DOMAINS, Domain, codeset_filter, in_ids, tag_codesets
+from cohortlens.operators.events import DOMAINS, Domain, codeset_filter, in_ids, select_codesets, tag_codesets
 
 # Width of the date buckets of the range join. Windows of a few weeks touch two or three
 # buckets; a one-year look-back touches about thirteen.
@@ -200,9 +200,9 @@ def tagged_candidates(
 ) -> DataFrame:
     """Candidate rows of every criterion, tagged ``_crit`` = the criterion's position.
 
-    With literal code sets, each domain table is scanned once for all criteria on it: a row
-    is kept when it passes any criterion's code-set and value test and is repeated once per
-    criterion it passes. Otherwise each criterion joins its code set separately.
+    Each domain table is scanned once for all criteria on it: a row is kept when it passes any
+    criterion's code-set and value test and is repeated once per criterion it passes. Code sets
+    held as literal lists are tested in the scan; others are tagged with their criteria and joined.
     """
     literal = isinstance(codesets, Codesets) and codesets.literals is not None
     by_domain: dict[str, list[tuple[int, Criterion]]] = {}
@@ -210,18 +210,19 @@ def tagged_candidates(
         by_domain.setdefault(c.domain, []).append((k, c))
     parts = []
     for domain, items in by_domain.items():
-        if not literal:
-            parts.extend(candidate_events(table, codesets, c, index_dates=index_dates).withColumn("_crit", F.lit(k))
-                         for k, c in items)
-            continue
         d = DOMAINS[domain]
-        tests = {}
-        for k, c in items:
-            test = in_ids(d.concept_col, codesets.ids(c.codeset_id))
-            if c.value_concepts:
-                test = test & in_ids(d.value_col, c.value_concepts)
-            tests[k] = test
-        rows = tag_codesets(_within_reach(table(d.table), d, [c for _, c in items], index_dates), tests, "_crit")
+        rows = _within_reach(table(d.table), d, [c for _, c in items], index_dates)
+        values = {k: in_ids(d.value_col, c.value_concepts) for k, c in items if c.value_concepts}
+        if literal:
+            tests = {k: in_ids(d.concept_col, codesets.ids(c.codeset_id)) for k, c in items}
+            rows = tag_codesets(rows, {k: test & values[k] if k in values else test for k, test in tests.items()}, "_crit")
+        else:
+            sets = tag_codesets(select_codesets(codesets, [c.codeset_id for _, c in items]),
+                                {k: F.col("codeset_id") == c.codeset_id for k, c in items}, "_crit")
+            sets = sets.select(F.col("concept_id").alias("_concept"), "_crit")
+            rows = rows.join(sets, F.col(d.concept_col) == F.col("_concept"))
+            for k, test in values.items():
+                rows = rows.where((F.col("_crit") != k) | test)
         end_users = [k for k, c in items if any(w.event_date == "end" for w in c.windows)]
         end = F.when(F.col("_crit").isin(end_users), d.end_date(rows)) if end_users else F.lit(None)
         parts.append(rows.select(

@@ -22,6 +22,7 @@ from cohortlens.operators.summary import treatment_incidence as incidence
 from cohortlens.operators.summary import treatment_incidence_by_month as incidence_by_month
 from cohortlens.operators.summary import treatment_incidence_rate as incidence_rate
 from cohortlens.plans import presets
+from cohortlens.plans.quality_jobs import event_exact_dedup
 from cohortlens.plans.study import Study, StudyTables, default_export_root
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.sinks import table_replace
@@ -92,6 +93,18 @@ def prone_study_run(spark: SparkSession, location: str) -> DataFrame:
     return _study(spark, location).run()
 
 
+def checked_study_run(spark: SparkSession, location: str) -> DataFrame:
+    """The whole study on cleaned inputs: measurements without repeated rows and the tool's usable mentions.
+
+    The cleaned tables are stored as measurement_checked and nlp_mention_checked, the unusable
+    mentions with their reasons as nlp_mention_quarantine.
+    """
+    measurements = event_exact_dedup(spark, location, table="measurement_checked")
+    mention_quarantine(spark, location, mention_table="nlp_mention_checked")
+    cdm = Cdm(spark, location).with_table("measurement", measurements)
+    return Study(cdm.with_table("nlp_mention", spark.table("nlp_mention_checked"))).run(export=False)
+
+
 def prone_mention_extract(spark: SparkSession, location: str) -> DataFrame:
     """Positioning mentions found in every note body with the fixed lexicon."""
     return extract_mentions(Cdm(spark, location).table("note"))
@@ -102,7 +115,6 @@ def prone_summary_from_extracted(spark: SparkSession, location: str) -> DataFram
     study = _study(spark, location, tables=StudyTables(cohort="cohort_extracted"))
     for d in study.definitions:
         study.write_cohort(d)
-        study.write_notes(d)
     study.release()
     return study.summaries_from_extracted()
 

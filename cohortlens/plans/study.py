@@ -226,12 +226,19 @@ class Study:
     def summaries_from_extracted(self, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
         """Summaries labelled from lexicon-extracted mentions of each cohort's own notes.
 
-        Reads the cohort and note tables the run stored; writes nothing.
+        Reads the stored cohorts and writes no table. Note bodies are read and searched once for
+        all cohorts; each cohort then picks its mentions by the ids and dates of its notes.
         """
+        ensure_checkpoint_dir(self.spark)
+        notes = self.cdm.table("note")
+        ids = [d.cohort_definition_id for d in self.definitions]
+        members = self.spark.table(self.tables.cohort_table()).where(F.col("cohort_definition_id").isin(ids))
+        extracted = extract_mentions(cohort_subset(notes, members, "note_date"), lexicon).checkpoint()
+        dated = notes.select("person_id", "note_id", "note_date")
         out = None
         for d in self.definitions:
-            extracted = extract_mentions(self.notes(d), lexicon)
-            s = patient_summary(self.cohort(d), extracted, d.cohort_definition_id)
+            own = mentions_of_notes(extracted, cohort_subset(dated, self.cohort(d), "note_date"))
+            s = patient_summary(self.cohort(d), own, d.cohort_definition_id)
             out = s if out is None else out.unionByName(s)
         return out
 

@@ -33,8 +33,7 @@ def cluster_conf(total_cores: int, executor_memory_gb: int = 32) -> dict[str, st
       tasks stay well under executor memory; AQE then coalesces them towards 256 MB each and
       splits skewed ones (a partition counts as skewed above five times the median and 512 MB).
     * Scans read 256 MB splits, the size of a well-written Parquet row group set.
-    * Broadcasts are decided at run time from measured sizes, up to 64 MB per table; the jobs'
-      own broadcasts are guarded by row counts.
+    * Broadcasts are decided at run time from measured sizes, up to 64 MB per table.
     * Stream state lives in RocksDB on local executor disk rather than on the heap.
     """
     partitions = max(2000, 3 * total_cores)

@@ -20,8 +20,6 @@ from cohortlens.operators.summary import SUMMARY_COLUMNS, labelled, status_count
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.sinks import path_exists, table_location, table_replace
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def arriving_parquet(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, ``files_per_batch`` per micro-batch."""
@@ -73,17 +71,14 @@ def route_cohort_notes(source: DataFrame, cohort: DataFrame, table: str, checkpo
     return _append(cohort_subset(source, cohort, "note_date"), table, checkpoint)
 
 
-def dedup_arriving_rows(source: DataFrame, table: str, checkpoint: str) -> DataFrame:
+def dedup_arriving_rows(source: DataFrame, table: str, checkpoint: str, key: list[str] | None = None) -> DataFrame:
     """Arriving rows passed on once: a row equal in every column to an earlier one is dropped.
 
-    The seen rows are the stream's state, kept in the checkpoint; RocksDB keeps that state on
-    local disk instead of the executor heap, so it can outgrow memory.
+    The seen rows are the stream's state, kept in the checkpoint. Where the feed guarantees that
+    rows with equal ids are equal, name the id columns as ``key``: the state then holds only those.
+    The state grows with the feed, so let the session keep it in RocksDB (``cluster_conf`` does).
     """
-    spark = source.sparkSession
-    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    if provider is None or "HDFSBackedStateStoreProvider" in provider:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return _append(source.dropDuplicates(), table, checkpoint)
+    return _append(source.dropDuplicates(key), table, checkpoint)
 
 
 def note_daily_counts(source: DataFrame, table: str, checkpoint: str) -> DataFrame:

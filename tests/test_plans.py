@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from cohortlens.plans import cohort_jobs, era_jobs, note_jobs
+from cohortlens.plans import cohort_jobs, era_jobs, note_jobs, quality_jobs
 from cohortlens.plans.cohort_builder import CohortBuild
 from cohortlens.plans import presets
 from cohortlens.sources.cdm import Cdm
@@ -23,6 +23,10 @@ def plan_text(df):
     return buf.getvalue()
 
 
+def scans(text, table):
+    return text.count(f"/{table}.parquet]")
+
+
 @pytest.mark.parametrize("definition", presets.STUDY_COHORTS, ids=lambda d: str(d.cohort_definition_id))
 def test_cohort_plan_is_clean(spark, definition):
     cdm = Cdm(spark, data_dir("sf0.01"))
@@ -78,3 +82,25 @@ def test_criteria_scans_are_bounded_by_date(spark):
     assert "GreaterThanOrEqual(procedure_date,2019-11-16)" in text
     assert "LessThanOrEqual(procedure_date" in text
     assert "GreaterThanOrEqual(measurement_date," in text and "GreaterThanOrEqual(condition_start_date," in text
+
+
+def test_joined_code_sets_scan_each_domain_table_once(spark):
+    from cohortlens.operators.concepts import Codesets
+    from cohortlens.operators.windows import tagged_candidates
+    from cohortlens.plans.cohort_builder import resolve_codesets
+
+    cdm = Cdm(spark, data_dir("sf0.001"))
+    criteria = [c for c in presets.HOSPITALISED.additional.criteria if c.domain == "measurement"]
+    assert len(criteria) > 1
+    codesets = Codesets.materialize(resolve_codesets(cdm), literal_rows=0)
+    assert scans(plan_text(tagged_candidates(cdm.table, codesets, criteria)), "measurement") == 1
+
+
+def test_quality_report_scans_each_event_table_once(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # reuse shows in the plan only then
+    try:
+        text = plan_text(quality_jobs.cdm_quality_report(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for table in ("measurement", "visit_occurrence", "drug_exposure"):
+        assert scans(text, table) == 1

@@ -35,10 +35,10 @@ def test_joined_code_sets_match_literal_code_sets(spark):
     cdm = Cdm(spark, data_dir("odd"))
     literal = Codesets.materialize(resolve_codesets(cdm))
     assert literal.literals is not None
-    for broadcastable in (True, False):
-        joined = Codesets(literal.df, broadcastable, None)
-        got = spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, joined).masked_events)
-        assert got == spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, literal).masked_events)
+    joined = Codesets.materialize(literal.df, literal_rows=0)
+    assert joined.literals is None
+    got = spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, joined).masked_events)
+    assert got == spark_rows(CohortBuild(cdm, presets.NEW_DRUG_USER, literal).masked_events)
 
 
 def test_results_ignore_row_order_and_partitioning(spark):
