@@ -16,14 +16,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cohortlens.plans import approx_jobs, cohort_jobs, era_jobs, note_jobs, quality_jobs
+from cohortlens.plans import approx_jobs, cohort_jobs, era_jobs, note_jobs, outcome_jobs, quality_jobs
 from cohortlens.session import local_session
 
 
 def available_jobs() -> dict:
     """Every job of the library that takes (spark, cdm_location)."""
     out = {}
-    for module in (cohort_jobs, note_jobs, quality_jobs, era_jobs, approx_jobs):
+    for module in (cohort_jobs, note_jobs, outcome_jobs, quality_jobs, era_jobs, approx_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:

@@ -31,6 +31,7 @@ def read_mention_csv(spark: SparkSession, path: str | list[str], missing: str |
     parsed in multi-line mode (a multi-line file is read by one task; the tool writes one
     file per cohort, and many files read in parallel: give a folder or a list of paths). Every
     column is read as a string. ``missing`` is the text that stands for NULL, such as the "NA" of R.
+    All files must have the same column order; :func:`read_mention_folder` takes any.
     """
     raw = (
         spark.read.option("header", True)
@@ -47,6 +48,24 @@ def read_mention_csv(spark: SparkSession, path: str | list[str], missing: str |
     return raw.select(*[F.col(f"`{c}`").alias(renames[c]) for c in raw.columns])
 
 
+def read_mention_folder(spark: SparkSession, path: str | list[str], missing: str = "NA") -> DataFrame:
+    """Reads many of the tool's CSV files, each with its four columns in an order of its own.
+
+    Columns are matched by each file's header. A field that is exactly ``missing`` is NULL; empty
+    text stays empty. The headers, one short row per file, are joined back to the file's records.
+    """
+    names = [f"_c{i}" for i in range(len(CSV_HEADER))]
+    lines = spark.read.csv(path, schema=", ".join(f"{n} string" for n in names), multiLine=True, quote='"', escape='"')
+    lines = lines.select(F.col("_metadata.file_path").alias("file"),
+                         F.array(*(F.coalesce(n, F.lit("")) for n in names)).alias("values"))
+    is_header = F.size(F.array_intersect("values", F.array(*map(F.lit, CSV_HEADER)))) == len(CSV_HEADER)
+    headers = lines.where(is_header).select("file", F.col("values").alias("header"))
+    records = lines.where(~is_header).join(headers, "file")
+    return records.select(*(
+        F.nullif(F.element_at("values", F.array_position("header", F.lit(title)).cast("int")), F.lit(missing)).alias(column)
+        for title, column in CSV_HEADER.items()))
+
+
 def parse_mentions(raw: DataFrame) -> DataFrame:
     """Adds ``person_id`` and ``note_id`` parsed from ``doc_id`` (NULL when malformed).
 

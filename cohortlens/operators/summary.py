@@ -76,6 +76,16 @@ def labelled(joined: DataFrame, cohort_definition_id: int) -> DataFrame:
     )
 
 
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per cohort and person that joined, left or has another label: added, removed or relabelled."""
+    key = ["cohort_definition_id", "person_id"]
+    old = before.select(*key, F.col("prone_treatment").alias("old_label"))
+    new = after.select(*key, F.col("prone_treatment").alias("new_label"))
+    change = F.when(F.col("old_label").isNull(), "added").when(F.col("new_label").isNull(), "removed").otherwise("relabelled")
+    return old.join(new, key, "full").where(~F.col("old_label").eqNullSafe(F.col("new_label"))).select(
+        *key, change.alias("change"), "old_label", "new_label")
+
+
 def treatment_incidence(summaries: DataFrame, cohort_ids) -> DataFrame:
     """Per cohort and label: persons, cohort size and their proportion.
 

@@ -13,7 +13,7 @@ from cohortlens.plans.cohort_sql import (
 _DOC = r"'^\s*(\d+)_\s*(\d+)\.txt$'"
 
 # Parsed mention rows: ids from the file name, both NULL unless well formed and in range.
-_MENTIONS = f"""
+MENTIONS_CTE = f"""
 parsed AS (
   SELECT doc_id, prone_status, anchored_sentence, snippets,
          TRY_CAST(regexp_extract(doc_id, {_DOC}, 1) AS BIGINT) AS p,
@@ -68,23 +68,23 @@ summary_{cohort} AS (
 )"""
 
 
-_STUDY = ("WITH " + _MENTIONS + ",\n" + _COHORTS + ","
+STUDY_CTE = ("WITH " + MENTIONS_CTE + ",\n" + _COHORTS + ","
           + ",".join(_notes_of(c) for c in ("c141", "c142", "c143")) + ","
           + ",".join(_summary_of(c, int(c[1:])) for c in ("c141", "c142", "c143")) + """,
 study AS (SELECT * FROM summary_c141 UNION ALL SELECT * FROM summary_c142 UNION ALL SELECT * FROM summary_c143)
 """)
 
-MENTION_LOAD_SQL = "WITH " + _MENTIONS + """
+MENTION_LOAD_SQL = "WITH " + MENTIONS_CTE + """
 SELECT doc_id, person_id, note_id, prone_status, anchored_sentence, snippets FROM mentions"""
 
-MENTION_COUNTS_SQL = "WITH " + _MENTIONS + """
+MENTION_COUNTS_SQL = "WITH " + MENTIONS_CTE + """
 SELECT person_id, count(*) AS mentions,
        count(*) FILTER (WHERE prone_status = 'Treated') AS treated,
        count(*) FILTER (WHERE prone_status = 'NotTreated') AS not_treated,
        count(*) FILTER (WHERE prone_status = 'Intent') AS intent
 FROM mentions WHERE person_id IS NOT NULL GROUP BY person_id"""
 
-MENTION_QUARANTINE_SQL = "WITH " + _MENTIONS + """
+MENTION_QUARANTINE_SQL = "WITH " + MENTIONS_CTE + """
 SELECT doc_id, prone_status, reason FROM (
   SELECT doc_id, prone_status,
     CASE WHEN person_id IS NULL THEN 'bad_doc_id'
@@ -110,12 +110,12 @@ SELECT CAST(person_id AS VARCHAR) || '_' || CAST(note_id AS VARCHAR) || '.txt' A
        note_id, person_id, CAST(octet_length(encode(coalesce(note_text, ''))) AS BIGINT) AS byte_length
 FROM notes_c141"""
 
-PRONE_SUMMARY_SQL = ("WITH " + _MENTIONS + ",\n" + _COHORTS + "," + _notes_of("c141") + ","
+PRONE_SUMMARY_SQL = ("WITH " + MENTIONS_CTE + ",\n" + _COHORTS + "," + _notes_of("c141") + ","
                      + _summary_of("c141", 141) + "\nSELECT * FROM summary_c141")
 
-PRONE_STUDY_RUN_SQL = _STUDY + "SELECT * FROM study"
+PRONE_STUDY_RUN_SQL = STUDY_CTE + "SELECT * FROM study"
 
-TREATMENT_INCIDENCE_SQL = _STUDY + """,
+TREATMENT_INCIDENCE_SQL = STUDY_CTE + """,
 grid AS (SELECT c AS cohort_definition_id, l AS prone_treatment
          FROM (VALUES (141), (142), (143)) AS a(c),
               (VALUES ('Treated'), ('Intent'), ('NotTreated'), ('NoDocumentation')) AS b(l)),
@@ -128,7 +128,7 @@ SELECT cohort_definition_id, prone_treatment, persons,
             THEN persons / sum(persons) OVER (PARTITION BY cohort_definition_id) END AS proportion
 FROM sized"""
 
-TREATMENT_INCIDENCE_BY_MONTH_SQL = _STUDY + """,
+TREATMENT_INCIDENCE_BY_MONTH_SQL = STUDY_CTE + """,
 entries AS (SELECT cohort_definition_id, subject_id AS person_id, date_trunc('month', cohort_start_date) AS entry_month
             FROM (SELECT * FROM c141 UNION ALL SELECT * FROM c142 UNION ALL SELECT * FROM c143)),
 counted AS (SELECT s.cohort_definition_id, e.entry_month, s.prone_treatment, count(*) AS persons
@@ -138,7 +138,7 @@ SELECT cohort_definition_id, CAST(entry_month AS DATE) AS entry_month, prone_tre
        persons / sum(persons) OVER (PARTITION BY cohort_definition_id, entry_month) AS proportion
 FROM counted"""
 
-TREATMENT_INCIDENCE_RATE_SQL = _STUDY + """,
+TREATMENT_INCIDENCE_RATE_SQL = STUDY_CTE + """,
 all_cohorts AS (SELECT * FROM c141 UNION ALL SELECT * FROM c142 UNION ALL SELECT * FROM c143),
 days AS (SELECT cohort_definition_id, subject_id AS person_id,
                 sum(cohort_end_date - cohort_start_date + 1) AS d
@@ -163,7 +163,7 @@ SELECT cohort_definition_id, prone_treatment, CAST(persons AS BIGINT) AS persons
          AS per_1000_person_years
 FROM filled"""
 
-TIME_TO_PRONING_SQL = "WITH " + _MENTIONS + ",\n" + _COHORTS + "," + _notes_of("c141") + """
+TIME_TO_PRONING_SQL = "WITH " + MENTIONS_CTE + ",\n" + _COHORTS + "," + _notes_of("c141") + """
 SELECT c.subject_id AS person_id, c.cohort_start_date, min(n.note_date) AS first_treated_note_date,
        CAST(min(n.note_date) - c.cohort_start_date AS INTEGER) AS days_to_proning
 FROM c141 c

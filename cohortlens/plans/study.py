@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from cohortlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.extract import extract_mentions
-from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, read_mention_csv
+from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, read_mention_csv, read_mention_folder
 from cohortlens.operators.notes import cohort_subset, cohort_subsets, export_notes
-from cohortlens.operators.summary import patient_summary
+from cohortlens.operators.summary import label_changes, patient_summary
 from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortFamily
 from cohortlens.plans.definitions import CohortDefinition
 from cohortlens.session import ensure_checkpoint_dir, warehouse_dir
 from cohortlens.sources.cdm import Cdm
-from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_replace
+from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_open, table_replace
 
 
 _COHORT_TABLE_LOCK = threading.Lock()
@@ -216,6 +216,18 @@ class Study:
         self._each(self.finish_cohort, parallel, export)
         return self.summaries()
 
+    def update(self, export: bool = True) -> DataFrame:
+        """Brings the stored tables up to date with the CDM and returns whose membership or label changed.
+
+        Later records can add members, but also remove them or move their entry, so every cohort
+        is built again; the earlier summaries are set aside first for the comparison.
+        """
+        ensure_checkpoint_dir(self.spark)
+        for d in self.definitions:
+            table_open(self.spark, self.tables.summary(self.cohort_number(d)))
+        before = self.summaries().select("cohort_definition_id", "person_id", "prone_treatment").checkpoint()
+        return label_changes(before, self.run(export))
+
     def summaries(self) -> DataFrame:
         out = None
         for d in self.definitions:
@@ -249,6 +261,12 @@ def load_mention_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return table_replace(parse_mentions(read_mention_csv(spark, path)), table)
 
 
+def load_mention_folder(spark: SparkSession, path: str | list[str], table: str, missing: str = "NA") -> DataFrame:
+    """Like :func:`load_mention_csv` for a folder of files that write NULL as ``missing`` and may
+    differ in column order."""
+    return table_replace(parse_mentions(read_mention_folder(spark, path, missing)), table)
+
+
 def run_study(cdm: Cdm, tables: StudyTables = StudyTables(), export_root: str | None = None,
               mention_source: DataFrame | None = None) -> DataFrame:
     """Runs the study for cohorts 141, 142 and 143 and returns every member's summary row."""

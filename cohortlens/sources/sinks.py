@@ -80,6 +80,13 @@ def cohort_rows(spark: SparkSession, table: str, cohort_definition_id: int | Non
     return df.select(*COHORT_COLUMNS)
 
 
+def table_open(spark: SparkSession, table: str) -> DataFrame:
+    """A table that this or an earlier process stored."""
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_location(spark, table)}'")
+    return spark.table(table)
+
+
 def _save(df: DataFrame, table: str, mode: str) -> None:
     location = table_location(df.sparkSession, table)
     df.write.mode(mode).format("parquet").option("path", location).saveAsTable(table)
