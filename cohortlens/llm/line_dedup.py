@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 LEADING_TOKENS = 3
 FIELDS = 5
+TEMPLATE_WORDS = 7  # words without digits that stay the same whichever field varies; fewer prove no template
 
 
 def _tokens(line: Column) -> Column:
-    """White-space tokens of a line, digit runs made equal."""
-    return F.split(F.trim(F.regexp_replace(line, "[0-9]+", "0")), r"\s+")
+    """White-space tokens of a line."""
+    return F.split(F.trim(line), r"\s+")
+
+
+def _may_vary(line: Column, count: Column) -> Column:
+    """Whether a line of ``count`` tokens has words enough to know a template by, even without its longest field."""
+    numbers = F.regexp_count(line, F.lit(r"[0-9]\S*"))
+    return count - numbers - F.ceil((count - LEADING_TOKENS) / FIELDS) >= TEMPLATE_WORDS
 
 
 def _fields(tokens: Column, count: Column) -> Column:
@@ -29,18 +36,22 @@ def _fields(tokens: Column, count: Column) -> Column:
 def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int) -> DataFrame:
     """``(doc, line)`` of every line to drop: ``doc`` names the row, ``line`` counts from 0.
 
-    The template tree has a fixed depth: token count, then the leading tokens. Only leaves that
-    ``min_docs`` documents reach are looked at further. There a field (a run of tokens at one
-    place) is constant if as many documents share it, and variable otherwise; a line follows a
-    template if at most one of its fields is variable. All counts are plain aggregations, so a
-    line in every document is summed before it is shuffled.
+    The template tree has a fixed depth: token count, then the leading tokens, digit runs made
+    equal. Only leaves that ``min_docs`` documents reach are looked at further. There a field (a run
+    of tokens at one place) is constant if as many documents share it, and variable otherwise; a
+    line follows a template if at most one of its fields is variable. Lines with too few words for
+    that, such as short ones and rows of numbers, are leaves of their own, digits included. All
+    counts are plain aggregations, so a line in every document is summed before it is shuffled.
     """
     doc = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc")
     lines = docs.select(doc, F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.select("doc", "line", _tokens(F.col("words")).alias("tokens"))
-    lines = lines.withColumn("n", F.size("tokens")).where(F.col("n") >= min_tokens)
-    leaf = F.xxhash64("n", F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf")
-    lines = lines.select("doc", "line", leaf, _fields(F.col("tokens"), F.col("n")).alias("fields")).checkpoint()
+    lines = lines.withColumn("n", F.size(_tokens(F.col("words")))).where(F.col("n") >= min_tokens)
+    varies = _may_vary(F.col("words"), F.col("n"))
+    equal = F.when(varies, F.regexp_replace("words", "[0-9]+", "0")).otherwise(F.col("words"))
+    lines = lines.select("doc", "line", "n", varies.alias("varies"), _tokens(equal).alias("tokens"))
+    leading = F.when(F.col("varies"), F.slice("tokens", 1, LEADING_TOKENS)).otherwise(F.col("tokens"))
+    fields = F.when(F.col("varies"), _fields(F.col("tokens"), F.col("n"))).otherwise(F.array(F.lit(None).cast("int")))
+    lines = lines.select("doc", "line", F.xxhash64("n", "varies", leading).alias("leaf"), fields.alias("fields")).checkpoint()
 
     def shared(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.select("doc", *keys).distinct().groupBy(*keys).count().where(F.col("count") >= min_docs).drop("count")
@@ -64,7 +75,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
 
     A line is dropped if its template occurs in at least ``min_docs`` documents, except for the
     template's first occurrence (smallest doc_id, then line), so nothing leaves the corpus
-    altogether. Lines under ``min_tokens`` words are kept, since such lines recur by chance.
+    altogether. Short lines and rows of numbers must match in full. Lines under ``min_tokens`` words are kept, since such lines recur by chance.
     A text that repeated others entirely becomes empty. Null and empty texts stay as they are, and
     so do all other columns; rows with equal doc_id and text are treated alike.
     """

@@ -40,6 +40,14 @@ def test_one_variable_field_follows_the_template_and_two_do_not(spark):
     assert [got[i] for i in (0, 1, 2, 4)] == [0, 1, 1, 0]
 
 
+def test_short_lines_and_rows_of_numbers_must_match_in_full(spark):
+    ends = "rest water sleep light food".split()
+    own = [f"Patients often need {w}\nShe asked for some {w}\n{i}7 {i + 3} 12.{i} 140\nNa {i} K 4.{i} Cl 10{i} Ca 2.{i} Mg 0.{i}"
+           for i, w in enumerate(ends)]
+    got = {r.doc_id: r.text for r in drop_recurring_lines(frame(spark, enumerate(t + "\nAll rights reserved." for t in own))).collect()}
+    assert got == {i: t + "\nAll rights reserved." * (i == 0) for i, t in enumerate(own)}
+
+
 def test_line_dedup_of_an_empty_table(spark):
     assert drop_recurring_lines(frame(spark, [])).count() == 0
 
