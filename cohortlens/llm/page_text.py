@@ -16,9 +16,10 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var".split())
 MAIN = frozenset(("article", "main"))
 # Elements that never hold the article itself; a header does when it stands inside the article.
-APART = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
+APART = frozenset("aside button dialog footer head iframe menu nav noscript object script select style svg template "
                   "textarea title".split())
-# Words in class, id or role that mark menus, notices, adverts and reader comments.
+# Words in class, id or role that mark menus, notices, adverts and reader comments; they may also describe
+# the page around these, so neither they nor a form count on an element that is or holds the article.
 MARKS = frozenset("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo promotion "
                   "related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split())
@@ -32,8 +33,10 @@ HOLDERS = frozenset("ul ol dl table tbody thead tfoot select body div section ar
 class PageParser(HTMLParser):
     """Reads a page into elements and pieces of text.
 
-    ``elements`` holds (parent, tag, apart, in_main); ``pieces`` holds (block, element, text), where
-    a block ends at every start or end of an element that isn't inline.
+    ``elements`` holds (parent, tag, apart, marked), neither of the last two taken over from the parent;
+    ``pieces`` holds (block, element, text), where a block ends at every start or end of an element
+    that isn't inline. ``apart`` and ``in_main`` say for each element whether it is cut off from the
+    article, and whether it is or lies in an article or main element.
     """
 
     def __init__(self, html: str):
@@ -43,6 +46,7 @@ class PageParser(HTMLParser):
         self.open, self.block = [0], 0
         self.feed(html)
         self.close()
+        self.apart, self.in_main = self._layout()
 
     def _close(self, tags: tuple[str, ...], barrier: frozenset[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -66,13 +70,10 @@ class PageParser(HTMLParser):
             if tag in CLOSES:
                 self._close(CLOSES[tag], HOLDERS - set(CLOSES[tag]))
         parent = self.open[-1]
-        _, _, apart, in_main = self.elements[parent]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME_WORDS.findall(v.lower())}
-        hidden = any(k == "hidden" for k, _ in attrs)
-        apart = apart or tag in APART or hidden or (tag != "body" and tag not in MAIN and not MARKS.isdisjoint(names)) or (
-            tag == "header" and not in_main) or (tag in MAIN and not MARKS.isdisjoint(names))
+        apart = tag in APART or any(k == "hidden" for k, _ in attrs)
         self.open.append(len(self.elements))
-        self.elements.append((parent, tag, apart, in_main or (tag in MAIN and not apart)))
+        self.elements.append((parent, tag, apart, tag == "form" or (tag != "body" and not MARKS.isdisjoint(names))))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -82,6 +83,42 @@ class PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pieces.append((self.block, self.open[-1], data))
 
+    def _spread(self, unmarked: set[int]) -> tuple[list[bool], list[bool]]:
+        """``apart`` and ``in_main`` of all elements if the marks of some don't count."""
+        gone, within = [False], [False]
+        for i, (parent, tag, apart, marked) in enumerate(self.elements[1:], 1):
+            gone.append(gone[parent] or apart or (marked and i not in unmarked) or (tag == "header" and not within[parent]))
+            within.append(within[parent] or (tag in MAIN and not gone[i]))
+        return gone, within
+
+    def _layout(self) -> tuple[list[bool], list[bool]]:
+        if not any(e[3] for e in self.elements):
+            return self._spread(set())
+        hidden, _ = self._spread(set(range(len(self.elements))))
+        own = [0] * len(hidden)
+        for _, element, text in self.pieces:
+            if not hidden[element]:
+                own[element] += len(text.strip())
+        sizes = own.copy()
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[i][0]] += sizes[i]
+        # What holds nearly all text of the page holds the article too.
+        around = {i for i, size in enumerate(sizes) if size >= 0.9 * sizes[0]}
+        apart, in_main = self._spread(around)
+        mains = [i for i, e in enumerate(self.elements) if e[1] in MAIN and sizes[i]]
+        if mains:
+            # The innermost element with most of the text; comments and teasers may be articles as well.
+            largest = max(sizes[i] for i in mains)
+            article = min((i for i in mains if 2 * sizes[i] >= largest), key=lambda i: (sizes[i], -i))
+            has_main = any(m and not a for m, a in zip(in_main, apart))
+            kept = sum(n for n, m, a in zip(own, in_main, apart) if not a and (m or not has_main))
+            if kept * (1 + has_main) < sizes[article]:
+                while article > 0:
+                    around.add(article)
+                    article = self.elements[article][0]
+                return self._spread(around)
+        return apart, in_main
+
     def subtree_hashes(self, host: str) -> list[int]:
         """A hash of every element's tags and text on its host, children included, as signed 64-bit numbers."""
         parts: list[list[str]] = [[host, e[1]] for e in self.elements]
@@ -102,8 +139,8 @@ def template_candidates(html: str | None, host: str) -> list[int]:
         return []
     page = PageParser(html)
     article = {0}  # the root, the article and all elements around or in it
-    for i, (parent, _, _, in_main) in enumerate(page.elements):
-        if in_main:
+    for i, (parent, *_) in enumerate(page.elements):
+        if page.in_main[i]:
             article.add(i)
             while parent not in article:
                 article.add(parent)
@@ -121,12 +158,12 @@ def main_text(html: str | None, host: str = "", templates: frozenset[int] = froz
     page = PageParser(html)
     gone = [False] * len(page.elements)
     hashes = page.subtree_hashes(host) if templates else []
-    for i, (parent, _, apart, in_main) in enumerate(page.elements[1:], 1):
-        gone[i] = gone[parent] or apart or (not in_main and bool(templates) and hashes[i] in templates)
-    has_main = any(e[3] and not g for e, g in zip(page.elements, gone))
+    for i, (parent, *_) in enumerate(page.elements[1:], 1):
+        gone[i] = gone[parent] or page.apart[i] or (not page.in_main[i] and bool(templates) and hashes[i] in templates)
+    has_main = any(m and not g for m, g in zip(page.in_main, gone))
     blocks: dict[int, list[str]] = {}
     for block, element, text in page.pieces:
-        if not gone[element] and (page.elements[element][3] or not has_main):
+        if not gone[element] and (page.in_main[element] or not has_main):
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(pieces).split()) for pieces in blocks.values())
     return "\n".join(line for line in lines if line)

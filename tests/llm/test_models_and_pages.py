@@ -22,6 +22,20 @@ def test_article_text_without_its_surroundings():
     assert page_text.main_text("a < b &lt; c<div>d</div>e") == "a < b < c\nd\ne"
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post category-social'>{}</article><article>Teaser</article>",
+    "<main class='no-sidebar'>{}</main>",
+    "<div class='site has-sidebar'><article>{}</article></div>",
+    "<form action=/page><nav>Home</nav><article>{}</article></form>",
+    "<form action=/page><nav>Home</nav><div>{}</div></form>",
+    "<main><article class='post category-social'>{}</article></main>"])
+def test_names_and_forms_around_the_article_leave_it(page):
+    text = "The clinic opens at eight and closes at noon."
+    comments = "<div class=comments><article>Thanks for this.</article></div>"
+    got = page_text.main_text(page.format(f"<p>{text}</p>{comments}"))
+    assert got.replace("\nTeaser", "") == text
+
+
 def test_templates_are_removed_per_host(spark):
     body = "<div><div>Call us today</div><p>Text {}</p></div>"
     rows = [(i, f"http://A.example/{i}", body.format(i)) for i in range(6)]
