@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -27,6 +28,7 @@ NAME_WORDS = re.compile(r"[a-z]+")
 # A start tag of the key closes open elements of the value, as browsers do where the end tag was left out.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
+NO_TEXT = (1 << 31) - 1
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot select body div section article main td th".split())
 
 
@@ -120,32 +122,67 @@ class PageParser(HTMLParser):
         return apart, in_main
 
     def subtree_hashes(self, host: str) -> list[int]:
-        """A hash of every element's tags and text on its host, children included, as signed 64-bit numbers."""
+        """A hash of every element's tags and text on its host, children included, as signed 64-bit numbers.
+
+        They are odd inside the article and even elsewhere, since each needs a proof of its own.
+        """
         parts: list[list[str]] = [[host, e[1]] for e in self.elements]
         for _, element, text in self.pieces:
             parts[element].append(" ".join(text.split()))
         hashes = [0] * len(parts)
         for i in range(len(parts) - 1, -1, -1):
             value = xxhash.xxh64_intdigest("\0".join(parts[i]).encode("utf-8", "surrogatepass"))
-            hashes[i] = value - (1 << 64) if value >> 63 else value
+            hashes[i] = (value - (1 << 64) if value >> 63 else value) & ~1 | self.in_main[i]
             if i:
                 parts[self.elements[i][0]].append(str(value))
         return hashes
 
 
-def template_candidates(html: str | None, host: str) -> list[int]:
-    """Hashes of the block subtrees outside the page's article; within it, repetition is no sign of a template."""
+def least_shingle(text: str) -> int:
+    """The smallest hash of three words in a row; texts that share most of their words mostly share it."""
+    words = text.encode("utf-8", "surrogatepass").split()
+    shingles = map(b" ".join, zip(words, words[1:], words[2:])) if len(words) > 3 else [b" ".join(words)]
+    return min(map(xxhash.xxh32_intdigest, shingles)) >> 1
+
+
+def template_candidates(html: str | None, host: str) -> dict[int, int]:
+    """Hashes of the block subtrees that may be templates, each with a number for the page around it.
+
+    Outside the article that number stands for the whole page. Within it, it comes from the rest of
+    the article, so that near copies of one article count as one page; a subtree with over half of
+    the article's text is no candidate there. Elements that are always left out need no proof.
+    """
     if not html:
-        return []
+        return {}
     page = PageParser(html)
-    article = {0}  # the root, the article and all elements around or in it
-    for i, (parent, *_) in enumerate(page.elements):
-        if page.in_main[i]:
-            article.add(i)
-            while parent not in article:
-                article.add(parent)
-                parent = page.elements[parent][0]
-    return sorted({h for i, h in enumerate(page.subtree_hashes(host)) if i not in article and page.elements[i][1] not in INLINE})
+    count = len(page.elements)
+    whole = xxhash.xxh32_intdigest(html.encode("utf-8", "surrogatepass")) >> 1
+    holders, last, sizes, filled = {0}, list(range(count)), [0] * count, [False] * count
+    least = [NO_TEXT] * count
+    for _, element, text in page.pieces:
+        if text.strip():
+            filled[element] = True
+            if page.in_main[element] and not page.apart[element]:
+                sizes[element] += len(text.strip())
+                least[element] = min(least[element], least_shingle(text))
+    for i in range(count - 1, 0, -1):
+        parent = page.elements[i][0]
+        last[parent], filled[parent] = max(last[parent], last[i]), filled[parent] or filled[i]
+        sizes[parent] += sizes[i]
+        if page.in_main[i] and not page.in_main[parent] or i in holders:
+            holders.update((i, parent))
+    before = [NO_TEXT, *accumulate(least, min)]
+    after = [*accumulate(reversed(least), min)][::-1] + [NO_TEXT]
+    found = {}
+    for i, value in enumerate(page.subtree_hashes(host)):
+        tag = page.elements[i][1]
+        if i in holders or not filled[i] or tag in INLINE or tag in APART:
+            continue
+        if not page.in_main[i]:
+            found[value] = whole
+        elif not page.apart[i] and 2 * sizes[i] <= sizes[0]:
+            found[value] = min(before[i], after[last[i] + 1])
+    return found
 
 
 def main_text(html: str | None, host: str = "", templates: frozenset[int] = frozenset()) -> str:
@@ -159,7 +196,7 @@ def main_text(html: str | None, host: str = "", templates: frozenset[int] = froz
     gone = [False] * len(page.elements)
     hashes = page.subtree_hashes(host) if templates else []
     for i, (parent, *_) in enumerate(page.elements[1:], 1):
-        gone[i] = gone[parent] or page.apart[i] or (not page.in_main[i] and bool(templates) and hashes[i] in templates)
+        gone[i] = gone[parent] or page.apart[i] or (bool(templates) and hashes[i] in templates)
     has_main = any(m and not g for m, g in zip(page.in_main, gone))
     blocks: dict[int, list[str]] = {}
     for block, element, text in page.pieces:
@@ -173,22 +210,28 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``(page_id, url, text)`` for every page, site templates removed.
 
     A subtree outside the article is a template if at least ``min_pages`` different pages of the
-    host hold it; copies of one page count once. Counts are summed before the shuffle, so one host
+    host hold it; copies of one page count once. Within the article, as many otherwise different
+    articles must hold it, and these must be at least a quarter of the pages that do, so near copies
+    of an article prove no template. Counts are summed before the shuffle, so one host
     may have any share of the pages, and each page then gets only its own templates. Null and empty
     pages have empty text; a null URL is a host of its own; repeated rows are kept, extra columns
     are left out.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
-    rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url", "html").alias("row"))
-
-    @F.pandas_udf("array<long>")
-    def candidates(html: pd.Series, host: pd.Series) -> pd.Series:
-        return pd.Series(map(template_candidates, html, host), dtype=object)
-
-    subtrees = rows.select("row", F.xxhash64("html").alias("page"), candidates("html", "host").alias("hashes")).checkpoint()
-    each = subtrees.select("row", "page", F.explode("hashes").alias("hash"))
-    templates = each.select("hash", "page").distinct().groupBy("hash").count().where(
-        F.col("count") >= min_pages).select("hash")
+    # Pages with one hash only share their lists of templates, which name their host, so a short hash will do.
+    rows = pages.select("page_id", "url", "html", host.alias("host"), F.hash("page_id", "url", "html").alias("row"))
+
+    @F.pandas_udf("hashes array<long>, around array<int>")
+    def candidates(html: pd.Series, host: pd.Series) -> pd.DataFrame:
+        found = [template_candidates(h, name) for h, name in zip(html, host)]
+        return pd.DataFrame({"hashes": [list(f) for f in found], "around": [list(f.values()) for f in found]})
+
+    subtrees = rows.select("row", candidates("html", "host").alias("found")).checkpoint()
+    each = subtrees.select("row", F.explode(F.arrays_zip("found.hashes", "found.around")).alias("subtree")).select(
+        "row", F.col("subtree.hashes").alias("hash"), F.col("subtree.around").alias("around"))
+    different = each.groupBy("hash", "around").agg(F.count("*").alias("pages"))
+    templates = different.groupBy("hash").agg(F.count("*").alias("different"), F.sum("pages").alias("pages")).where(
+        (F.col("different") >= min_pages) & ((F.col("hash") % 2 == 0) | (4 * F.col("different") >= F.col("pages")))).select("hash")
     own = each.join(templates, "hash").groupBy("row").agg(F.collect_set("hash").alias("templates"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -48,6 +48,18 @@ def test_templates_are_removed_per_host(spark):
     assert got[20] == got[None] == "" and got[21] == "Call us today\nText 3"
 
 
+def test_boxes_within_articles_are_removed_but_not_copied_articles(spark):
+    words = [f"{a}{b}" for a in "bdfgklmn" for b in ("alan", "emer", "itis", "opor", "unda")]
+    story = [" ".join(np.random.default_rng(i).permutation(words)) for i in range(8)]
+    box = "<div class=x1><p>Book a visit</p><p>Call the desk</p></div>"
+    page = "<article><p>{}</p>" + box + "<p>{}</p></article>"
+    rows = [(i, "http://a.example/", page.format(story[i], f"End {i}")) for i in range(8)]
+    rows += [(10 + i, "http://b.example/", page.format(story[0], story[1] + f" {i}")) for i in range(8)]  # near copies
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"{story[i]}\nEnd {i}" for i in range(8))
+    assert all(got[10 + i] == f"{story[0]}\nBook a visit\nCall the desk\n{story[1]} {i}" for i in range(8))
+
+
 def test_marginals_equal_those_of_all_taggings():
     rng = np.random.default_rng(1)
     lengths, transition = np.array([3, 0, 5, 1]), rng.normal(size=(2, 2))
