@@ -159,7 +159,5 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
-    """``docs`` without the texts whose quality is under ``least``; all columns stay. Texts without
-    words are left for later steps to judge."""
-    empty = F.coalesce(F.trim("text"), F.lit("")) == ""
-    return docs.where(empty | (quality(F.col("text"), model, docs.sparkSession) >= least))
+    """``docs`` without the texts whose quality is under ``least``, be they empty or not; all columns stay."""
+    return docs.where(quality(F.col("text"), model, docs.sparkSession) >= least)

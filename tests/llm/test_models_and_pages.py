@@ -110,7 +110,8 @@ def test_quality_of_held_out_documents(spark):
                                  "doc_id long, text string")
     got = quality.score_quality(docs, model).toPandas().set_index("doc_id")["score"]
     assert ((got[:200] >= 0.5) == (held_out["label"] == 1)).mean() > 0.97 and 0 <= got[900] <= 1
-    assert {r.doc_id for r in quality.keep_good(docs, model).collect()} >= {900}
+    assert {r.doc_id for r in quality.keep_good(docs, model).collect()} == set(got.index[got >= 0.5])
+    assert 900 not in {r.doc_id for r in quality.keep_good(docs, model, got[900] + 1e-6).collect()}
 
 
 @pytest.mark.parametrize("module", [toxicity, quality])
