@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import decontaminate, knn, line_dedup, packing, page_text, quality, samples, simhash, tokens, toxicity, warc
+from cohortlens.llm import best_fit, decontaminate, knn, line_dedup, packing, page_text, quality, samples, simhash
+from cohortlens.llm import tokens, toxicity, warc
 from cohortlens.session import ensure_checkpoint_dir, unique_folder
 
 
@@ -55,6 +56,15 @@ def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def best_fit_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of every document lies when sequences of 2,048 tokens are as few as possible.
+
+    The ids themselves are summed up by their CRC-32; :func:`best_fit.pack_best_fit` returns them.
+    """
+    pieces = best_fit.pack_best_fit(read(spark, location, "documents"), tokens.word_tokenizer())
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     """Writes every page into compressed web archives and returns what reading them back gives."""
     folder = unique_folder(spark, "archives")
