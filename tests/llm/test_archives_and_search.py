@@ -74,3 +74,10 @@ def test_top_k_with_few_or_no_rows(spark):
     two = knn.integer_vectors(spark.createDataFrame([(1, [1.0]), (2, [2.0])], "vec_id long, embedding array<double>"))
     assert [tuple(r) for r in knn.top_k(two.where("vec_id = 1"), two).collect()] == [(1, 1, 2, 256 * 512)]
     assert knn.top_k(two.limit(0), two).count() == 0 and knn.top_k(two, two.limit(0)).count() == 0
+
+
+def test_repeated_queries_and_large_components(spark):
+    rows = [(1, [1.0]), (1, [1.0]), (2, [1e15]), (3, [1e300]), (4, [-1.0]), (5, [0.5])]
+    vectors = knn.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = knn.top_k(vectors.where("vec_id = 1"), vectors, 3).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 2 ** 63 - 1), (1, 2, 3, 2 ** 63 - 1), (1, 3, 5, 256 * 128)]
