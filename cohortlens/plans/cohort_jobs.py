@@ -21,7 +21,7 @@ from cohortlens.plans.cohort_builder import CohortBuild, CohortFamily, resolve_c
 from cohortlens.plans.definitions import CohortDefinition
 from cohortlens.session import ensure_checkpoint_dir
 from cohortlens.sources.cdm import Cdm
-from cohortlens.sources.sinks import cohort_replace, cohort_rows
+from cohortlens.sources.sinks import cohort_replace
 
 COHORT_TABLE = "cohort"
 
@@ -265,9 +265,9 @@ def included_events(spark: SparkSession, location: str) -> DataFrame:
 
 def write_cohort(build: CohortBuild, table: str = COHORT_TABLE) -> DataFrame:
     """Replaces the definition's rows in the shared cohort table; returns them as stored."""
-    cohort_replace(build.cohort, table, build.definition.cohort_definition_id)
+    stored = cohort_replace(build.cohort, table, build.definition.cohort_definition_id)
     build.release()
-    return cohort_rows(build.cdm.spark, table, build.definition.cohort_definition_id)
+    return stored
 
 
 def cohort_hospitalised(spark: SparkSession, location: str) -> DataFrame:

@@ -16,7 +16,7 @@ from cohortlens.operators.events import codeset_filter
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mention_counts as count_mentions
 from cohortlens.functions.labels import INTENT, NOT_TREATED, TREATED
-from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, split_quarantine
+from cohortlens.operators.mentions import parse_mentions, split_quarantine
 from cohortlens.operators.notes import cohort_subset, export_notes
 from cohortlens.operators.summary import treatment_incidence as incidence
 from cohortlens.operators.summary import treatment_incidence_by_month as incidence_by_month
@@ -25,7 +25,7 @@ from cohortlens.plans import presets
 from cohortlens.plans.quality_jobs import event_exact_dedup
 from cohortlens.plans.study import Study, StudyTables, default_export_root
 from cohortlens.sources.cdm import Cdm
-from cohortlens.sources.sinks import table_replace
+from cohortlens.sources.sinks import table_open, table_replace
 
 STUDY_IDS = tuple(d.cohort_definition_id for d in presets.STUDY_COHORTS)
 
@@ -102,7 +102,7 @@ def checked_study_run(spark: SparkSession, location: str) -> DataFrame:
     measurements = event_exact_dedup(spark, location, table="measurement_checked")
     mention_quarantine(spark, location, mention_table="nlp_mention_checked")
     cdm = Cdm(spark, location).with_table("measurement", measurements)
-    return Study(cdm.with_table("nlp_mention", spark.table("nlp_mention_checked"))).run(export=False)
+    return Study(cdm.with_table("nlp_mention", table_open(spark, "nlp_mention_checked"))).run(export=False)
 
 
 def prone_mention_extract(spark: SparkSession, location: str) -> DataFrame:
@@ -122,10 +122,8 @@ def prone_summary_from_extracted(spark: SparkSession, location: str) -> DataFram
 def time_to_proning(spark: SparkSession, location: str) -> DataFrame:
     """Per member of cohort 141 with a Treated mention in their own notes: days from admission
     (cohort start) to the earliest such note."""
-    study, notes = _hospitalised_notes(spark, location)
-    mentions = mentions_of_notes(study.raw_mentions(), notes).where(F.col("prone_status") == F.lit(TREATED))
-    dated = mentions.join(notes.select("note_id", "person_id", "note_date"), ["person_id", "note_id"])
-    first = dated.groupBy("person_id").agg(F.min("note_date").alias("first_treated_note_date"))
+    study, _ = _hospitalised_notes(spark, location)
+    first = study.first_treated(presets.HOSPITALISED)
     cohort = study.cohort(presets.HOSPITALISED).select(
         F.col("subject_id").alias("person_id"), "cohort_start_date")
     return cohort.join(first, "person_id").select(
@@ -219,20 +217,14 @@ def treatment_incidence_by_month(spark: SparkSession, location: str) -> DataFram
     """Per study cohort, entry month and label: persons, members entering that month, share."""
     study = _study(spark, location)
     summaries = study.run(export=False)
-    cohorts = study.spark.table(study.tables.cohort_table()).where(
-        F.col("cohort_definition_id").isin(list(STUDY_IDS))
-    )
-    return incidence_by_month(summaries, cohorts)
+    return incidence_by_month(summaries, study.cohorts())
 
 
 def treatment_incidence_rate(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort and label: persons per 1,000 person-years of cohort time."""
     study = _study(spark, location)
     summaries = study.run(export=False)
-    cohorts = study.spark.table(study.tables.cohort_table()).where(
-        F.col("cohort_definition_id").isin(list(STUDY_IDS))
-    )
-    return incidence_rate(summaries, cohorts, STUDY_IDS)
+    return incidence_rate(summaries, study.cohorts(), STUDY_IDS)
 
 
 def _interval_notes(study: Study, definition) -> DataFrame:

@@ -18,6 +18,7 @@ from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import parse_mentions
 from cohortlens.operators.notes import cohort_subset
 from cohortlens.operators.status_model import fit_status_model, predict_status
+from cohortlens.operators.survival import cumulative_incidence
 from cohortlens.plans import presets
 from cohortlens.plans.study import Study
 from cohortlens.sources.cdm import Cdm
@@ -31,7 +32,7 @@ LOOKBACK_DAYS = 365
 def _labelled_members(study: Study) -> DataFrame:
     """One row per cohort and member: entry date, label, and age and gender where the person is registered."""
     summaries = study.run(export=False).select("cohort_definition_id", "person_id", "prone_treatment")
-    entries = study.spark.table(study.tables.cohort_table()).groupBy(
+    entries = study.cohorts().groupBy(
         "cohort_definition_id", F.col("subject_id").alias("person_id")).agg(F.min("cohort_start_date").alias("entry"))
     persons = study.cdm.table("person").select("person_id", "gender_concept_id", "year_of_birth")
     members = summaries.join(entries, ["cohort_definition_id", "person_id"]).join(persons, "person_id", "left")
@@ -42,6 +43,24 @@ def _decade(age: Column) -> Column:
     return (F.floor(age / 10) * 10).cast("long")
 
 
+def proning_cumulative_incidence(spark: SparkSession, location: str) -> DataFrame:
+    """Per study cohort, the share of members proned by each day since admission.
+
+    Proning is dated by the first of the member's own notes with a Treated mention. Members are
+    followed to the end of their cohort interval, so someone observed for a week doesn't count as
+    never proned.
+    """
+    study = Study(Cdm(spark, location))
+    study.write_cohorts()
+    study.write_all_notes()
+    followed = [
+        study.cohort(d).join(study.first_treated(d).withColumnRenamed("person_id", "subject_id"), "subject_id", "left").select(
+            "cohort_definition_id", F.datediff("cohort_end_date", "cohort_start_date").alias("last_day"),
+            F.datediff("first_treated_note_date", "cohort_start_date").alias("event_day"))
+        for d in study.definitions]
+    return cumulative_incidence(reduce(DataFrame.unionByName, followed), "cohort_definition_id")
+
+
 def treatment_incidence_by_age_sex(spark: SparkSession, location: str) -> DataFrame:
     """Per study cohort, ten-year age group and gender: members with each label, and their proportion.
 

@@ -95,3 +95,24 @@ SELECT k.person_id, k.icu_start, k.icu_end, k.segments, f.t AS treated_count, f.
             ELSE 'NoDocumentation' END AS prone_treatment,
        f.first_treated AS first_treated_date
 FROM kept k LEFT JOIN found f USING (person_id, icu_start)"""
+
+PRONING_CUMULATIVE_INCIDENCE_SQL = STUDY_CTE + """,
+treated AS (SELECT DISTINCT person_id, note_id FROM mentions WHERE prone_status = 'Treated'),
+followed AS (
+  SELECT c.cohort_definition_id, c.subject_id, c.cohort_end_date - c.cohort_start_date AS last_day,
+         min(n.note_date) - c.cohort_start_date AS event_day
+  FROM (SELECT * FROM c141 UNION ALL SELECT * FROM c142 UNION ALL SELECT * FROM c143) c
+  LEFT JOIN (SELECT person_id, note_date FROM note SEMI JOIN treated USING (person_id, note_id)) n
+    ON n.person_id = c.subject_id AND n.note_date BETWEEN c.cohort_start_date AND c.cohort_end_date
+  GROUP BY c.cohort_definition_id, c.subject_id, c.cohort_start_date, c.cohort_end_date
+),
+steps AS (
+  SELECT e.cohort_definition_id, e.day, e.events,
+         (SELECT count(*) FROM followed f WHERE f.cohort_definition_id = e.cohort_definition_id
+          AND coalesce(f.event_day, f.last_day) >= e.day AND f.last_day >= e.day) AS at_risk
+  FROM (SELECT cohort_definition_id, event_day AS day, count(*) AS events FROM followed
+        WHERE event_day IS NOT NULL GROUP BY ALL) e
+)
+SELECT cohort_definition_id, CAST(day AS INTEGER) AS day, at_risk, events,
+       1 - product(1 - events / at_risk) OVER (PARTITION BY cohort_definition_id ORDER BY day) AS cumulative_share
+FROM steps"""

@@ -14,10 +14,12 @@ import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.labels import TREATED
 from cohortlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.extract import extract_mentions
@@ -28,11 +30,8 @@ from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortFamily
 from cohortlens.plans.definitions import CohortDefinition
 from cohortlens.session import ensure_checkpoint_dir, warehouse_dir
-from cohortlens.sources.cdm import Cdm
-from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_open, table_replace
-
-
-_COHORT_TABLE_LOCK = threading.Lock()
+from cohortlens.sources.cdm import VOCABULARY_TABLES, Cdm
+from cohortlens.sources.sinks import COHORT_COLUMNS, cohort_replace, cohort_rows, table_open, table_replace
 
 
 @dataclass(frozen=True)
@@ -76,6 +75,7 @@ class Study:
         self.mention_source = mention_source
         self._family: CohortFamily | None = None
         self._family_lock = threading.Lock()
+        self._stored: dict[str, DataFrame] = {}
 
     @property
     def family(self) -> CohortFamily:
@@ -103,23 +103,47 @@ class Study:
     # Steps ------------------------------------------------------------------------------
 
     def write_cohort(self, definition: CohortDefinition) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        # The cohort is computed into the shared checkpoint folder first (in parallel with other
-        # cohorts); only the small insert below runs one at a time, because concurrent jobs
-        # writing into the same table folder would share its temporary commit area.
         build = self.family[definition.cohort_definition_id]
-        rows = build.cohort.checkpoint()
+        rows = cohort_replace(build.cohort, self.tables.cohort_table(), definition.cohort_definition_id)
         build.release()
-        with _COHORT_TABLE_LOCK:
-            cohort_replace(rows, self.tables.cohort_table(), definition.cohort_definition_id)
-        return self.cohort(definition)
+        self._stored[self._cohort_key(definition)] = rows
+        return rows
+
+    def write_cohorts(self, parallel: bool = True) -> None:
+        """Every cohort, side by side, after a check of the input tables' columns."""
+        self.cdm.require()
+        _ = self.family
+        try:
+            self._each(self.write_cohort, parallel)
+        finally:
+            self.release()
+
+    def _cohort_key(self, definition: CohortDefinition) -> str:
+        return f"{self.tables.cohort_table()}/{definition.cohort_definition_id}"
 
     def cohort(self, definition: CohortDefinition) -> DataFrame:
-        return cohort_rows(self.spark, self.tables.cohort_table(), definition.cohort_definition_id)
+        """The definition's rows as this run stored them, else as they are now."""
+        stored = self._stored.get(self._cohort_key(definition))
+        if stored is None:
+            stored = cohort_rows(self.spark, self.tables.cohort_table(), definition.cohort_definition_id)
+        return stored
+
+    def cohorts(self) -> DataFrame:
+        """The rows of all cohorts of this run."""
+        return reduce(DataFrame.unionByName, map(self.cohort, self.definitions))
+
+    def _store(self, rows: DataFrame, table: str) -> DataFrame:
+        """Replaces a table. This run goes on with these rows, also when others replace the table meanwhile."""
+        self._stored[table] = table_replace(rows, table)
+        return self._stored[table]
+
+    def _open(self, table: str) -> DataFrame:
+        stored = self._stored.get(table)
+        return table_open(self.spark, table) if stored is None else stored
 
     def write_notes(self, definition: CohortDefinition) -> DataFrame:
         subset = cohort_subset(self.cdm.table("note"), self.cohort(definition), "note_date")
-        return table_replace(subset, self.tables.notes(self.cohort_number(definition)))
+        return self._store(subset, self.tables.notes(self.cohort_number(definition)))
 
     def write_all_notes(self) -> None:
         """Every cohort's note subset from one pass over the note table.
@@ -132,13 +156,11 @@ class Study:
         if len(self.definitions) == 1:
             self.write_notes(self.definitions[0])
             return
-        ids = [d.cohort_definition_id for d in self.definitions]
-        cohorts = self.spark.table(self.tables.cohort_table()).where(F.col("cohort_definition_id").isin(ids))
-        tagged = cohort_subsets(self.cdm.table("note"), cohorts, "note_date").persist()
+        tagged = cohort_subsets(self.cdm.table("note"), self.cohorts(), "note_date").persist()
 
         def write(definition: CohortDefinition) -> None:
             own = tagged.where(F.col("cohort_definition_id") == definition.cohort_definition_id)
-            table_replace(own.drop("cohort_definition_id"), self.tables.notes(self.cohort_number(definition)))
+            self._store(own.drop("cohort_definition_id"), self.tables.notes(self.cohort_number(definition)))
 
         try:
             self._each(write, True)
@@ -146,7 +168,7 @@ class Study:
             tagged.unpersist()
 
     def notes(self, definition: CohortDefinition) -> DataFrame:
-        return self.spark.table(self.tables.notes(self.cohort_number(definition)))
+        return self._open(self.tables.notes(self.cohort_number(definition)))
 
     def export(self, definition: CohortDefinition) -> DataFrame:
         return export_notes(self.notes(definition), self.export_folder(definition))
@@ -167,19 +189,26 @@ class Study:
         Every row is kept as delivered; the summary counts only mentions of the cohort's own
         notes.
         """
-        return table_replace(self.raw_mentions(definition), self.tables.mentions(self.cohort_number(definition)))
+        return self._store(self.raw_mentions(definition), self.tables.mentions(self.cohort_number(definition)))
 
     def mentions(self, definition: CohortDefinition) -> DataFrame:
-        return self.spark.table(self.tables.mentions(self.cohort_number(definition)))
+        return self._open(self.tables.mentions(self.cohort_number(definition)))
+
+    def first_treated(self, definition: CohortDefinition) -> DataFrame:
+        """``(person_id, first_treated_note_date)`` of members with a Treated mention in their own notes."""
+        treated = self.raw_mentions(definition).where(F.col("prone_status") == F.lit(TREATED)).select("person_id", "note_id").distinct()
+        notes = self.notes(definition).select("note_id", "person_id", "note_date")
+        return notes.join(treated, ["person_id", "note_id"]).groupBy("person_id").agg(
+            F.min("note_date").alias("first_treated_note_date"))
 
     def summarise(self, definition: CohortDefinition) -> DataFrame:
         """Every member's flags, counts and label from the mentions of the cohort's own notes."""
         own = mentions_of_notes(self.mentions(definition), self.notes(definition))
         summary = patient_summary(self.cohort(definition), own, definition.cohort_definition_id)
-        return table_replace(summary, self.tables.summary(self.cohort_number(definition)))
+        return self._store(summary, self.tables.summary(self.cohort_number(definition)))
 
     def summary(self, definition: CohortDefinition) -> DataFrame:
-        return self.spark.table(self.tables.summary(self.cohort_number(definition)))
+        return self._open(self.tables.summary(self.cohort_number(definition)))
 
     # Whole runs -------------------------------------------------------------------------
 
@@ -206,27 +235,55 @@ class Study:
         note subsets of all cohorts come from one pass over the notes, then each cohort's
         export, mention load and summary run side by side again.
         """
-        self.cdm.require()
-        _ = self.family
-        try:
-            self._each(self.write_cohort, parallel)
-        finally:
-            self.release()
+        self.write_cohorts(parallel)
         self.write_all_notes()
         self._each(self.finish_cohort, parallel, export)
         return self.summaries()
 
-    def update(self, export: bool = True) -> DataFrame:
+    def update(self, delivery: dict[str, DataFrame] | None = None, export: bool = True) -> DataFrame:
         """Brings the stored tables up to date with the CDM and returns whose membership or label changed.
 
-        Later records can add members, but also remove them or move their entry, so every cohort
-        is built again; the earlier summaries are set aside first for the comparison.
+        Later records can add members, but also remove them or move their entry. ``delivery`` holds the
+        rows that arrived since the last run, by table name. Everything the study computes of a person
+        depends on that person's records alone, so only persons with such rows are computed again;
+        all other rows are taken over as stored. Without ``delivery``, or after a change of the
+        vocabulary, the whole study runs again.
         """
+        before = self.summaries()
+        if delivery is None or set(delivery) & set(VOCABULARY_TABLES):
+            return label_changes(before, self.run(export))
         ensure_checkpoint_dir(self.spark)
-        for d in self.definitions:
-            table_open(self.spark, self.tables.summary(self.cohort_number(d)))
-        before = self.summaries().select("cohort_definition_id", "person_id", "prone_treatment").checkpoint()
-        return label_changes(before, self.run(export))
+        persons = persons_with_records(delivery).checkpoint()
+        records = self.cdm.of_persons(persons)
+        changed = CohortFamily(records, self.definitions)
+        try:
+            for d in self.definitions:
+                rows = self._kept(self.cohort(d), persons, "subject_id").unionByName(
+                    changed[d.cohort_definition_id].cohort.select(*COHORT_COLUMNS))
+                self._stored[self._cohort_key(d)] = cohort_replace(rows, self.tables.cohort_table(), d.cohort_definition_id)
+        finally:
+            changed.release()
+        self._each(self._update_cohort, True, records, persons, "nlp_mention" in delivery, export)
+        return label_changes(before, self.summaries())
+
+    @staticmethod
+    def _kept(stored: DataFrame, persons: DataFrame, column: str = "person_id") -> DataFrame:
+        """The stored rows of everybody else."""
+        return stored.join(persons.withColumnRenamed("person_id", column), column, "left_anti").select(*stored.columns)
+
+    def _update_cohort(self, definition: CohortDefinition, cdm: Cdm, persons: DataFrame, new_mentions: bool, export: bool) -> None:
+        """The notes, mentions and summary of one cohort, computed for ``persons`` only."""
+        number, cid = self.cohort_number(definition), definition.cohort_definition_id
+        members = self.cohort(definition).join(persons.withColumnRenamed("person_id", "subject_id"), "subject_id", "left_semi")
+        notes = cohort_subset(cdm.table("note"), members, "note_date").select(*self.notes(definition).columns)
+        self._store(self._kept(self.notes(definition), persons).unionByName(notes), self.tables.notes(number))
+        if export:
+            self.export(definition)
+        if new_mentions:
+            self.load_mentions(definition)
+        own = self.notes(definition).join(persons, "person_id", "left_semi")
+        summary = patient_summary(members, mentions_of_notes(self.mentions(definition), own), cid)
+        self._store(self._kept(self.summary(definition), persons).unionByName(summary), self.tables.summary(number))
 
     def summaries(self) -> DataFrame:
         out = None
@@ -243,9 +300,7 @@ class Study:
         """
         ensure_checkpoint_dir(self.spark)
         notes = self.cdm.table("note")
-        ids = [d.cohort_definition_id for d in self.definitions]
-        members = self.spark.table(self.tables.cohort_table()).where(F.col("cohort_definition_id").isin(ids))
-        extracted = extract_mentions(cohort_subset(notes, members, "note_date"), lexicon).checkpoint()
+        extracted = extract_mentions(cohort_subset(notes, self.cohorts(), "note_date"), lexicon).checkpoint()
         dated = notes.select("person_id", "note_id", "note_date")
         out = None
         for d in self.definitions:
@@ -255,6 +310,13 @@ class Study:
         return out
 
 
+def persons_with_records(delivery: dict[str, DataFrame]) -> DataFrame:
+    """Everybody whom a delivered row is about; mentions name the person in their file name."""
+    found = (parse_mentions(rows) if table == "nlp_mention" else rows for table, rows in delivery.items())
+    ids = (rows.select(F.col("person_id").cast("long").alias("person_id")) for rows in found)
+    return reduce(DataFrame.unionByName, ids).where("person_id IS NOT NULL").distinct()
+
+
 def load_mention_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Reads the annotation tool's CSV output, derives person and note ids from the file names
     and stores the rows as ``table``, replacing an earlier load."""

@@ -83,6 +83,7 @@ REQUIRED_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
     ),
 }
 
+PERSON_TABLES = tuple(t for t, columns in REQUIRED_COLUMNS.items() if ("person_id", INTEGRAL) in columns)
 VOCABULARY_TABLES = ("concept", "concept_ancestor", "concept_set_item")
 
 
@@ -160,6 +161,17 @@ class Cdm:
         return Cdm(self.spark, self.location, self.database, self.vocabulary_location,
                    self.suffix, overrides)
 
+    def of_persons(self, persons: DataFrame) -> "Cdm":
+        """A copy that holds only the records of ``persons`` (column ``person_id``, no repeats).
+
+        The semi-joins filter each table where it is read, before anything is shuffled, while the
+        persons are few enough for Spark to broadcast.
+        """
+        out = self
+        for name in PERSON_TABLES:
+            out = out.with_table(name, self.table(name).join(persons, "person_id", "left_semi"))
+        return out
+
     def schema_problems(self, tables=None) -> list[tuple[str, str, str]]:
         """Schema violations of the given tables; reads only Parquet footers, never data."""
         problems = []

@@ -18,7 +18,7 @@ from cohortlens.operators.mentions import mentions_of_notes, parse_mentions
 from cohortlens.operators.notes import cohort_subset
 from cohortlens.operators.summary import SUMMARY_COLUMNS, labelled, status_counts, summary_from_counts
 from cohortlens.session import ensure_checkpoint_dir
-from cohortlens.sources.sinks import path_exists, table_location, table_replace
+from cohortlens.sources.sinks import new_version, path_exists, table_location, table_replace
 
 
 def arriving_parquet(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
@@ -126,7 +126,7 @@ def live_patient_summary(source: DataFrame, cohort: DataFrame, notes: DataFrame,
         empty = spark.createDataFrame([], "person_id long, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS))
         start = summary_from_counts(cohort, empty, cohort_definition_id)
         start.select("*", bucket).write.mode("overwrite").partitionBy("person_bucket").format(
-            "parquet").option("path", table_location(spark, table)).saveAsTable(table)
+            "parquet").option("path", new_version(table_location(spark, table))).saveAsTable(table)
     own = mentions_of_notes(parse_mentions(source), notes)
     counts = status_counts(own.where(F.col("person_id").isNotNull()))
 

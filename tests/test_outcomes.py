@@ -1,6 +1,8 @@
 """Outcome jobs against independently written SQL, the status model on held-out sentences, and study updates."""
 
 import csv
+import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,17 +10,20 @@ from pyspark.sql import functions as F
 from cohortlens.operators.mentions import parse_mentions
 from cohortlens.operators.status_model import fit_status_model, predict_status
 from cohortlens.operators.summary import label_changes
+from cohortlens.operators.survival import cumulative_incidence
 from cohortlens.plans import outcome_jobs as jobs
 from cohortlens.plans import outcome_sql as sql
-from cohortlens.plans.study import load_mention_folder
+from cohortlens.plans.study import Study, StudyTables, load_mention_folder
 from cohortlens.sources.cdm import Cdm
-from tests.compare import assert_same_bag
+from cohortlens.sources.sinks import cohort_rows, table_open
+from tests.compare import assert_same_bag, normalise, spark_rows
 from tests.conftest import data_dir
 
 CASES = [
     (jobs.treatment_incidence_by_age_sex, sql.TREATMENT_INCIDENCE_BY_AGE_SEX_SQL),
     (jobs.cohort_characteristics, sql.COHORT_CHARACTERISTICS_SQL),
     (jobs.icu_stay_proning, sql.ICU_STAY_PRONING_SQL),
+    (jobs.proning_cumulative_incidence, sql.PRONING_CUMULATIVE_INCIDENCE_SQL),
 ]
 
 
@@ -29,6 +34,44 @@ def test_job_matches_sql(spark, duck, folder, job, statement):
     assert_same_bag(job(spark, location), duck(location), statement)
 
 
+def test_cumulative_incidence_equals_a_plain_loop(spark):
+    rng = random.Random(4)
+    members = [(g, last, rng.choice([None, rng.randint(0, last)])) for g in "ab" for last in (rng.randint(0, 30) for _ in range(90))]
+    members += [("none", 5, None), ("all", 3, 3)]
+    expected = []
+    for group in ("a", "b", "all"):
+        mine, free = [(last, event) for g, last, event in members if g == group], 1.0
+        for day in sorted({event for _, event in mine if event is not None}):
+            at_risk = sum(last >= day and (event is None or event >= day) for last, event in mine)
+            events = sum(event == day for _, event in mine)
+            free *= 1 - events / at_risk
+            expected.append((group, day, at_risk, events, 1 - free))
+    got = cumulative_incidence(spark.createDataFrame(members, "g string, last_day int, event_day int"), "g")
+    assert normalise(map(tuple, got.collect())) == normalise(expected)
+
+
+def test_an_update_from_new_rows_ends_like_a_full_run(spark):
+    """The test's own split: later records, earlier procedures and a third of the mentions arrive afterwards."""
+    full = first = Cdm(spark, data_dir("sf0.01"))
+    delivery = {}
+    for table, late in (("visit_occurrence", "visit_start_date >= '2021-03-01'"), ("procedure_occurrence", "procedure_date >= '2020-06-01'"),
+                        ("note", "note_date >= '2021-01-01'"), ("nlp_mention", "length(doc_id) % 3 = 0")):
+        first, delivery[table] = first.with_table(table, full.table(table).where(f"NOT ({late})")), full.table(table).where(late)
+    names = [f"updates_{uuid.uuid4().hex[:8]}" for _ in range(2)]
+    for name in names:
+        spark.sql(f"CREATE DATABASE {name}")
+    updated, whole = (StudyTables(database=name) for name in names)
+    before = Study(first, tables=updated).run(export=False)
+    changes = Study(full, tables=updated).update(delivery, export=False)
+    after = Study(full, tables=whole).run(export=False)
+    assert spark_rows(changes) == spark_rows(label_changes(before, after)) and {r.change for r in changes.collect()} >= {"added", "removed"}
+    assert spark_rows(cohort_rows(spark, updated.cohort_table())) == spark_rows(cohort_rows(spark, whole.cohort_table()))
+    for kind in ("notes", "mentions", "summary"):
+        for n in (1, 2, 3):
+            tables = [table_open(spark, getattr(t, kind)(n)) for t in (updated, whole)]
+            assert spark_rows(tables[0]) == spark_rows(tables[1].select(*tables[0].columns)), (kind, n)
+
+
 def test_statuses_are_learned_for_notes_held_out(spark):
     mentions = parse_mentions(Cdm(spark, data_dir("sf0.1")).table("nlp_mention")).where(
         "prone_status IN ('Treated', 'Intent', 'NotTreated', 'Other') AND anchored_sentence IS NOT NULL")

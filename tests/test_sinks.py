@@ -6,11 +6,13 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.mentions import parse_mentions, read_mention_csv
 from cohortlens.operators.notes import export_notes
 from cohortlens.sources.cdm import Cdm, CdmSchemaError, schema_check
-from cohortlens.sources.sinks import cohort_replace, cohort_rows, table_append, table_create_as, table_replace
+from cohortlens.sources.sinks import (
+    cohort_replace, cohort_rows, superseded_versions, table_append, table_create_as, table_open, table_replace)
 from tests.conftest import data_dir
 from tests.minicdm import day
 
@@ -57,6 +59,56 @@ def test_create_as_refuses_an_existing_table(spark, database):
         table_create_as(df, table)
 
 
+def test_readers_finish_on_the_rows_they_opened(spark, database):
+    """Another session replaces a cohort and a table while this one reads them."""
+    cohorts, table = f"{database}.cohort", f"{database}.t"
+    numbers = spark.range(5).withColumn("v", F.lit("old"))
+    cohort_replace(_cohort(spark, 141, range(50)), cohorts, 141)
+    cohort_replace(_cohort(spark, 142, [1, 2]), cohorts, 142)
+    table_replace(numbers, table)
+    reader, lazy, by_name = cohort_rows(spark, cohorts), table_open(spark, table), spark.table(cohorts)
+    assert reader.count() == by_name.count() == 52
+
+    other = spark.newSession()
+    cohort_replace(_cohort(other, 141, [7]), cohorts, 141)
+    table_replace(other.range(2).withColumn("v", F.lit("new")), table)
+    assert reader.where("cohort_definition_id = 141").count() == 50 and reader.count() == 52
+    assert {r.v for r in lazy.collect()} == {"old"} and lazy.count() == 5
+    assert {tuple(r)[:2] for r in cohort_rows(spark, cohorts).collect()} == {(141, 7), (142, 1), (142, 2)}
+    assert {(r.cohort_definition_id, r.subject_id) for r in spark.table(cohorts).collect()} == {(141, 7), (142, 1), (142, 2)}
+    assert {r.v for r in table_open(spark, table).collect()} == {"new"}
+    spark.catalog.refreshTable(table)
+    assert {r.v for r in spark.table(table).collect()} == {"new"}
+    assert len(superseded_versions(spark, cohorts)) == len(superseded_versions(spark, table)) == 1
+
+
+def test_a_replacement_that_stops_half_way_changes_nothing(spark, database):
+    cohorts, table = f"{database}.cohort", f"{database}.t"
+    cohort_replace(_cohort(spark, 141, [1, 2]), cohorts, 141)
+    table_replace(spark.range(3), table)
+    stops = F.when(F.col("id") == 900, F.raise_error(F.lit("stopped for the test"))).otherwise(F.col("id"))
+    half = spark.range(1000).repartition(4).select(stops.cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        table_replace(half, table)
+    with pytest.raises(Exception, match="stopped for the test"):
+        cohort_replace(half.select(F.col("id").alias("subject_id"), F.current_date().alias("cohort_start_date"),
+                                   F.current_date().alias("cohort_end_date")), cohorts, 141)
+    for rows in (table_open(spark, table), spark.table(table)):
+        assert rows.count() == 3
+    assert sorted(r.subject_id for r in cohort_rows(spark, cohorts, 141).collect()) == [1, 2]
+
+
+def test_a_table_may_be_replaced_by_its_own_rows_and_columns_may_change(spark, database):
+    table = f"{database}.t"
+    table_replace(spark.range(4), table)
+    table_replace(spark.table(table).where("id > 1"), table)
+    assert sorted(r.id for r in spark.table(table).collect()) == [2, 3]
+    table_replace(table_open(spark, table).withColumn("w", F.lit(1.5)), table)
+    assert spark.table(table).columns == ["id", "w"]
+    with pytest.raises(FileNotFoundError):
+        table_open(spark, f"{database}.never_stored")
+
+
 def test_vocabulary_can_live_elsewhere(spark):
     cdm = Cdm(spark, location=data_dir("odd"), vocabulary_location=data_dir("sf0.01"))
     assert cdm.table("concept").inputFiles()[0].startswith("file://" + data_dir("sf0.01"))
