@@ -8,7 +8,7 @@ Everything compiles to Spark's own regex functions, evaluated inside the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ class Lexicon:
 
     ``trigger`` has one group, the matched word. ``idioms`` are blanked out before triggers are
     searched (but still count for cues). ``stem`` is a plain substring every trigger contains;
-    notes and sentences without it are skipped before any regex runs.
+    notes and sentences without it are skipped before any regex runs. Cues count for the whole
+    sentence, or only for their own clause where ``clause_break`` says what ends one.
     """
 
     trigger: str
@@ -38,6 +39,7 @@ class Lexicon:
     idioms: tuple[str, ...] = ()
     negation_cues: tuple[str, ...] = ()
     plan_cues: tuple[str, ...] = ()
+    clause_break: str | None = None
 
     def sentences(self, text: Column) -> Column:
         """The note's sentences in order, as an array (NULL for a NULL text)."""
@@ -62,6 +64,16 @@ class Lexicon:
             out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
         return F.lit(TREATED) if out is None else out.otherwise(F.lit(TREATED))
 
+    def judged_triggers(self, lowered: Column) -> Column:
+        """The triggers of a lower-cased sentence in order, as structs of ``term`` and ``status``."""
+        def judge(clause: Column) -> Column:
+            status = self.status(clause)
+            return F.transform(self.triggers(clause), lambda term: F.struct(term.alias("term"), status.alias("status")))
+
+        if self.clause_break is None:
+            return judge(lowered)
+        return F.flatten(F.transform(F.split(lowered, self.clause_break), judge))
+
     def mentioned(self, text: Column) -> Column:
         """True when the lower-cased text holds a whole-word trigger (idioms included)."""
         return F.lower(text).rlike(self.trigger)
@@ -78,6 +90,9 @@ DEFAULT_LEXICON = Lexicon(
     plan_cues=("plan", "consider", "will", "recommend"),
 )
 
+# The same words, judged by the cues of their own clause: "not intubated but proned" is a treatment.
+CLAUSE_LEXICON = replace(DEFAULT_LEXICON, clause_break="[,;:]|" + whole_words(("but", "however", "though", "although", "yet")))
+
 
 def mentions_positioning(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """True when the lower-cased text holds a whole-word trigger (idioms included)."""

@@ -68,19 +68,19 @@ def inclusion_filter(events: DataFrame, rule_count: int) -> DataFrame:
     return events.where(F.col("inclusion_mask") == F.lit(full_mask(rule_count)).cast("long"))
 
 
-def cohort_exit_at_period_end(events: DataFrame) -> DataFrame:
-    """The default exit: each event's cohort end is the end of its observation period."""
-    return events.withColumn("cohort_end_date", F.col("op_end_date"))
+def earliest_end(events: DataFrame, ends: DataFrame) -> DataFrame:
+    """Adds ``next_end``: the person's earliest date in ``ends`` on or after the event's ``start_date``.
 
-
-def cohort_exit(events: DataFrame, candidate_ends: DataFrame) -> DataFrame:
-    """Forward as-of exit: the earliest candidate end on or after the event's start.
-
-    ``candidate_ends`` holds ``(event_id, observation_period_id, candidate_end_date)``; events
-    without a candidate end on or after their start are dropped. Written as an equi-join on
-    the event key plus ``min``: each event's candidates are few, so no range join is needed.
+    ``ends`` holds ``(person_id, end_date)`` in any number and order; events without a later end get
+    NULL. Starts and distinct ends of a person are put in one order, latest first, and one pass
+    carries the last end seen: however many ends there are, no pair of a start and an end is formed.
     """
-    matched = events.select(*EVENT_KEY, "start_date").join(candidate_ends, list(EVENT_KEY)).where(
-        F.col("candidate_end_date") >= F.col("start_date"))
-    ends = matched.groupBy(*EVENT_KEY).agg(F.min("candidate_end_date").alias("cohort_end_date"))
-    return events.join(ends, list(EVENT_KEY))
+    known = events.select(F.struct(*events.columns).alias("event"), "person_id", F.col("start_date").alias("day"),
+                          F.lit(None).cast("date").alias("end"))
+    marks = ends.select("person_id", F.col("end_date").alias("end")).where("end IS NOT NULL").distinct()
+    both = known.unionByName(marks.withColumn("day", F.col("end")), allowMissingColumns=True)
+    # On the same day the end comes first, so that it counts for the start.
+    latest_first = Window.partitionBy("person_id").orderBy(F.desc("day"), F.col("end").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    passed = both.withColumn("next_end", F.last("end", ignorenulls=True).over(latest_first))
+    return passed.where("event IS NOT NULL").select("event.*", "next_end")

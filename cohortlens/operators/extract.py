@@ -35,12 +35,11 @@ def extract_mentions(notes: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Da
     )
     found = lowered.select(
         "note_id", "person_id", "sentence_index", "anchored_sentence",
-        lexicon.status(F.col("_lower")).alias("prone_status"),
-        F.posexplode(lexicon.triggers(F.col("_lower"))).alias("match_index", "term"),
+        F.posexplode(lexicon.judged_triggers(F.col("_lower"))).alias("match_index", "_found"),
     )
     return found.select(
         "note_id", "person_id",
         F.col("sentence_index").cast("int").alias("sentence_index"),
         F.col("match_index").cast("int").alias("match_index"),
-        "term", "prone_status", "anchored_sentence",
+        F.col("_found.term").alias("term"), F.col("_found.status").alias("prone_status"), "anchored_sentence",
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cohort_steps import (
     EVENT_KEY,
-    cohort_exit_at_period_end,
+    earliest_end,
     event_ordinal,
     first_per_person,
     inclusion_filter,
@@ -28,7 +28,7 @@ from cohortlens.operators.eras import era_collapse
 from cohortlens.operators.events import DOMAINS, date_range_filter, domain_events
 from cohortlens.operators.periods import attach_observation_period
 from cohortlens.operators.windows import DEFAULT_BIN_DAYS, criteria_counts, group_pass
-from cohortlens.plans.definitions import FIRST, CohortDefinition
+from cohortlens.plans.definitions import EXIT_AT_EVENT_END, FIRST, CohortDefinition, EndOfUse
 from cohortlens.sources.cdm import Cdm
 
 COHORT_COLUMNS = ("cohort_definition_id", "subject_id", "cohort_start_date", "cohort_end_date")
@@ -178,12 +178,25 @@ class CohortBuild:
             kept = first_per_person(kept)
         return kept
 
+    def ended_events(self, exit: str | EndOfUse) -> DataFrame:
+        """The included events as ``(person_id, start_date, cohort_end_date)``: the earlier of the observation
+        period's end and the date that ``exit`` gives, if that lies on or after the start."""
+        events = self.included_events
+        if isinstance(exit, EndOfUse):
+            used = domain_events(self.cdm.table(DOMAINS["drug"].table), "drug", self.codesets, [exit.codeset_id])
+            used = used.select("person_id", "start_date", F.greatest("start_date", "end_date").alias("end_date"))
+            eras = era_collapse(used, ["person_id"], exit.gap_days)
+            events, other = earliest_end(events, eras.select("person_id", F.col("era_end").alias("end_date"))), F.col("next_end")
+        elif exit == EXIT_AT_EVENT_END:
+            other = F.when(F.col("end_date") >= F.col("start_date"), F.col("end_date"))
+        else:
+            other = F.lit(None).cast("date")
+        return events.select("person_id", "start_date", F.least("op_end_date", other).alias("cohort_end_date"))
+
     @cached_property
     def cohort(self) -> DataFrame:
         """Cohort rows: cohort_definition_id, subject_id, cohort_start_date, cohort_end_date."""
-        ended = cohort_exit_at_period_end(self.included_events).select(
-            "person_id", "start_date", "cohort_end_date"
-        )
+        ended = self.ended_events(self.definition.exit)
         if self.definition.one_row_per_person():
             eras = ended.select("person_id", F.col("start_date").alias("era_start"),
                                 F.col("cohort_end_date").alias("era_end"))

@@ -20,6 +20,7 @@ from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortBuild, CohortFamily, resolve_codesets
 from cohortlens.plans.definitions import CohortDefinition
 from cohortlens.session import ensure_checkpoint_dir
+from cohortlens.plans.definitions import EXIT_AT_EVENT_END, EndOfUse
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.sinks import cohort_replace
 
@@ -285,6 +286,18 @@ def cohort_new_drug_user(spark: SparkSession, location: str) -> DataFrame:
     return write_cohort(_build(spark, location, presets.NEW_DRUG_USER))
 
 
+@stored
+def cohort_alternative_exits(spark: SparkSession, location: str) -> DataFrame:
+    """When cohort 143's members would leave at discharge, or on stopping the study drug, instead of with
+    their observation period. Shows how much follow-up depends on the choice of exit."""
+    build = _build(spark, location, presets.NEW_DRUG_USER)
+    rules = {"discharge": EXIT_AT_EVENT_END, "drug_use": EndOfUse(presets.STUDY_DRUG, presets.ERA_PAD_DAYS)}
+    ended = [build.ended_events(rule).select(F.lit(name).alias("exit_rule"), F.col("person_id").alias("subject_id"),
+                                             F.col("start_date").alias("cohort_start_date"), "cohort_end_date")
+             for name, rule in rules.items()]
+    return ended[0].unionByName(ended[1])
+
+
 def study_cohorts(cdm: Cdm) -> dict[int, DataFrame]:
     """The three study cohorts, built as one family (shared code sets and criteria) and
     checkpointed into the shared checkpoint folder, after which the family's persisted

@@ -188,6 +188,27 @@ INCLUDED_EVENTS_SQL = _CTE_143 + """
 SELECT person_id, visit_occurrence_id, s AS start_date, op_end AS op_end_date
 FROM ruled WHERE r0 AND r1 AND r2"""
 
+COHORT_ALTERNATIVE_EXITS_SQL = _CTE_143 + """,
+members AS (SELECT person_id, visit_occurrence_id, s, op_end FROM ruled WHERE r0 AND r1 AND r2),
+used AS (
+  SELECT person_id, drug_exposure_start_date AS a,
+         greatest(drug_exposure_start_date, coalesce(drug_exposure_end_date, drug_exposure_start_date + days_supply,
+                                                     drug_exposure_start_date + 1)) AS b
+  FROM drug_exposure WHERE drug_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 15)
+),
+-- An exposure's end closes an era if no other one that started earlier lasts longer or is followed within 90 days.
+ends AS (
+  SELECT DISTINCT person_id, b FROM used u
+  WHERE NOT EXISTS (SELECT 1 FROM used o WHERE o.person_id = u.person_id AND o.a <= u.b + 90 AND o.b > u.b)
+)
+SELECT 'discharge' AS exit_rule, m.person_id AS subject_id, s AS cohort_start_date,
+       CASE WHEN v.visit_end_date >= s THEN least(op_end, v.visit_end_date) ELSE op_end END AS cohort_end_date
+FROM members m JOIN visit_occurrence v USING (visit_occurrence_id)
+UNION ALL
+SELECT 'drug_use', m.person_id, s,
+       least(op_end, coalesce((SELECT min(b) FROM ends e WHERE e.person_id = m.person_id AND b >= s), op_end))
+FROM members m"""
+
 FIRST_EVENT_PER_PERSON_SQL = "WITH " + _CODESETS + """,
 v AS (SELECT * FROM visit_occurrence
       WHERE visit_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 5))

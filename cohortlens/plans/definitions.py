@@ -15,6 +15,15 @@ FIRST = "first"
 ALL = "all"
 
 EXIT_AT_PERIOD_END = "observation_period_end"
+EXIT_AT_EVENT_END = "event_end"
+
+
+@dataclass(frozen=True)
+class EndOfUse:
+    """Leave when the exposures to a drug code set stop: no new one starts within ``gap_days`` of the latest end."""
+
+    codeset_id: int
+    gap_days: int = 90
 
 
 @dataclass(frozen=True)
@@ -45,13 +54,14 @@ class CohortDefinition:
     qualified_limit: str = FIRST
     inclusion_rules: tuple[InclusionRule, ...] = field(default_factory=tuple)
     expression_limit: str = FIRST
-    exit: str = EXIT_AT_PERIOD_END
+    # Members leave at this date if it lies on or after their entry, and always with their observation period.
+    exit: str | EndOfUse = EXIT_AT_PERIOD_END
     era_pad_days: int = 0
 
     def __post_init__(self):
         if len(self.inclusion_rules) > 62:
             raise ValueError("at most 62 inclusion rules fit in the rule mask")
-        if self.exit != EXIT_AT_PERIOD_END:
+        if not isinstance(self.exit, EndOfUse) and self.exit not in (EXIT_AT_PERIOD_END, EXIT_AT_EVENT_END):
             raise ValueError(f"unsupported cohort exit {self.exit!r}")
         for limit in (self.entry.limit, self.qualified_limit, self.expression_limit):
             if limit not in (FIRST, ALL):
@@ -64,7 +74,8 @@ class CohortDefinition:
         return out
 
     def codeset_ids(self) -> set[int]:
-        return {self.entry.codeset_id} | {c.codeset_id for c in self.criteria()}
+        used = {self.exit.codeset_id} if isinstance(self.exit, EndOfUse) else set()
+        return {self.entry.codeset_id} | {c.codeset_id for c in self.criteria()} | used
 
     def one_row_per_person(self) -> bool:
         """A ``first`` limit after the rules leaves one row per person, so eras need no merge."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import day_span
+from cohortlens.functions.lexicon import CLAUSE_LEXICON
 from cohortlens.operators.events import codeset_filter
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mention_counts as count_mentions
@@ -110,6 +111,11 @@ def prone_mention_extract(spark: SparkSession, location: str) -> DataFrame:
     return extract_mentions(Cdm(spark, location).table("note"))
 
 
+def clause_mention_extract(spark: SparkSession, location: str) -> DataFrame:
+    """The same mentions, each judged only by the cues in its own clause ("not intubated but proned")."""
+    return extract_mentions(Cdm(spark, location).table("note"), CLAUSE_LEXICON)
+
+
 def prone_summary_from_extracted(spark: SparkSession, location: str) -> DataFrame:
     """Study summaries labelled from the lexicon's mentions instead of the tool's output."""
     study = _study(spark, location, tables=StudyTables(cohort="cohort_extracted"))

@@ -233,16 +233,31 @@ def test_era_edges(spark, intervals, expected):
     assert got == [(day(a), day(b), n) for a, b, n in expected]
 
 
-def test_as_of_exit_takes_earliest_end_on_or_after_start(spark):
-    from cohortlens.operators.cohort_steps import cohort_exit
-
-    events = spark.createDataFrame([(1, 1, day(0)), (2, 1, day(0)), (3, 1, day(0))],
-                                   "event_id long, observation_period_id long, start_date date")
-    ends = spark.createDataFrame(
-        [(1, 1, day(-1)), (1, 1, day(9)), (1, 1, day(4)), (2, 1, day(0)), (3, 1, day(-5))],
-        "event_id long, observation_period_id long, candidate_end_date date")
-    got = sorted((r.event_id, r.cohort_end_date) for r in cohort_exit(events, ends).collect())
-    assert got == [(1, day(4)), (2, day(0))]
+def test_the_earliest_end_on_or_after_each_start(spark):
+    from cohortlens.operators.cohort_steps import earliest_end
+
+    events = spark.createDataFrame([(1, day(0), "a"), (1, day(4), "b"), (1, day(5000), "c"), (2, day(0), "d"), (3, day(0), "e")],
+                                   "person_id long, start_date date, end string")
+    many = [(1, day(9 + n)) for n in range(3000)] * 2
+    ends = spark.createDataFrame([(1, day(-1)), (1, day(4)), (2, day(0)), (2, None), (3, day(-5)), (4, day(1)), *many],
+                                 "person_id long, end_date date")
+    got = sorted((r.end, r.next_end) for r in earliest_end(events, ends).collect())
+    assert got == [("a", day(4)), ("b", day(4)), ("c", None), ("d", day(0)), ("e", None)]
+
+
+def test_members_leave_at_discharge_or_after_the_last_drug_use(spark):
+    from dataclasses import replace
+
+    from cohortlens.plans.definitions import EXIT_AT_EVENT_END, EndOfUse
+
+    m = MiniCdm(spark)
+    m.person(1, start=-400, end=400)
+    m.visit(1, 0), m.condition(1, 0)
+    for exit_rule, codesets in ((EXIT_AT_EVENT_END, 0), (EndOfUse(presets.STUDY_DRUG), 1)):
+        definition = replace(presets.HOSPITALISED, exit=exit_rule)
+        assert len(definition.codeset_ids() - presets.HOSPITALISED.codeset_ids()) == codesets
+        [row] = CohortBuild(m.cdm(), definition).cohort.collect()
+        assert (row.cohort_end_date < day(400)) == (exit_rule == EXIT_AT_EVENT_END)
 
 
 def test_all_limits_merge_eras_in_the_build(spark):

@@ -25,6 +25,7 @@ CASES = [
     (jobs.visits_without_procedure, sql.VISITS_WITHOUT_PROCEDURE_SQL),
     (jobs.study_drug_start_pairs, sql.STUDY_DRUG_START_PAIRS_SQL),
     (jobs.washout_check, sql.WASHOUT_CHECK_SQL),
+    (jobs.cohort_alternative_exits, sql.COHORT_ALTERNATIVE_EXITS_SQL),
     (jobs.condition_during_visit, sql.CONDITION_DURING_VISIT_SQL),
     (jobs.inclusion_rule_mask, sql.INCLUSION_RULE_MASK_SQL),
     (jobs.inclusion_rule_attrition, sql.INCLUSION_RULE_ATTRITION_SQL),

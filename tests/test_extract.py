@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from cohortlens.functions.lexicon import CLAUSE_LEXICON
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.plans import note_jobs
 from tests.compare import normalise, spark_rows
@@ -75,6 +76,37 @@ def test_status_by_note_type(spark, folder):
     assert got == normalise((k, *v) for k, v in expected.items())
 
 
+def clause_statuses(rows):
+    """A plain reading of the clause rule: (note, sentence, match, term, status, sentence text)."""
+    ends = re.compile(r"[,;:]|\b(?:but|however|though|although|yet)\b")
+    for note_id, person_id, text in rows:
+        for si, m in enumerate(SENTENCE.finditer(text or "")):
+            low, match = m.group(0).lower(), 0
+            for clause in ends.split(low):
+                status = "NotTreated" if NEGATION.search(clause) else "Intent" if PLAN.search(clause) else "Treated"
+                for t in TRIGGER.finditer(IDIOM.sub(" " * 8, clause)):
+                    yield note_id, person_id, si, match, t.group(1), status, m.group(0)
+                    match += 1
+
+
+def test_clause_edge_cases(spark):
+    # Made-up note bodies for the test.
+    cases = {"Not intubated but proned": ["Treated"], "Proned today, will repeat": ["Treated"],
+             "Declined proning, now asleep": ["NotTreated"], "Proning discussed — refused": ["NotTreated"],
+             "Not sedated, plan to prone": ["Intent"], "Prone; not proned, butter, prone to falls": ["Treated", "NotTreated"]}
+    df = spark.createDataFrame(list(enumerate(cases)), "note_id long, note_text string").selectExpr("*", "1L AS person_id")
+    got = sorted((r.note_id, r.match_index, r.prone_status) for r in extract_mentions(df, CLAUSE_LEXICON).collect())
+    assert got == [(i, j, s) for i, statuses in enumerate(cases.values()) for j, s in enumerate(statuses)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clause_extract_matches_a_plain_reading(spark, folder):
+    location = data_dir(folder)
+    table = pq.read_table(f"{location}/note.parquet", columns=["note_id", "person_id", "note_text"]).to_pylist()
+    expected = normalise(clause_statuses((r["note_id"], r["person_id"], r["note_text"]) for r in table))
+    assert spark_rows(note_jobs.clause_mention_extract(spark, location)) == expected
+
+
 def test_another_lexicon(spark):
     from cohortlens.functions.lexicon import Lexicon
 
