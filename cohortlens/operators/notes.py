@@ -5,11 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.ids import doc_file_name
 from cohortlens.operators.eras import era_collapse
+from cohortlens.sources.sinks import finished_versions, new_version
+
+PUBLISHED = "_published"
+PUBLISHED_SCHEMA = "file_name string, note_id long, person_id long, byte_length long, content string"
 
 
 def cohort_subset(df: DataFrame, cohort: DataFrame, date_col: str, person_col: str = "person_id") -> DataFrame:
@@ -68,16 +72,17 @@ def cohort_subsets(df: DataFrame, cohorts: DataFrame, date_col: str, person_col:
     return df.join(intervals, cond).select(*[df[c] for c in df.columns], intervals["cohort_definition_id"])
 
 
-def note_files(notes: DataFrame) -> DataFrame:
+def note_files(notes: DataFrame, *more: Column) -> DataFrame:
     """What ``export_notes`` writes for each note: file name, ids and byte length.
 
-    Computed from the note table itself, so it never needs the written files.
+    Computed from the note table itself, so it never needs the written files. ``more`` adds columns.
     """
     return notes.select(
         doc_file_name(F.col("person_id"), F.col("note_id")).alias("file_name"),
         F.col("note_id").cast("long").alias("note_id"),
         F.col("person_id").cast("long").alias("person_id"),
         F.octet_length(F.coalesce(F.col("note_text"), F.lit(""))).cast("long").alias("byte_length"),
+        *more,
     )
 
 
@@ -92,14 +97,27 @@ def _write_partition(folder: str, marker: str):
         if files.get_file_info(f"{root}/{marker}").type == fs.FileType.NotFound:
             raise FileNotFoundError(f"{folder} is not shared between the driver and this executor")
         for row in rows:
+            target = f"{root}/{row.file_name}"
+            if row.unchanged and files.get_file_info(target).size == row.byte_length:
+                continue
             staging = f"{root}/.{row.file_name}.{uuid.uuid4().hex}.tmp"
             with files.open_output_stream(staging) as out:
                 out.write((row.note_text or "").encode("utf-8"))
-            files.move(staging, f"{root}/{row.file_name}")
+            files.move(staging, target)
 
     return write
 
 
+def _delete_partition(folder: str):
+    def delete(rows):
+        files, root = _file_system(folder)
+        for row in rows:
+            if files.get_file_info(f"{root}/{row.file_name}").type != fs.FileType.NotFound:
+                files.delete_file(f"{root}/{row.file_name}")
+
+    return delete
+
+
 def export_notes(notes: DataFrame, folder: str) -> DataFrame:
     """Writes each note body to ``<folder>/<person_id>_<note_id>.txt`` and returns ``note_files``.
 
@@ -110,9 +128,14 @@ def export_notes(notes: DataFrame, folder: str) -> DataFrame:
     task overwrites whole files and readers never see a half-written one. The content is the
     text exactly, with no added newline; a NULL body gives an empty file.
     """
-    payload = notes.select(
-        doc_file_name(F.col("person_id"), F.col("note_id")).alias("file_name"), F.col("note_text")
-    )
+    _write_files(notes.withColumn("unchanged", F.lit(False)), folder)
+    return note_files(notes)
+
+
+def _write_files(notes: DataFrame, folder: str) -> None:
+    """Writes the notes that aren't ``unchanged``, or whose file is missing or of another size."""
+    payload = notes.select(doc_file_name(F.col("person_id"), F.col("note_id")).alias("file_name"), "note_text",
+                           F.octet_length(F.coalesce("note_text", F.lit(""))).alias("byte_length"), "unchanged")
     files, root = _file_system(folder)
     files.create_dir(root, recursive=True)
     marker = f".export-{uuid.uuid4().hex}"
@@ -122,4 +145,58 @@ def export_notes(notes: DataFrame, folder: str) -> DataFrame:
         payload.foreachPartition(_write_partition(folder, marker))
     finally:
         files.delete_file(f"{root}/{marker}")
-    return note_files(notes)
+
+
+class NoteExport:
+    """A folder of note files that follows a changing set of notes.
+
+    Each :meth:`publish` ends by listing the export's files under ``<folder>/_published``, once all of
+    them are complete. :func:`published_files` reads the newest finished list, so a reader never takes
+    an export under way for a finished one. Files of notes that have left are deleted if this object
+    brought them into the folder. Those of earlier runs only leave the list: see :func:`unlisted_files`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._earlier: DataFrame | None = None
+
+    def publish(self, notes: DataFrame) -> DataFrame:
+        """Makes the folder hold the files of ``notes`` and returns what changed since the last list.
+
+        One row per note that is or was in the export: ``file_name``, ``note_id``, ``person_id``, ``state``
+        (added, kept or removed) and ``byte_length`` (NULL if removed). A file with the right content
+        isn't written again. Files have the names and contents of :func:`export_notes`.
+        """
+        body = F.sha2(F.coalesce("note_text", F.lit("")), 256)
+        before = published_files(self.spark, self.folder)
+        known = before.select("note_id", "person_id", F.col("content").alias("known_content"))
+        marked = notes.join(known, ["note_id", "person_id"], "left").withColumn(
+            "unchanged", F.coalesce(body == F.col("known_content"), F.lit(False)))
+        _write_files(marked, self.folder)
+        version = new_version(f"{self.folder}/{PUBLISHED}")
+        note_files(notes, body.alias("content")).write.parquet(version)
+        now = self.spark.read.schema(PUBLISHED_SCHEMA).parquet(version)
+
+        if self._earlier is None:
+            self._earlier = before
+        else:
+            gone = before.join(now, "file_name", "left_anti").join(self._earlier, "file_name", "left_anti")
+            gone.select("file_name").foreachPartition(_delete_partition(self.folder))
+        key = ["file_name", "note_id", "person_id"]
+        old, new = before.select(*key, F.lit(True).alias("old")), now.select(*key, "byte_length", F.lit(True).alias("new"))
+        state = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("kept")
+        return old.join(new, key, "full").select(*key, state.alias("state"), "byte_length")
+
+
+def published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of the last finished export into ``folder``: name, ids, byte length and SHA-256 of the content."""
+    versions = finished_versions(spark, f"{folder}/{PUBLISHED}")
+    reader = spark.read.schema(PUBLISHED_SCHEMA)
+    return reader.parquet(versions[-1]) if versions else spark.createDataFrame([], PUBLISHED_SCHEMA)
+
+
+def unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(file_name)`` of files that earlier exports listed and the last one doesn't. They may be deleted."""
+    versions = finished_versions(spark, f"{folder}/{PUBLISHED}")
+    earlier = spark.read.schema(PUBLISHED_SCHEMA).parquet(*versions) if versions else published_files(spark, folder)
+    return earlier.select("file_name").distinct().join(published_files(spark, folder), "file_name", "left_anti")

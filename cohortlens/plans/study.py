@@ -24,7 +24,7 @@ from cohortlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import mentions_of_notes, parse_mentions, read_mention_csv, read_mention_folder
-from cohortlens.operators.notes import cohort_subset, cohort_subsets, export_notes
+from cohortlens.operators.notes import NoteExport, cohort_subset, cohort_subsets
 from cohortlens.operators.summary import label_changes, patient_summary
 from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortFamily
@@ -76,6 +76,7 @@ class Study:
         self._family: CohortFamily | None = None
         self._family_lock = threading.Lock()
         self._stored: dict[str, DataFrame] = {}
+        self._exports: dict[str, NoteExport] = {}
 
     @property
     def family(self) -> CohortFamily:
@@ -171,7 +172,10 @@ class Study:
         return self._open(self.tables.notes(self.cohort_number(definition)))
 
     def export(self, definition: CohortDefinition) -> DataFrame:
-        return export_notes(self.notes(definition), self.export_folder(definition))
+        """Makes the cohort's folder hold the files of its notes, and lists them once all are complete."""
+        folder = self.export_folder(definition)
+        export = self._exports.setdefault(folder, NoteExport(self.spark, folder))
+        return export.publish(self.notes(definition))
 
     def raw_mentions(self, definition: CohortDefinition | None = None) -> DataFrame:
         """The tool's output with ids parsed: the cohort's own source when one was given per

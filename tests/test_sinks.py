@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.mentions import parse_mentions, read_mention_csv
-from cohortlens.operators.notes import export_notes
+from cohortlens.operators.notes import NoteExport, export_notes, published_files, unlisted_files
 from cohortlens.sources.cdm import Cdm, CdmSchemaError, schema_check
 from cohortlens.sources.sinks import (
     cohort_replace, cohort_rows, superseded_versions, table_append, table_create_as, table_open, table_replace)
@@ -133,6 +133,40 @@ def test_note_export_writes_exact_bodies(spark, scratch):
     assert sorted(f for f in os.listdir(folder) if not f.startswith(".")) == names
 
 
+def test_an_export_follows_its_notes(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="notes-", dir=scratch)
+
+    def notes(*rows):
+        # Made-up note bodies for the test.
+        return spark.createDataFrame([(n, 7, text) for n, text in rows], "note_id long, person_id long, note_text string")
+
+    def files():
+        return {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder) if f.endswith(".txt") and f[0] != "."}
+
+    export = NoteExport(spark, folder)
+    assert published_files(spark, folder).count() == 0
+    assert {r.state for r in export.publish(notes((1, "one"), (2, None), (3, "three"))).collect()} == {"added"}
+    first = files()
+    got = {r.note_id: (r.state, r.byte_length) for r in export.publish(notes((2, None), (3, "third"), (4, "é"))).collect()}
+    assert got == {1: ("removed", None), 2: ("kept", 0), 3: ("kept", 5), 4: ("added", 2)}
+    second = files()
+    assert sorted(second) == ["7_2.txt", "7_3.txt", "7_4.txt"]
+    assert second["7_2.txt"] == first["7_2.txt"] and second["7_3.txt"] != first["7_3.txt"]
+    export.publish(notes((2, None), (3, "third"), (4, "é")))
+    assert files() == second
+
+    later = NoteExport(spark, folder)
+    later.publish(notes((4, "é")))
+    assert [r.file_name for r in published_files(spark, folder).collect()] == ["7_4.txt"]
+    assert sorted(files()) == sorted(second)
+    assert {"7_2.txt", "7_3.txt"} <= {r.file_name for r in unlisted_files(spark, folder).collect()}
+    os.rename(os.path.join(folder, "7_4.txt"), os.path.join(folder, "moved"))
+    later.publish(notes((4, "é"), (5, "five")))
+    assert {"7_4.txt", "7_5.txt"} <= set(files())
+    later.publish(notes((6, "six")))
+    assert sorted(files()) == ["7_2.txt", "7_3.txt", "7_4.txt", "7_6.txt"]
+
+
 def test_mention_csv_keeps_free_text(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch), "mentions.csv")
     # Made-up tool output for the test.
