@@ -11,12 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.labels import INTENT, LABELS, NOT_TREATED, TREATED, count_status, status_flag, treatment_label
+from cohortlens.functions.labels import (
+    INTENT, KNOWN_STATUSES, LABELS, NOT_TREATED, TREATED, count_status, status_flag, treatment_label)
+from cohortlens.functions.lexicon import CLAUSE_LEXICON, DEFAULT_LEXICON
+from cohortlens.operators.copies import copied_sentences
 from cohortlens.operators.eras import era_collapse
 from cohortlens.operators.events import DOMAINS
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import parse_mentions
 from cohortlens.operators.notes import cohort_subset
+from cohortlens.operators.rates import concept_incidence
 from cohortlens.operators.status_model import fit_status_model, predict_status
 from cohortlens.operators.survival import cumulative_incidence
 from cohortlens.plans import presets
@@ -159,3 +163,50 @@ def mention_status_model(spark: SparkSession, location: str) -> DataFrame:
     sentences = extract_mentions(unseen).where("match_index = 0").select(
         "note_id", "person_id", "sentence_index", "anchored_sentence")
     return predict_status(fit_status_model(tool), sentences)
+
+
+def condition_incidence(spark: SparkSession, location: str) -> DataFrame:
+    """New cases of every condition concept per 1,000 person-years, among persons observed for a year before."""
+    cdm = Cdm(spark, location)
+    diagnoses = cdm.table("condition_occurrence").select(
+        "person_id", F.col("condition_concept_id").alias("concept_id"), F.col("condition_start_date").alias("start_date"))
+    rates = concept_incidence(diagnoses, cdm.table("concept_ancestor"), cdm.table("observation_period"), LOOKBACK_DAYS)
+    names = cdm.table("concept").select("concept_id", "concept_name")
+    return rates.join(names, "concept_id", "left").select("concept_id", "concept_name", "cases", "person_years", "rate")
+
+
+def note_copy_forward(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each note repeats the person's earlier notes, so that copied mentions aren't taken for treatment."""
+    return copied_sentences(Cdm(spark, location).table("note"))
+
+
+def status_review_validation(spark: SparkSession, location: str) -> DataFrame:
+    """The status that reviewers gave each sentence, beside those of both lexicons and of the learned model.
+
+    A reviewer's latest judgement of a sentence counts; the reviewed status is the one with more votes
+    than any other. The model is fitted on the tool's output alone.
+    """
+    cdm = Cdm(spark, location)
+    sentences = cdm.table("review_sentence").where("sentence_text IS NOT NULL").select("sentence_id", "sentence_text")
+    latest = cdm.table("sentence_judgement").groupBy("sentence_id", "reviewer_id").agg(
+        F.max(F.struct("judged_at", "judgement_id", "prone_status")).alias("last"))
+    status = F.element_at(F.create_map(*(F.lit(x) for s in KNOWN_STATUSES for x in (s.lower(), s))), F.lower(F.trim("last.prone_status")))
+    votes = latest.select("sentence_id", status.alias("status")).where("status IS NOT NULL").groupBy("sentence_id", "status").count()
+    best = F.sort_array(F.collect_list(F.struct("count", "status")), asc=False)
+    reviewed = votes.groupBy("sentence_id").agg(F.sum("count").alias("votes"), best.alias("best")).select(
+        "sentence_id", "votes", F.when((F.size("best") == 1) | (F.get("best.count", F.lit(0)) > F.get("best.count", F.lit(1))),
+                                       F.get("best.status", F.lit(0))).alias("reviewed_status"))
+
+    bodies = sentences.select(F.col("sentence_id").alias("note_id"), F.lit(0).alias("person_id"), F.col("sentence_text").alias("note_text"))
+    out = sentences.join(reviewed, "sentence_id", "left")
+    for name, lexicon in (("lexicon_status", DEFAULT_LEXICON), ("clause_status", CLAUSE_LEXICON)):
+        rank = F.array_position(F.array(*map(F.lit, (TREATED, INTENT, NOT_TREATED))), F.col("prone_status"))
+        found = extract_mentions(bodies, lexicon).groupBy(F.col("note_id").alias("sentence_id")).agg(F.min_by("prone_status", rank).alias(name))
+        out = out.join(found, "sentence_id", "left")
+    model = fit_status_model(parse_mentions(cdm.table("nlp_mention")))
+    judged = predict_status(model, sentences.withColumnRenamed("sentence_text", "anchored_sentence"))
+    out = out.join(judged.select("sentence_id", F.col("prone_status").alias("model_status")), "sentence_id")
+    other = F.lit("Other")
+    return out.select("sentence_id", F.coalesce("votes", F.lit(0)).alias("votes"), "reviewed_status",
+                      F.coalesce("lexicon_status", other).alias("lexicon_status"), F.coalesce("clause_status", other).alias("clause_status"),
+                      "model_status")

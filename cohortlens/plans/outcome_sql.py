@@ -116,3 +116,45 @@ steps AS (
 SELECT cohort_definition_id, CAST(day AS INTEGER) AS day, at_risk, events,
        1 - product(1 - events / at_risk) OVER (PARTITION BY cohort_definition_id ORDER BY day) AS cumulative_share
 FROM steps"""
+
+CONDITION_INCIDENCE_SQL = """
+WITH diagnoses AS (
+  SELECT a.ancestor_concept_id AS c, o.person_id, min(o.condition_start_date) AS f
+  FROM condition_occurrence o
+  JOIN (SELECT ancestor_concept_id, descendant_concept_id FROM concept_ancestor
+        UNION SELECT condition_concept_id, condition_concept_id FROM condition_occurrence) a
+    ON a.descendant_concept_id = o.condition_concept_id
+  GROUP BY ALL
+),
+-- One row per person and day at risk, so that days in overlapping periods count once.
+days AS (
+  SELECT DISTINCT person_id, unnest(generate_series(observation_period_start_date + 365, observation_period_end_date,
+                                                    INTERVAL 1 DAY))::DATE AS day
+  FROM observation_period WHERE observation_period_start_date + 365 <= observation_period_end_date
+),
+counted AS (
+  SELECT c, count(*) FILTER (WHERE day = f) AS cases, count(*) FILTER (WHERE day > f) AS lost
+  FROM diagnoses LEFT JOIN days USING (person_id) GROUP BY c
+)
+SELECT c AS concept_id, concept_name, cases, ((SELECT count(*) FROM days) - lost) / 365.25 AS person_years,
+       CASE WHEN (SELECT count(*) FROM days) > lost
+            THEN 1000 * cases / (((SELECT count(*) FROM days) - lost) / 365.25) END AS rate
+FROM counted LEFT JOIN concept ON concept_id = c"""
+
+NOTE_COPY_FORWARD_SQL = r"""
+WITH split AS (
+  SELECT note_id, person_id, note_datetime, unnest(regexp_extract_all(note_text, '[^.!?\n]+')) AS sentence FROM note
+),
+sentences AS (
+  SELECT note_id, person_id, note_datetime, trim(regexp_replace(lower(sentence), '[ \t\r]+', ' ', 'g')) AS same,
+         len(regexp_extract_all(regexp_replace(lower(sentence), '\bprone to\b', '        ', 'g'), '\bpron(?:e|ed|ing)\b')) AS mentions
+  FROM split
+),
+marked AS (
+  SELECT *, first_value(note_id) OVER (PARTITION BY person_id, same ORDER BY note_datetime, note_id) <> note_id AS copied
+  FROM sentences WHERE same <> ''
+)
+SELECT n.note_id, n.person_id, count(same) AS sentences, count(*) FILTER (WHERE copied) AS copied_sentences,
+       CAST(coalesce(sum(mentions), 0) AS BIGINT) AS mentions,
+       CAST(coalesce(sum(mentions) FILTER (WHERE copied), 0) AS BIGINT) AS copied_mentions
+FROM note n LEFT JOIN marked m USING (note_id) GROUP BY n.note_id, n.person_id"""

@@ -3,6 +3,7 @@
 import csv
 import random
 import uuid
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ CASES = [
     (jobs.cohort_characteristics, sql.COHORT_CHARACTERISTICS_SQL),
     (jobs.icu_stay_proning, sql.ICU_STAY_PRONING_SQL),
     (jobs.proning_cumulative_incidence, sql.PRONING_CUMULATIVE_INCIDENCE_SQL),
+    (jobs.condition_incidence, sql.CONDITION_INCIDENCE_SQL),
+    (jobs.note_copy_forward, sql.NOTE_COPY_FORWARD_SQL),
 ]
 
 
@@ -82,6 +85,28 @@ def test_statuses_are_learned_for_notes_held_out(spark):
     assert rows > 100 and right >= 0.95 * rows
 
 
+def test_reviewed_statuses(spark):
+    folder = data_dir("sf0.01")
+    judgements, latest = Cdm(spark, folder).table("sentence_judgement").collect(), {}
+    for j in sorted(judgements, key=lambda j: (j.judged_at, j.judgement_id)):
+        latest[j.sentence_id, j.reviewer_id] = (j.prone_status or "").strip().lower()
+    votes = defaultdict(Counter)
+    for (sentence, _), status in latest.items():
+        if status in ("treated", "intent", "nottreated", "other"):
+            votes[sentence][status] += 1
+    rows = jobs.status_review_validation(spark, folder).collect()
+    assert len(rows) == Cdm(spark, folder).table("review_sentence").where("sentence_text IS NOT NULL").count()
+    reviewed = [r for r in rows if r.reviewed_status]
+    for r in rows:
+        ranked = votes[r.sentence_id].most_common(2) + [(None, 0)] * 2
+        assert r.votes == votes[r.sentence_id].total()
+        assert (r.reviewed_status or "").lower() == (ranked[0][0] if ranked[0][1] > ranked[1][1] else "")
+    if len(reviewed) >= 100:
+        common = Counter(r.reviewed_status for r in reviewed).most_common(1)[0][1]
+        assert sum(r.model_status == r.reviewed_status for r in reviewed) > common
+        assert sum(r.clause_status == r.reviewed_status for r in reviewed) > common
+
+
 def test_status_model_leaves_out_notes_the_tool_has_seen(spark):
     folder = data_dir("sf0.01")
     found = jobs.mention_status_model(spark, folder)
