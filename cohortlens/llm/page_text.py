@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import unique_folder
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var".split())
@@ -28,6 +30,9 @@ NAME_WORDS = re.compile(r"[a-z]+")
 # A start tag of the key closes open elements of the value, as browsers do where the end tag was left out.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
           "option": ("option",)}
+# Parts of an article that recur by nature, such as the headings and ingredients of recipes; alone they prove no template.
+RECURRING = frozenset("h1 h2 h3 h4 h5 h6 li dt dd tr td th".split())
+BOXES = frozenset("div section".split())
 NO_TEXT = (1 << 31) - 1
 HOLDERS = frozenset("ul ol dl table tbody thead tfoot select body div section article main td th".split())
 
@@ -121,6 +126,10 @@ class PageParser(HTMLParser):
                 return self._spread(around)
         return apart, in_main
 
+    def has_main(self) -> bool:
+        """Whether the page marks its article."""
+        return any(m and not a for m, a in zip(self.in_main, self.apart))
+
     def subtree_hashes(self, host: str) -> list[int]:
         """A hash of every element's tags and text on its host, children included, as signed 64-bit numbers.
 
@@ -145,23 +154,25 @@ def least_shingle(text: str) -> int:
     return min(map(xxhash.xxh32_intdigest, shingles)) >> 1
 
 
-def template_candidates(html: str | None, host: str) -> dict[int, int]:
+def template_candidates(html: str | None, host: str, page: PageParser | None) -> dict[int, int]:
     """Hashes of the block subtrees that may be templates, each with a number for the page around it.
 
     Outside the article that number stands for the whole page. Within it, it comes from the rest of
-    the article, so that near copies of one article count as one page; a subtree with over half of
-    the article's text is no candidate there. Elements that are always left out need no proof.
+    the article, so that near copies of one article count as one page. There only boxes of several
+    blocks with at most half of the article's text are candidates. Headings, list items and table cells
+    never are, unless as part of something larger, and elements that are always left out need no proof.
     """
-    if not html:
+    if not page:
         return {}
-    page = PageParser(html)
     count = len(page.elements)
     whole = xxhash.xxh32_intdigest(html.encode("utf-8", "surrogatepass")) >> 1
     holders, last, sizes, filled = {0}, list(range(count)), [0] * count, [False] * count
-    least = [NO_TEXT] * count
-    for _, element, text in page.pieces:
+    least, blocks, latest = [NO_TEXT] * count, [0] * count, -1
+    for block, element, text in page.pieces:
         if text.strip():
             filled[element] = True
+            blocks[element] += block != latest
+            latest = block
             if page.in_main[element] and not page.apart[element]:
                 sizes[element] += len(text.strip())
                 least[element] = min(least[element], least_shingle(text))
@@ -169,6 +180,7 @@ def template_candidates(html: str | None, host: str) -> dict[int, int]:
         parent = page.elements[i][0]
         last[parent], filled[parent] = max(last[parent], last[i]), filled[parent] or filled[i]
         sizes[parent] += sizes[i]
+        blocks[parent] += blocks[i]
         if page.in_main[i] and not page.in_main[parent] or i in holders:
             holders.update((i, parent))
     before = [NO_TEXT, *accumulate(least, min)]
@@ -176,11 +188,11 @@ def template_candidates(html: str | None, host: str) -> dict[int, int]:
     found = {}
     for i, value in enumerate(page.subtree_hashes(host)):
         tag = page.elements[i][1]
-        if i in holders or not filled[i] or tag in INLINE or tag in APART:
+        if i in holders or not filled[i] or tag in INLINE or tag in APART or tag in RECURRING:
             continue
         if not page.in_main[i]:
             found[value] = whole
-        elif not page.apart[i] and 2 * sizes[i] <= sizes[0]:
+        elif not page.apart[i] and tag in BOXES and blocks[i] > 1 and 2 * sizes[i] <= sizes[0]:
             found[value] = min(before[i], after[last[i] + 1])
     return found
 
@@ -197,7 +209,7 @@ def main_text(html: str | None, host: str = "", templates: frozenset[int] = froz
     hashes = page.subtree_hashes(host) if templates else []
     for i, (parent, *_) in enumerate(page.elements[1:], 1):
         gone[i] = gone[parent] or page.apart[i] or (bool(templates) and hashes[i] in templates)
-    has_main = any(m and not g for m, g in zip(page.in_main, gone))
+    has_main = page.has_main()
     blocks: dict[int, list[str]] = {}
     for block, element, text in page.pieces:
         if not gone[element] and (page.in_main[element] or not has_main):
@@ -210,8 +222,8 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """``(page_id, url, text)`` for every page, site templates removed.
 
     A subtree outside the article is a template if at least ``min_pages`` different pages of the
-    host hold it; copies of one page count once. Within the article, as many otherwise different
-    articles must hold it, and these must be at least a quarter of the pages that do, so near copies
+    host hold it; copies of one page count once. Within the article, only a box of several blocks can be
+    one; as many otherwise different articles must hold it, and these must be at least a quarter of the pages that do, so near copies
     of an article prove no template. Counts are summed before the shuffle, so one host
     may have any share of the pages, and each page then gets only its own templates. Null and empty
     pages have empty text; a null URL is a host of its own; repeated rows are kept, extra columns
@@ -221,18 +233,29 @@ def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     # Pages with one hash only share their lists of templates, which name their host, so a short hash will do.
     rows = pages.select("page_id", "url", "html", host.alias("host"), F.hash("page_id", "url", "html").alias("row"))
 
-    @F.pandas_udf("hashes array<long>, around array<int>")
+    @F.pandas_udf("hashes array<long>, around array<int>, has_main boolean")
     def candidates(html: pd.Series, host: pd.Series) -> pd.DataFrame:
-        found = [template_candidates(h, name) for h, name in zip(html, host)]
-        return pd.DataFrame({"hashes": [list(f) for f in found], "around": [list(f.values()) for f in found]})
+        found = []
+        for text, name in zip(html, host):
+            page = PageParser(text) if text else None
+            subtrees = template_candidates(text, name, page)
+            found.append((list(subtrees), list(subtrees.values()), page is not None and page.has_main()))
+        return pd.DataFrame(found, columns=["hashes", "around", "has_main"])
 
     subtrees = rows.select("row", candidates("html", "host").alias("found")).checkpoint()
-    each = subtrees.select("row", F.explode(F.arrays_zip("found.hashes", "found.around")).alias("subtree")).select(
-        "row", F.col("subtree.hashes").alias("hash"), F.col("subtree.around").alias("around"))
+    each = subtrees.select("row", "found.has_main", F.explode(F.arrays_zip("found.hashes", "found.around")).alias("subtree")).select(
+        "row", "has_main", F.col("subtree.hashes").alias("hash"), F.col("subtree.around").alias("around"))
     different = each.groupBy("hash", "around").agg(F.count("*").alias("pages"))
     templates = different.groupBy("hash").agg(F.count("*").alias("different"), F.sum("pages").alias("pages")).where(
         (F.col("different") >= min_pages) & ((F.col("hash") % 2 == 0) | (4 * F.col("different") >= F.col("pages")))).select("hash")
-    own = each.join(templates, "hash").groupBy("row").agg(F.collect_set("hash").alias("templates"))
+    # What surrounds a marked article is left out anyway, so such a page needs only the templates within it.
+    needed = each.where("NOT has_main OR hash % 2 <> 0").select("row", "hash")
+    # Written tables have a known size: while they are small, Spark sends them to the pages, not the pages to them.
+    folder = unique_folder(pages.sparkSession, "page-templates")
+    templates.write.parquet(f"{folder}/all")
+    found = needed.join(pages.sparkSession.read.schema("hash long").parquet(f"{folder}/all"), "hash")
+    found.groupBy("row").agg(F.collect_set("hash").alias("templates")).write.parquet(f"{folder}/own")
+    own = pages.sparkSession.read.schema("row int, templates array<long>").parquet(f"{folder}/own")
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -60,6 +60,17 @@ def test_boxes_within_articles_are_removed_but_not_copied_articles(spark):
     assert all(got[10 + i] == f"{story[0]}\nBook a visit\nCall the desk\n{story[1]} {i}" for i in range(8))
 
 
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_recurring_headings_and_items_of_articles_stay(spark, article):
+    """Recipes made up for the test share headings, ingredients and steps, and all carry one advert."""
+    names = "bread soup cake salad stew pie rice tart".split()
+    box = "<div class=x7><p>Cook with us</p><p>Join the course</p></div>"
+    page = "<nav>Home</nav><{0}><h1>Best {1}</h1><h2>Ingredients</h2><ul><li>Salt<li>Fresh {1} base</ul>{2}<h2>Method</h2><ol><li>Mix<li>Serve {1}</ol></{0}>"
+    rows = [(i, "http://food.example/", page.format(article, name, box)) for i, name in enumerate(names)]
+    got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Best {name}\nIngredients\nSalt\nFresh {name} base\nMethod\nMix\nServe {name}" for i, name in enumerate(names)}
+
+
 def test_marginals_equal_those_of_all_taggings():
     rng = np.random.default_rng(1)
     lengths, transition = np.array([3, 0, 5, 1]), rng.normal(size=(2, 2))
@@ -186,3 +197,11 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     assert kept == set(good) - {good[1], good[2]}
+
+
+def test_survivors_of_near_duplicates_are_rows(spark):
+    a, b, c = (" ".join(np.random.default_rng(i).permutation([f"w{n}" for n in range(60)])) for i in range(3))
+    rows = [(1, a), (2, a), (2, b), (None, c), (None, c), (5, b), (7, c + " end"), (9, None), (9, None)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    got = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.withColumnRenamed("row", "lang"), "").collect()
+    assert sorted(((r.doc_id, r.text) for r in got), key=str) == sorted([(1, a), (2, b), (7, c + " end"), (9, None)], key=str)
