@@ -7,18 +7,23 @@ import hashlib
 import struct
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.session import unique_folder
+
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES, SAMPLE_BYTES = 500, 32 << 10
-# An empty skippable frame. Spark's text writer puts it between records, where readers pass over it.
+ARCHIVE_BYTES = 64 << 20
+# An empty skippable frame. Spark's text writer ends each archive with it, and readers pass over it.
 SPACER = "P*M\x18\x00\x00\x00\x00"
 ID_PREFIX = "<urn:page:"
+RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("payload_digest", pa.string()),
+                     ("payload_bytes", pa.int64()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
 
 class ArchiveError(ValueError):
@@ -37,7 +42,7 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def build_record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def build_record(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """A response record, or a revisit record that keeps only the HTTP headers."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     revisit = refers_to is not None
@@ -84,8 +89,10 @@ def parse_record(record: bytes) -> dict:
             "payload": payload if kind == "response" else None}
 
 
-def _page(record_id: str) -> int:
-    return int(record_id.removeprefix(ID_PREFIX).removesuffix(">"))
+def _page(record_id: str) -> int | None:
+    """The page's id; a page without one is recorded as None."""
+    page = record_id.removeprefix(ID_PREFIX).removesuffix(">")
+    return None if page == str(None) else int(page)
 
 
 def _base32_sha1(payload: bytes) -> str:
@@ -118,44 +125,57 @@ def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """``(page_id, url, payload, sha1, refers_to)``: of equal payloads of at least ``min_bytes``
     bytes, all but the one with the smallest page_id refer to that one.
 
+    A page without an id can refer to another, but none refers to it.
+
     Only digests that occur more than once are joined back, and the groups are counted before
-    they are shuffled, so a page copied a million times is no heavy key.
+    they are shuffled. Their table is written, so its size is known: while it is small, Spark sends
+    it to the pages and no payload moves; beyond that, it splits the join where a payload is frequent.
     """
+    spark = pages.sparkSession
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
                         payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     repeated = rows.where(F.octet_length("payload") >= min_bytes).groupBy("sha1").agg(
         F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    refers = F.when((F.col("first") != F.col("page_id")) & (F.octet_length("payload") >= min_bytes), F.col("first"))
+    folder = unique_folder(spark, "repeated-payloads")
+    repeated.write.parquet(folder)
+    repeated = spark.read.schema("sha1 string, first long").parquet(folder)
+    is_first = F.col("first").eqNullSafe(F.col("page_id"))
+    refers = F.when(~is_first & (F.octet_length("payload") >= min_bytes), F.col("first"))
     return rows.join(repeated, "sha1", "left").select("page_id", "url", "payload", "sha1", refers.alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
-    """Writes one WARC record per page into Zstandard archives below ``folder``, one per task.
+    """Writes one WARC record per page into Zstandard archives below ``folder``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; nulls count as empty, extra columns are left
-    out. ``folder`` is any location Spark can write. Its text writer stores each compressed record
-    as the bytes it is, and commits whole files, so a lost executor leaves nothing half written.
+    out. ``folder`` is any location Spark can write. An archive is closed once it holds ``ARCHIVE_BYTES``
+    compressed bytes, so that one worker can hold and read any of them. Spark's text writer stores it as
+    the bytes it is, and commits whole files, so a lost executor leaves nothing half written.
     The dictionary is trained on at most ``SAMPLE_PAGES`` pages of up to ``SAMPLE_BYTES`` characters.
     """
     sample = pages.where("html <> ''").select(F.substring("html", 1, SAMPLE_BYTES)).limit(SAMPLE_PAGES).collect()
     dictionary = train_dictionary([row[0].encode() for row in sample]) or b"\r\n\r\n"
 
-    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = zstd.ZstdCompressor(level=3, dict_data=zstd.ZstdCompressionDict(dictionary))
         lead = skippable(DICTIONARY_MAGIC, dictionary)
-        for rows in batches:
-            frames = []
-            for page_id, url, payload, sha1, refers_to in rows.itertuples(index=False):
-                digest = base64.b32encode(bytes.fromhex(sha1)).decode()
-                record = build_record(page_id, url, payload, digest, None if pd.isna(refers_to) else int(refers_to))
-                frames.append(lead + writer.compress(record))
-                lead = b""
-            yield pd.DataFrame({"frame": frames})
-
-    frames = mark_revisits(pages, min_bytes).mapInPandas(compress, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SPACER).option("compression", "none").option(
-        "maxRecordsPerFile", 0).text(folder)
+        frames, size = [lead], 0
+        for batch in batches:
+            for page_id, url, payload, sha1, refers_to in zip(*(column for column in batch.columns)):
+                digest = base64.b32encode(bytes.fromhex(sha1.as_py())).decode()
+                record = build_record(page_id.as_py(), url.as_py(), payload.as_py(), digest, refers_to.as_py())
+                frames.append(writer.compress(record))
+                size += len(frames[-1])
+                if size >= ARCHIVE_BYTES:
+                    yield pa.record_batch({"archive": pa.array([b"".join(frames)], pa.binary())})
+                    frames, size = [lead], 0
+        if size:
+            yield pa.record_batch({"archive": pa.array([b"".join(frames)], pa.binary())})
+
+    archives = mark_revisits(pages, min_bytes).mapInArrow(compress, "archive binary")
+    archives.select(F.col("archive").cast("string")).write.option("lineSep", SPACER).option("compression", "none").option(
+        "maxRecordsPerFile", 1).text(folder)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,23 +185,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     raises :class:`ArchiveError`; an empty folder gives no rows.
     """
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
-            for archive in files["content"]:
+            for archive in files.column(0):
                 rows, size = [], 0
-                for record in read_frames(archive):
+                for record in read_frames(archive.as_py()):
                     rows.append(parse_record(record))
                     size += len(record)
                     if size > SAMPLE_BYTES * SAMPLE_PAGES:
-                        yield _frame(rows)
+                        yield pa.RecordBatch.from_pylist(rows, RECORDS)
                         rows, size = [], 0
-                yield _frame(rows)
+                yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
-    return files.mapInPandas(parse, "page_id long, url string, record_type string, payload_digest string, "
-                                    "payload_bytes long, refers_to long, payload binary")
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    columns = ["page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to", "payload"]
-    return pd.DataFrame(rows, columns=columns).astype({"refers_to": "Int64"})
+    return files.mapInArrow(parse, "page_id long, url string, record_type string, payload_digest string, "
+                                   "payload_bytes long, refers_to long, payload binary")

@@ -26,6 +26,17 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
         assert row.payload == (None if refers_to else payload)
 
 
+def test_large_and_missing_ids_in_several_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 200)
+    first, last = (1 << 60) + 1, (1 << 63) - 1
+    rows = [(first, "u", "same"), (last, "u", "same"), (None, "u", "same"), (None, "u", "own"), *((i, "u", f"page {i}") for i in range(20))]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
+    assert len(list((tmp_path / "a").glob("part-*"))) > 3
+    got = [(r.page_id, r.record_type, r.refers_to) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()]
+    expected = [(first, "response", None), (last, "revisit", first), (None, "revisit", first), (None, "response", None)]
+    assert sorted(got, key=str) == sorted(expected + [(i, "response", None) for i in range(20)], key=str)
+
+
 def test_small_payloads_are_never_revisits(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "x"), (2, "u", "x")], "page_id long, url string, html string")
     warc.write_archives(pages, str(tmp_path / "a"), min_bytes=2)
