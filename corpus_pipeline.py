@@ -7,6 +7,7 @@ sequences' pieces. ``location`` is the folder of ``<table>.parquet`` tables, for
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm import decontaminate, line_dedup, packing, quality, samples, simhash, tokens
 from cohortlens.llm.jobs import read
@@ -26,9 +27,21 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, location: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id, or without an id, are each
+    judged by themselves, and of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("version"))
+    found = simhash.near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle_words=4, max_bits=4).groupBy("doc_id").agg(
+        F.min("component_id").alias("kept"), F.count("*").alias("rows"))
+    found = found.where("doc_id <> kept OR rows > 1").checkpoint()
+    repeated = found.where("doc_id = kept")
+    named = docs.withColumn("row", row)
+    once = named.join(found.select(F.col("doc_id").alias("row")), "row", "left_anti")
+    first_of_equal = named.join(repeated.select(F.col("doc_id").alias("row")), "row", "left_semi").dropDuplicates(["row"])
+    return once.unionByName(first_of_equal).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
