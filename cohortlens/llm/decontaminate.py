@@ -66,9 +66,12 @@ class Item:
 
 
 class LeakIndex:
-    """The items of one benchmark block: their shingles, fingerprints and shingle weights."""
+    """The items of one benchmark block: their shingles, fingerprints and shingle weights.
 
-    def __init__(self, items: pd.DataFrame):
+    ``used`` says how many of the whole benchmark's ``total`` items hold each shingle of the block.
+    """
+
+    def __init__(self, items: pd.DataFrame, used: dict[int, int], total: int):
         self.items, shingles = [], []
         for item_id, text in items.itertuples(index=False):
             hashes, _ = shingle_hashes(text)
@@ -84,9 +87,8 @@ class LeakIndex:
         self.present = np.zeros(1 << FILTER_BITS, bool)
         self.present[every & np.uint64((1 << FILTER_BITS) - 1)] = True
         self.prints = np.array([majority_bits(s) for s in shingles], np.uint64)
-        self.rarity = np.log1p(len(shingles))
-        used = Counter(h for item in self.items for h in item.counts)
-        self.weights = {h: float(np.log1p(len(shingles) / n)) for h, n in used.items()}
+        self.rarity = float(np.log1p(total))
+        self.weights = {h: float(np.log1p(total / n)) for h, n in used.items()}
         bits = self.prints.astype(">u8").view(np.uint8).reshape(-1, BLOCKS)
         self.blocks = [[np.flatnonzero(np.bitwise_count(bits[:, b] ^ np.uint8(v)) <= RADIUS // BLOCKS) for v in range(256)]
                        for b in range(BLOCKS)]
@@ -111,10 +113,13 @@ class LeakIndex:
         return some[np.bitwise_count(self.prints[some] ^ np.uint64(fingerprint)) <= RADIUS]
 
     def similarity(self, item: Item, window: Counter) -> float:
-        """Weighted Jaccard similarity of two shingle multisets; rare shingles weigh more."""
+        """Weighted Jaccard similarity of two shingle multisets.
+
+        An item's shingles weigh more the fewer items hold them; those it lacks weigh as much as the rarest.
+        """
         weights, rarity = self.weights, self.rarity
         shared = sum(weights[h] * min(n, window[h]) for h, n in item.counts.items())
-        either = sum(weights.get(h, rarity) * n for h, n in (item.counts | window).items())
+        either = sum((weights[h] if h in item.counts else rarity) * n for h, n in (item.counts | window).items())
         return shared / either if either else 0.0
 
     def leaks(self, text: str | None) -> list[dict]:
@@ -144,13 +149,31 @@ def _search(index: Broadcast) -> Column:
     return leaks(F.col("text"))
 
 
+def _distinct_shingles(text: str) -> Column:
+    @F.pandas_udf("array<long>")
+    def distinct(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(shingle_hashes(t)[0]).view(np.int64) for t in texts], dtype=object)
+
+    return distinct(text)
+
+
 def _searches(benchmark: DataFrame) -> Iterator[Column]:
-    """For each block of the benchmark, the leaks of column ``text``."""
+    """For each block of the benchmark, the leaks of column ``text``.
+
+    Shingles are counted over the whole benchmark first, so the blocks make no difference to what is found.
+    """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARACTERS
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
+    shingles = items.select("block", _distinct_shingles("text").alias("shingles")).where(F.size("shingles") > 0).checkpoint()
+    used = shingles.select("block", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("items"), F.collect_set("block").alias("blocks")).checkpoint()
+    total = shingles.count()
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        yield _search(benchmark.sparkSession.sparkContext.broadcast(LeakIndex(part)))
+        own = used.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("shingle", "items").toPandas()
+        counts = dict(zip(own["shingle"].to_numpy().view(np.uint64).tolist(), own["items"].tolist()))
+        part = items.where(F.col("block") == block).select("item_id", "text").toPandas()
+        yield _search(benchmark.sparkSession.sparkContext.broadcast(LeakIndex(part, counts, total)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Page text, classifiers, decontamination, token totals and the pipeline, on rows made up for the tests."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -166,6 +167,41 @@ def test_items_in_several_blocks_are_all_found(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, items).collect()) == [(i, i) for i in range(6)]
 
 
+@pytest.mark.parametrize("block_characters", [400, 20_000_000])
+def test_leaks_equal_those_of_all_windows_however_the_benchmark_is_split(spark, monkeypatch, block_characters):
+    """Items made up for the test share a third of their words; documents hold them with some words changed."""
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARACTERS", block_characters)
+    rng = np.random.default_rng(2)
+    words = [a + b + c for a in "bdfglmn" for b in "aeiou" for c in ("tor", "lin", "mus")]
+    common = [str(w) for w in rng.choice(words, 12)]
+    items = {i: common + [str(w) for w in rng.choice(words, 24)] for i in range(12)}
+    docs = {}
+    for d in range(60):
+        text = list(items[d % 12])
+        for at in rng.choice(len(text), d // 20, replace=False):
+            text[at] = "changed"
+        docs[d] = ["before"] * (d % 7) + text + ["after"] * 9
+
+    def shingles(ws):
+        return Counter(zip(*(ws[i:] for i in range(5))))
+
+    used = Counter(s for item in items.values() for s in shingles(item))
+    expected = {}
+    for (d, text), (i, item) in itertools.product(docs.items(), items.items()):
+        own = shingles(item)
+        for start in range(len(text) - len(item) + 1):
+            window = shingles(text[start:start + len(item)])
+            weight = {s: np.log1p(12 / used[s]) if s in own else np.log1p(12) for s in own | window}
+            similarity = sum(weight[s] * n for s, n in (own & window).items()) / sum(weight[s] * n for s, n in (own | window).items())
+            if similarity >= 0.8:
+                expected[d, i] = max(similarity, expected.get((d, i), 0))
+    got = decontaminate.find_leaks(
+        spark.createDataFrame([(d, " ".join(t)) for d, t in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in got} == {k: round(v, 9) for k, v in expected.items()}
+    assert 20 < len(expected) < 60
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b", "s", "en"), (2, "a", "s", "en"), (3, None, None, "de")],
                                  "doc_id long, text string, source string, lang string")
