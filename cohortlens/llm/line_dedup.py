@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.session import unique_folder
+
 LEADING_TOKENS = 3
 FIELDS = 5
 TEMPLATE_WORDS = 7  # words without digits that stay the same whichever field varies; fewer prove no template
@@ -53,20 +55,29 @@ def recurring_lines(docs: DataFrame, min_docs: int, min_tokens: int) -> DataFram
     fields = F.when(F.col("varies"), _fields(F.col("tokens"), F.col("n"))).otherwise(F.array(F.lit(None).cast("int")))
     lines = lines.select("doc", "line", F.xxhash64("n", "varies", leading).alias("leaf"), fields.alias("fields")).checkpoint()
 
+    spark, folder = docs.sparkSession, unique_folder(docs.sparkSession, "line-templates")
+
+    def written(found: DataFrame, name: str) -> DataFrame:
+        """Gives Spark the size of a table: while it is small, it goes to the lines and a common line stays spread."""
+        found.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(found.schema).parquet(f"{folder}/{name}")
+
     def shared(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select("doc", *keys).distinct().groupBy(*keys).count().where(F.col("count") >= min_docs).drop("count")
+        found = rows.select("doc", *keys).distinct().groupBy(*keys).count().where(F.col("count") >= min_docs).drop("count")
+        return written(found, keys[-1])
 
     reached = lines.join(shared(lines, "leaf"), "leaf")
     fields = reached.select("doc", "line", "leaf", F.posexplode("fields").alias("place", "field"))
     constant = shared(fields.where("field is not null"), "leaf", "place", "field").withColumn("constant", F.lit(True))
     marked = fields.join(constant, ["leaf", "place", "field"], "left")
-    variable = F.count_if(F.col("field").isNotNull() & F.col("constant").isNull())
-    template = F.sort_array(F.collect_list(F.when(F.col("constant"), F.struct("place", "field"))))
+    # Sets, as the lines of repeated rows are the same lines.
+    variable = F.size(F.collect_set(F.when(F.col("field").isNotNull() & F.col("constant").isNull(), F.col("place"))))
+    template = F.sort_array(F.collect_set(F.when(F.col("constant"), F.struct("place", "field"))))
     followers = marked.groupBy("doc", "line", "leaf").agg(variable.alias("variable"), template.alias("constants")).where(
-        "variable <= 1").select("doc", "line", F.xxhash64("leaf", "constants").alias("template"))
+        "variable <= 1").select("doc", "line", F.xxhash64("leaf", "constants").alias("template")).checkpoint()
     per_doc = followers.groupBy("template", "doc").agg(F.min("line").alias("line"))
     first = per_doc.groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc", "line")).alias("first"))
-    return followers.join(first.where(F.col("docs") >= min_docs), "template").where(
+    return followers.join(written(first.where(F.col("docs") >= min_docs), "first"), "template").where(
         F.struct("doc", "line") != F.col("first")).select("doc", "line")
 
 
@@ -75,9 +86,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, min_tokens: int = 3
 
     A line is dropped if its template occurs in at least ``min_docs`` documents, except for the
     template's first occurrence (smallest doc_id, then line), so nothing leaves the corpus
-    altogether. Short lines and rows of numbers must match in full. Lines under ``min_tokens`` words are kept, since such lines recur by chance.
-    A text that repeated others entirely becomes empty. Null and empty texts stay as they are, and
-    so do all other columns; rows with equal doc_id and text are treated alike.
+    altogether. Short lines and rows of numbers must match in full. Lines under ``min_tokens`` words
+    are kept, since such lines recur by chance. A text that repeated others entirely becomes empty.
+    Null and empty texts stay as they are, and so do all other columns, except that a column
+    ``lines_dropped`` is replaced. Rows with equal doc_id and text count as one document and are
+    treated alike.
     """
     dropped = recurring_lines(docs, min_docs, min_tokens).groupBy("doc").agg(F.collect_set("line").alias("dropped"))
     key = F.struct("doc_id", F.xxhash64("text").alias("version")).alias("doc")

@@ -31,6 +31,14 @@ def test_recurring_lines_keep_their_first_copy(spark):
     assert got[None] == ("only here", 0, "x")
 
 
+def test_repeated_rows_lose_their_recurring_lines_too(spark):
+    menu = "Printed on ward {} by the night staff at the desk"
+    texts = [f"own words of number {'abcdef'[i]}\n{menu.format(100 + i)}" for i in range(6)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(4, texts[4]), (0, texts[0])]
+    got = sorted((r.doc_id, r.text, r.lines_dropped) for r in drop_recurring_lines(frame(spark, rows)).collect())
+    assert got == sorted((i, t if i == 0 else t.split("\n")[0], int(i > 0)) for i, t in rows)
+
+
 def test_one_variable_field_follows_the_template_and_two_do_not(spark):
     words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu".split()
     changed = [w if i != 5 else "other" for i, w in enumerate(words)]
