@@ -345,14 +345,15 @@ def window_pairs(
     index_cols: Sequence[str],
     event_cols: Sequence[str],
     bin_days: int = DEFAULT_BIN_DAYS,
+    index_dates: IndexDates = OPEN_DATES,
 ) -> DataFrame:
     """Every (index event, candidate row) pair in the criterion's windows, repeats kept.
 
-    The pairs are the output itself, so nothing is pre-aggregated; the bucketed key still
+    ``index_dates`` bounds the scan as in :func:`criteria_counts`. The pairs are the output itself, so nothing is pre-aggregated; the bucketed key still
     keeps a hot person's rows spread over many tasks.
     """
     key_cols = list(index_cols)
-    events = candidate_events(table, codesets, criterion, payload=list(event_cols)).withColumn("_crit", F.lit(0))
+    events = candidate_events(table, codesets, criterion, list(event_cols), index_dates).withColumn("_crit", F.lit(0))
     events = _event_buckets(events, [criterion], bin_days)
     ix = _index_ranges(index, key_cols, [criterion], bin_days)
     joined = ix.join(

@@ -18,9 +18,8 @@ from cohortlens.operators.periods import attach_observation_period
 from cohortlens.operators.windows import criteria_counts, window_pairs
 from cohortlens.plans import presets
 from cohortlens.plans.cohort_builder import CohortBuild, CohortFamily, resolve_codesets
-from cohortlens.plans.definitions import CohortDefinition
+from cohortlens.plans.definitions import EXIT_AT_EVENT_END, CohortDefinition, EndOfUse
 from cohortlens.session import ensure_checkpoint_dir
-from cohortlens.plans.definitions import EXIT_AT_EVENT_END, EndOfUse
 from cohortlens.sources.cdm import Cdm
 from cohortlens.sources.sinks import cohort_replace
 
@@ -204,7 +203,7 @@ def study_drug_start_pairs(spark: SparkSession, location: str) -> DataFrame:
     pairs = window_pairs(build.primary_events, criterion, build.cdm.table, build.codesets,
                          index_cols=["event_id", "observation_period_id", "visit_occurrence_id"],
                          event_cols=["drug_exposure_id", "drug_concept_id", "drug_exposure_start_date"],
-                         bin_days=build.bin_days)
+                         bin_days=build.bin_days, index_dates=build.entry_dates)
     return pairs.select("person_id", "visit_occurrence_id", "drug_exposure_id", "drug_concept_id",
                         "drug_exposure_start_date")
 
@@ -217,7 +216,7 @@ def condition_during_visit(spark: SparkSession, location: str) -> DataFrame:
     pairs = window_pairs(build.primary_events, criterion, build.cdm.table, build.codesets,
                          index_cols=["event_id", "observation_period_id", "visit_occurrence_id"],
                          event_cols=["condition_occurrence_id", "condition_start_date"],
-                         bin_days=build.bin_days)
+                         bin_days=build.bin_days, index_dates=build.entry_dates)
     return pairs.select("person_id", "visit_occurrence_id", "condition_occurrence_id", "condition_start_date")
 
 

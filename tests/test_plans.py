@@ -46,7 +46,12 @@ def _drug_pairs(spark, location):
 
     build = CohortBuild(Cdm(spark, location), presets.NEW_DRUG_USER)
     return window_pairs(build.primary_events, presets.STUDY_DRUG_STARTED.group.criteria[0], build.cdm.table,
-                        build.codesets, ["event_id", "observation_period_id"], ["drug_exposure_id"])
+                        build.codesets, ["event_id", "observation_period_id"], ["drug_exposure_id"], index_dates=build.entry_dates)
+
+
+def test_pairs_read_only_the_dates_they_can_match(spark):
+    text = plan_text(_drug_pairs(spark, data_dir("sf0.01")))
+    assert "GreaterThanOrEqual(drug_exposure_start_date,2021-03-01)" in text
 
 
 @pytest.mark.parametrize("job", [note_jobs.prone_mention_extract, era_jobs.era_collapse_drug, _drug_pairs, _evidence,
