@@ -31,9 +31,15 @@ def _check(table: str, check: str, violations) -> DataFrame:
     )
 
 
-def counted_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once, NULLs counting as equal, with its number of copies in ``_n``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def counted_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Each distinct row once, NULLs counting as equal, with its number of copies in ``_n``.
+
+    Only ``columns`` are kept. A 64-bit hash stands for the whole row beside them, so the columns that
+    no check reads are not shuffled. It also covers which columns are NULL, as hashes pass over those.
+    """
+    nulls = F.array(*(F.col(c).isNull() for c in df.columns))
+    whole = F.xxhash64(*df.columns, nulls).alias("_row")
+    return df.select(*columns, whole).groupBy(*columns, "_row").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def outside_period_rows(counted: DataFrame, periods: DataFrame, start_col: str) -> DataFrame:
@@ -73,14 +79,15 @@ def quality_report(table, concept: DataFrame, periods: DataFrame) -> DataFrame:
     parts = []
     for name in CHECKED_TABLES:
         d = DOMAINS[name]
-        df = counted_rows(table(d.table))
+        df = counted_rows(table(d.table), "person_id", d.concept_col, d.start_col, *filter(None, [d.end_col]))
         parts.append(_check(d.table, OUTSIDE_PERIOD, outside_period_rows(df, periods, d.start_col)))
         parts.append(_check(d.table, REPEATED_ROW, repeated_rows(df)))
         parts.append(_check(d.table, UNKNOWN_CONCEPT, unknown_concept_rows(df, d.concept_col, concept)))
         if d.end_col:
             parts.append(_check(d.table, END_BEFORE_START, end_before_start_rows(df, d.start_col, d.end_col)))
     parts.append(_check("observation_period", END_BEFORE_START, end_before_start_rows(
-        counted_rows(periods), "observation_period_start_date", "observation_period_end_date")))
+        counted_rows(periods, "observation_period_start_date", "observation_period_end_date"),
+        "observation_period_start_date", "observation_period_end_date")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
