@@ -122,20 +122,21 @@ def mention_problems(mentions: DataFrame, notes: DataFrame) -> DataFrame:
 
     The orphan test is a left join on (person_id, note_id) against the note keys; only the
     two key columns of the note table are read, and as ``note_id`` is unique they need no
-    de-duplication.
+    de-duplication. Malformed names have no key to join on and are added back afterwards, or all
+    of them would meet in one task.
     """
     keys = notes.select(
         F.col("person_id").cast("long").alias("person_id"),
         F.col("note_id").cast("long").alias("note_id"),
         F.lit(True).alias("_note_exists"),
     )
-    checked = mentions.join(keys, ["person_id", "note_id"], "left")
+    named = mentions.where(F.col("person_id").isNotNull()).join(keys, ["person_id", "note_id"], "left")
     reason = (
-        F.when(F.col("person_id").isNull(), F.lit("bad_doc_id"))
-        .when(~F.coalesce(F.col("prone_status").isin(list(KNOWN_STATUSES)), F.lit(False)), F.lit("unknown_status"))
+        F.when(~F.coalesce(F.col("prone_status").isin(list(KNOWN_STATUSES)), F.lit(False)), F.lit("unknown_status"))
         .when(F.col("_note_exists").isNull(), F.lit("orphan_note"))
     )
-    return checked.withColumn("reason", reason).drop("_note_exists")
+    malformed = mentions.where(F.col("person_id").isNull()).withColumn("reason", F.lit("bad_doc_id"))
+    return named.withColumn("reason", reason).drop("_note_exists").unionByName(malformed)
 
 
 def split_quarantine(mentions: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:

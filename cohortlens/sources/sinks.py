@@ -120,8 +120,13 @@ def superseded_versions(spark: SparkSession, table: str) -> list[str]:
 
 
 def _point_table(spark: SparkSession, table: str, version: str, schema) -> None:
-    """Makes the catalog's table the given version; its name never disappears unless its columns change."""
+    """Makes the catalog's table the given version; its name never disappears unless its columns change.
+
+    A table whose files the catalog itself manages was stored by someone else, and is left alone.
+    """
     if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise FileExistsError(f"table {table} was not stored by this library; choose another name")
         if spark.table(table).dtypes == [(f.name, f.dataType.simpleString()) for f in schema.fields]:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             return

@@ -109,6 +109,14 @@ def test_a_table_may_be_replaced_by_its_own_rows_and_columns_may_change(spark, d
         table_open(spark, f"{database}.never_stored")
 
 
+def test_tables_of_others_are_left_alone(spark, database):
+    table = f"{database}.theirs"
+    spark.range(3).write.saveAsTable(table)
+    with pytest.raises(FileExistsError):
+        table_replace(spark.range(1), table)
+    assert spark.table(table).count() == 3
+
+
 def test_vocabulary_can_live_elsewhere(spark):
     cdm = Cdm(spark, location=data_dir("odd"), vocabulary_location=data_dir("sf0.01"))
     assert cdm.table("concept").inputFiles()[0].startswith("file://" + data_dir("sf0.01"))
