@@ -8,7 +8,7 @@ minima.
 
 # Code sets: included seeds that exist in the vocabulary plus valid descendants of items
 # that ask for them, minus the same for excluded items.
-_CODESETS = """
+CODESETS_CTE = """
 codesets AS (
   WITH items AS (SELECT DISTINCT codeset_id, concept_id, is_excluded, include_descendants FROM concept_set_item),
   side AS (
@@ -100,10 +100,10 @@ ruled AS (
   FROM qualified q
 )"""
 
-_CTE_141 = "WITH " + ",".join([_CODESETS, _primary("2019-12-01"), _FLAGS, _QUALIFIED, _RULES])
-_CTE_143 = "WITH " + ",".join([_CODESETS, _primary("2021-03-01"), _FLAGS, _QUALIFIED, _RULES])
+_CTE_141 = "WITH " + ",".join([CODESETS_CTE, _primary("2019-12-01"), _FLAGS, _QUALIFIED, _RULES])
+_CTE_143 = "WITH " + ",".join([CODESETS_CTE, _primary("2021-03-01"), _FLAGS, _QUALIFIED, _RULES])
 
-CONCEPT_SETS_SQL = "WITH " + _CODESETS + "\nSELECT codeset_id, concept_id FROM codesets"
+CONCEPT_SETS_SQL = "WITH " + CODESETS_CTE + "\nSELECT codeset_id, concept_id FROM codesets"
 
 HOSPITALISED_COHORT_SQL = _CTE_141 + """
 SELECT 141 AS cohort_definition_id, person_id AS subject_id, s AS cohort_start_date, op_end AS cohort_end_date
@@ -209,7 +209,7 @@ SELECT 'drug_use', m.person_id, s,
        least(op_end, coalesce((SELECT min(b) FROM ends e WHERE e.person_id = m.person_id AND b >= s), op_end))
 FROM members m"""
 
-FIRST_EVENT_PER_PERSON_SQL = "WITH " + _CODESETS + """,
+FIRST_EVENT_PER_PERSON_SQL = "WITH " + CODESETS_CTE + """,
 v AS (SELECT * FROM visit_occurrence
       WHERE visit_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 5))
 SELECT person_id, visit_occurrence_id, visit_start_date,
@@ -227,7 +227,7 @@ FROM visit_occurrence v JOIN observation_period op ON op.person_id = v.person_id
 def _domain_events(table, id_col, concept_col, start_col, end_expr, sets, value=False):
     value_col = ", t.value_as_concept_id" if value else ""
     visit = "t.visit_occurrence_id"
-    return ("WITH " + _CODESETS + f"""
+    return ("WITH " + CODESETS_CTE + f"""
 SELECT c.codeset_id, t.person_id, t.{id_col} AS event_id, t.{start_col} AS start_date, {end_expr} AS end_date,
        {visit}{value_col}
 FROM {table} t JOIN codesets c ON c.concept_id = t.{concept_col}
@@ -265,7 +265,7 @@ SELECT c143.subject_id, c143.cohort_start_date AS start_143, c141.cohort_start_d
 FROM c143 LEFT JOIN c141 ON c141.subject_id = c143.subject_id
 WHERE c143.subject_id NOT IN (SELECT subject_id FROM c142)"""
 
-CONCEPT_SET_ITEM_CHECK_SQL = "WITH " + _CODESETS + """,
+CONCEPT_SET_ITEM_CHECK_SQL = "WITH " + CODESETS_CTE + """,
 items AS (SELECT DISTINCT codeset_id, concept_id, is_excluded, include_descendants FROM concept_set_item),
 side AS (
   SELECT i.codeset_id, i.is_excluded, c.concept_id FROM items i JOIN concept c ON c.concept_id = i.concept_id

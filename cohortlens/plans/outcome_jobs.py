@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import (
     INTENT, KNOWN_STATUSES, LABELS, NOT_TREATED, TREATED, count_status, status_flag, treatment_label)
 from cohortlens.functions.lexicon import CLAUSE_LEXICON, DEFAULT_LEXICON
+from cohortlens.operators.concepts import Codesets
 from cohortlens.operators.copies import copied_sentences
 from cohortlens.operators.eras import era_collapse
-from cohortlens.operators.events import DOMAINS
+from cohortlens.operators.events import DOMAINS, domain_events
 from cohortlens.operators.extract import extract_mentions
 from cohortlens.operators.mentions import parse_mentions
 from cohortlens.operators.notes import cohort_subset
@@ -24,6 +29,7 @@ from cohortlens.operators.rates import concept_incidence
 from cohortlens.operators.status_model import fit_status_model, predict_status
 from cohortlens.operators.survival import cumulative_incidence
 from cohortlens.plans import presets
+from cohortlens.plans.cohort_builder import resolve_codesets
 from cohortlens.plans.study import Study
 from cohortlens.sources.cdm import Cdm
 
@@ -84,15 +90,13 @@ def treatment_incidence_by_age_sex(spark: SparkSession, location: str) -> DataFr
         (F.col("persons") / F.col("stratum_persons")).alias("proportion"))
 
 
-def cohort_characteristics(spark: SparkSession, location: str) -> DataFrame:
-    """Per study cohort and feature: members treated in prone position against the others.
+def _baseline_features(study: Study, members: DataFrame) -> DataFrame:
+    """``(cohort_definition_id, person_id, treated, domain, value_id)``, each once: the concepts recorded in the
+    year before entry, gender, and age by decade.
 
-    Features are the concepts recorded in the year before entry, gender and age by decade. Event
-    tables are read between the earliest and latest dates that can matter for any member, and a
+    Event tables are read between the earliest and latest dates that can matter for any member, and a
     member's repeated records are reduced to one before anything is counted.
     """
-    study = Study(Cdm(spark, location))
-    members = _labelled_members(study).withColumn("treated", F.col("prone_treatment") == TREATED).checkpoint()
     first, last = members.agg(F.min("entry"), F.max("entry")).first()
     who = ["cohort_definition_id", "person_id", "treated"]
 
@@ -108,8 +112,15 @@ def cohort_characteristics(spark: SparkSession, location: str) -> DataFrame:
     def personal(name: str, value: Column) -> DataFrame:
         return members.select(*who, F.lit(name).alias("domain"), value.cast("long").alias("value_id")).where("value_id IS NOT NULL")
 
-    features = reduce(DataFrame.union, [*map(recorded, FEATURE_DOMAINS), personal("gender", F.col("gender_concept_id")),
-                                        personal("age_group", _decade(F.col("age")))])
+    return reduce(DataFrame.union, [*map(recorded, FEATURE_DOMAINS), personal("gender", F.col("gender_concept_id")),
+                                    personal("age_group", _decade(F.col("age")))])
+
+
+def cohort_characteristics(spark: SparkSession, location: str) -> DataFrame:
+    """Per study cohort and feature: members treated in prone position against the others."""
+    study = Study(Cdm(spark, location))
+    members = _labelled_members(study).withColumn("treated", F.col("prone_treatment") == TREATED).checkpoint()
+    features = _baseline_features(study, members)
     treated, other = F.count_if("treated"), F.count_if(~F.col("treated"))
     counted = features.groupBy("cohort_definition_id", "domain", "value_id").agg(
         treated.alias("treated_persons"), other.alias("other_persons"))
@@ -123,6 +134,63 @@ def cohort_characteristics(spark: SparkSession, location: str) -> DataFrame:
                          "other_share", ((t - o) / F.nullif(spread, F.lit(0.0))).alias("std_diff"))
 
 
+def prone_propensity(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each member of cohort 141 was to be proned, judging by the year before entry.
+
+    A logistic regression on all baseline features with a light penalty (0.005 times the sum of squared
+    weights, the constant excepted), so that treated members can be matched with similar others.
+    """
+    study = Study(Cdm(spark, location), definitions=(presets.HOSPITALISED,))
+    members = _labelled_members(study).withColumn("treated", F.col("prone_treatment") == TREATED).checkpoint()
+    features = _baseline_features(study, members).groupBy("person_id").agg(
+        F.collect_set(F.concat_ws("/", "domain", "value_id")).alias("features")).checkpoint()
+    known = max(1, features.select(F.explode("features").alias("f")).distinct().count())
+    rows = members.join(features, "person_id", "left").select(
+        "person_id", "treated", F.col("treated").cast("double").alias("label"),
+        F.coalesce("features", F.array().cast("array<string>")).alias("names")).checkpoint()
+    if rows.isEmpty():
+        return rows.select("person_id", "treated", F.col("label").alias("propensity"))
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="names", outputCol="features", vocabSize=known, binary=True),
+        LogisticRegression(regParam=0.01, standardization=False, tol=1e-12, maxIter=2_000),
+    ]).fit(rows)
+    return model.transform(rows).select("person_id", "treated", F.get(vector_to_array("probability"), F.lit(1)).alias("propensity"))
+
+
+PATHWAY_DAYS = 30
+
+
+def care_pathways(spark: SparkSession, location: str) -> DataFrame:
+    """In which order cohort 141's members first received the study drug, an airway procedure, intensive care
+    and prone positioning in the 30 days after admission, with the number of members of each order."""
+    study = Study(Cdm(spark, location), definitions=(presets.HOSPITALISED,))
+    cohort = study.write_cohort(presets.HOSPITALISED)
+    study.write_notes(presets.HOSPITALISED)
+    codesets = Codesets.materialize(resolve_codesets(study.cdm, [presets.STUDY_DRUG, presets.AIRWAY_PROCEDURE]))
+
+    def dated(name: str, rows: DataFrame, date: str) -> DataFrame:
+        return rows.select(F.col("person_id").alias("subject_id"), F.lit(name).alias("step"), F.col(date).alias("date"))
+
+    def events(name: str, domain: str, codeset_id: int) -> DataFrame:
+        return dated(name, domain_events(study.cdm.table(DOMAINS[domain].table), domain, codesets, [codeset_id]), "start_date")
+
+    steps = reduce(DataFrame.union, [
+        events("drug", "drug", presets.STUDY_DRUG), events("airway", "procedure", presets.AIRWAY_PROCEDURE),
+        dated("icu", study.cdm.table("visit_detail").where(F.col("visit_detail_concept_id") == INTENSIVE_CARE), "visit_detail_start_date"),
+        dated("prone", study.first_treated(presets.HOSPITALISED), "first_treated_note_date")])
+    until = F.least(F.date_add("cohort_start_date", PATHWAY_DAYS), "cohort_end_date")
+    first = cohort.join(steps, "subject_id").where(F.col("date").between(F.col("cohort_start_date"), until)).groupBy(
+        "subject_id", "step").agg(F.min("date").alias("date"))
+    # A member has at most four steps, so the lists stay short.
+    same_day = first.groupBy("subject_id", "date").agg(F.array_join(F.sort_array(F.collect_list("step")), "+").alias("steps"))
+    ordered = F.sort_array(F.collect_list(F.struct("date", "steps")))
+    pathways = same_day.groupBy("subject_id").agg(F.array_join(ordered.getField("steps"), " > ").alias("pathway"))
+    counted = cohort.select("subject_id").distinct().join(pathways, "subject_id", "left").groupBy(
+        F.coalesce("pathway", F.lit("none")).alias("pathway")).agg(F.count("*").alias("persons"))
+    total = F.sum("persons").over(Window.partitionBy())
+    return counted.select("pathway", "persons", (F.col("persons") / total).alias("share"))
+
+
 def icu_stay_proning(spark: SparkSession, location: str) -> DataFrame:
     """Every intensive-care stay of cohort 141's members, labelled by the mentions in notes written during it.
 

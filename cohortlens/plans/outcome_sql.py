@@ -1,6 +1,6 @@
 """SQL statements of what the outcome jobs compute, for DuckDB cross-checks."""
 
-from cohortlens.plans.cohort_sql import HOSPITALISED_COHORT_SQL
+from cohortlens.plans.cohort_sql import CODESETS_CTE, HOSPITALISED_COHORT_SQL
 from cohortlens.plans.note_sql import MENTIONS_CTE, STUDY_CTE
 
 _MEMBERS = STUDY_CTE + """,
@@ -158,3 +158,24 @@ SELECT n.note_id, n.person_id, count(same) AS sentences, count(*) FILTER (WHERE
        CAST(coalesce(sum(mentions), 0) AS BIGINT) AS mentions,
        CAST(coalesce(sum(mentions) FILTER (WHERE copied), 0) AS BIGINT) AS copied_mentions
 FROM note n LEFT JOIN marked m USING (note_id) GROUP BY n.note_id, n.person_id"""
+
+CARE_PATHWAYS_SQL = STUDY_CTE + """,
+""" + CODESETS_CTE + """,
+steps AS (
+  SELECT person_id, 'drug' AS step, drug_exposure_start_date AS day FROM drug_exposure
+  WHERE drug_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 15)
+  UNION ALL SELECT person_id, 'airway', procedure_date FROM procedure_occurrence
+  WHERE procedure_concept_id IN (SELECT concept_id FROM codesets WHERE codeset_id = 12)
+  UNION ALL SELECT person_id, 'icu', visit_detail_start_date FROM visit_detail WHERE visit_detail_concept_id = 32037
+  UNION ALL SELECT n.person_id, 'prone', n.note_date FROM notes_c141 n
+  JOIN mentions m ON m.person_id = n.person_id AND m.note_id = n.note_id AND m.prone_status = 'Treated'
+),
+firsts AS (
+  SELECT subject_id, step, min(day) AS day FROM c141 JOIN steps ON person_id = subject_id
+  WHERE day BETWEEN cohort_start_date AND least(cohort_start_date + 30, cohort_end_date) GROUP BY ALL
+),
+days AS (SELECT subject_id, day, string_agg(step, '+' ORDER BY step) AS s FROM firsts GROUP BY ALL),
+paths AS (SELECT subject_id, string_agg(s, ' > ' ORDER BY day) AS pathway FROM days GROUP BY ALL)
+SELECT coalesce(pathway, 'none') AS pathway, count(*) AS persons,
+       count(*) / (SELECT count(DISTINCT subject_id) FROM c141) AS share
+FROM (SELECT DISTINCT subject_id FROM c141) LEFT JOIN paths USING (subject_id) GROUP BY ALL"""

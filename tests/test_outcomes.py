@@ -5,6 +5,7 @@ import random
 import uuid
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ CASES = [
     (jobs.cohort_characteristics, sql.COHORT_CHARACTERISTICS_SQL),
     (jobs.icu_stay_proning, sql.ICU_STAY_PRONING_SQL),
     (jobs.proning_cumulative_incidence, sql.PRONING_CUMULATIVE_INCIDENCE_SQL),
+    (jobs.care_pathways, sql.CARE_PATHWAYS_SQL),
     (jobs.condition_incidence, sql.CONDITION_INCIDENCE_SQL),
     (jobs.note_copy_forward, sql.NOTE_COPY_FORWARD_SQL),
 ]
@@ -85,6 +87,27 @@ def test_statuses_are_learned_for_notes_held_out(spark):
     assert rows > 100 and right >= 0.95 * rows
 
 
+def test_propensity_is_the_penalised_optimum(spark):
+    """Plain gradient conditions of the stated minimum, on the jobs' own baseline features."""
+    folder = data_dir("sf0.1")
+    got = {r.person_id: (r.treated, r.propensity) for r in jobs.prone_propensity(spark, folder).collect()}
+    treated = sum(t for t, _ in got.values())
+    assert 0 < treated < len(got)
+    assert abs(sum(p for _, p in got.values()) - treated) < 1e-3 * len(got)
+    study = jobs.Study(Cdm(spark, folder), definitions=(jobs.presets.HOSPITALISED,))
+    members = jobs._labelled_members(study).withColumn("treated", F.col("prone_treatment") == "Treated").checkpoint()
+    features = defaultdict(set)
+    for r in jobs._baseline_features(study, members).collect():
+        features[r.domain, r.value_id].add(r.person_id)
+    names, people = sorted(features), sorted(got)
+    x = np.array([[p in features[name] for name in names] for p in people], float)
+    y, propensity = np.array([got[p] for p in people], float).T
+    # At the minimum each weight equals minus its part of the mean gradient over twice the penalty.
+    weights = x.T @ (y - propensity) / len(people) / 0.01
+    constant = np.mean(np.log(propensity / (1 - propensity)) - x @ weights)
+    assert np.abs(1 / (1 + np.exp(-(x @ weights + constant))) - propensity).max() < 1e-3
+
+
 def test_reviewed_statuses(spark):
     folder = data_dir("sf0.01")
     judgements, latest = Cdm(spark, folder).table("sentence_judgement").collect(), {}
