@@ -66,7 +66,8 @@ def test_recurring_headings_and_items_of_articles_stay(spark, article):
     """Recipes made up for the test share headings, ingredients and steps, and all carry one advert."""
     names = "bread soup cake salad stew pie rice tart".split()
     box = "<div class=x7><p>Cook with us</p><p>Join the course</p></div>"
-    page = "<nav>Home</nav><{0}><h1>Best {1}</h1><h2>Ingredients</h2><ul><li>Salt<li>Fresh {1} base</ul>{2}<h2>Method</h2><ol><li>Mix<li>Serve {1}</ol></{0}>"
+    page = ("<nav>Home</nav><{0}><h1>Best {1}</h1><h2>Ingredients</h2><ul><li>Salt<li>Fresh {1} base</ul>{2}<h2>Method</h2>"
+            "<ol><li>Mix<li>Serve {1}</ol></{0}>")
     rows = [(i, "http://food.example/", page.format(article, name, box)) for i, name in enumerate(names)]
     got = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Best {name}\nIngredients\nSalt\nFresh {name} base\nMethod\nMix\nServe {name}" for i, name in enumerate(names)}
@@ -219,6 +220,28 @@ def test_token_totals_follow_signed_changes(spark, tmp_path):
     assert now() == {("s", "en"): (2, 6)}
 
 
+def test_merged_totals_equal_a_plain_sum_of_the_last_versions(spark, tmp_path):
+    rng, folder, batches = np.random.default_rng(6), str(tmp_path / "totals"), {}
+    assert token_rollup.totals(spark, folder).count() == 0
+    for step in range(12):
+        name = f"b{int(rng.integers(0, 8))}"
+        rows = [(str(rng.choice(["a", "b"])), None, "v", int(rng.integers(-2, 3)), int(rng.integers(-9, 9))) for _ in range(6)]
+        token_rollup.commit(spark.createDataFrame(rows, "source string, lang string, tokenizer string, documents long, tokens long"), folder, name)
+        if step < 6 or name not in merged:
+            batches[name] = rows
+        if step == 5:
+            token_rollup.merge(spark, folder)
+            merged = set(batches)
+    expected = Counter()
+    for source, _, _, documents, size in itertools.chain(*batches.values()):
+        expected[source, "documents"] += documents
+        expected[source, "tokens"] += size
+    for _ in range(2):
+        got = {(r.source, k): r[k] for r in token_rollup.totals(spark, folder).collect() for k in ("documents", "tokens")}
+        assert {k: v for k, v in got.items() if v} == {k: v for k, v in expected.items() if v}
+        token_rollup.merge(spark, folder)
+
+
 def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     rows = list(made_up_documents(120, 5))
     good = [i for i, _, _, label in rows if label]
