@@ -124,9 +124,10 @@ def export_notes(notes: DataFrame, folder: str) -> DataFrame:
     The bodies are written by the executors, partition by partition, straight into a folder
     they all share, given as a mounted path or a URL that pyarrow can open (``hdfs://``,
     ``s3://``, ``gs://``); nothing is collected on the driver. An executor that doesn't see the
-    folder the driver made stops the export instead of writing to its own disk. Each file is written under a temporary name and renamed into place, so a retried
-    task overwrites whole files and readers never see a half-written one. The content is the
-    text exactly, with no added newline; a NULL body gives an empty file.
+    folder the driver made stops the export instead of writing to its own disk. Each file is
+    written under a temporary name and renamed into place, so a retried task overwrites whole files
+    and readers never see a half-written one. The content is the text exactly, with no added
+    newline; a NULL body gives an empty file.
     """
     _write_files(notes.withColumn("unchanged", F.lit(False)), folder)
     return note_files(notes)

@@ -349,8 +349,8 @@ def window_pairs(
 ) -> DataFrame:
     """Every (index event, candidate row) pair in the criterion's windows, repeats kept.
 
-    ``index_dates`` bounds the scan as in :func:`criteria_counts`. The pairs are the output itself, so nothing is pre-aggregated; the bucketed key still
-    keeps a hot person's rows spread over many tasks.
+    ``index_dates`` bounds the scan as in :func:`criteria_counts`. The pairs are the output itself,
+    so nothing is pre-aggregated; the bucketed key still keeps a hot person's rows spread over many tasks.
     """
     key_cols = list(index_cols)
     events = candidate_events(table, codesets, criterion, list(event_cols), index_dates).withColumn("_crit", F.lit(0))
