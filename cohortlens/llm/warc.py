Read web archives in time proportional to their length (op6_warc)

Symptom: Reading archives back took most of the CPU of op6_warc, and a record cost more the longer its archive was: 57 us in one of 0.9 MB, 2,849 us in one of 28 MB.
Evidence: For each record the decompressor was given the whole rest of the archive and copied what lay behind the record, so the bytes copied grew with the square of the archive's length.
Fix: The decompressor gets 16 KB at a time until the record is complete. Formats, checks and errors are as before.
Effect: at 0.6 GB of input CPU 356 -> 271 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 14358 -> 716 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 4.97 GB, longest task 1190 -> 22 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 269 -> 228 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -19,6 +19,7 @@ SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES, SAMPLE_BYTES = 500, 32 << 10
 ARCHIVE_BYTES = 64 << 20
+READ_BYTES = 16 << 10
 # An empty skippable frame. Spark's text writer ends each archive with it, and readers pass over it.
 SPACER = "P*M\x18\x00\x00\x00\x00"
 ID_PREFIX = "<urn:page:"
@@ -100,7 +101,11 @@ def _base32_sha1(payload: bytes) -> str:
 
 
 def read_frames(archive: bytes) -> Iterator[bytes]:
-    """The records of one archive: the dictionary of the leading skippable frame, then a frame each."""
+    """The records of one archive: the dictionary of the leading skippable frame, then a frame each.
+
+    A frame doesn't state its compressed length, and the decompressor copies what it is given beyond the
+    frame's end. It therefore gets ``READ_BYTES`` at a time, never the whole rest of the archive.
+    """
     view, at, reader = memoryview(archive), 0, None
     while at < len(view):
         if len(view) - at < 8:
@@ -113,12 +118,14 @@ def read_frames(archive: bytes) -> Iterator[bytes]:
             continue
         if reader is None:
             raise ArchiveError("the archive does not begin with its dictionary")
-        frame = reader.decompressobj()
-        record = frame.decompress(view[at:])
-        if not frame.eof:
-            raise ArchiveError("the archive ends inside a frame")
-        at = len(view) - len(frame.unused_data)
-        yield record
+        frame, parts = reader.decompressobj(), []
+        while not frame.eof:
+            piece = view[at:at + READ_BYTES]
+            if not piece:
+                raise ArchiveError("the archive ends inside a frame")
+            parts.append(frame.decompress(piece))
+            at += len(piece) - len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:

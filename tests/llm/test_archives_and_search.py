@@ -2,9 +2,11 @@
 
 import base64
 import hashlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+import zstandard as zstd
 
 from cohortlens.llm import knn, warc
 
@@ -58,6 +60,37 @@ def test_broken_records_are_refused():
         list(warc.read_frames(b"\x28\xb5\x2f\xfd" * 4))
 
 
+def test_reading_costs_no_more_a_record_in_a_longer_archive(monkeypatch):
+    taken = []
+
+    class Recorded:
+        """A decompressor that notes how many bytes it is given."""
+
+        def __init__(self, **options):
+            self.reader = zstd.ZstdDecompressor(**options)
+
+        def decompressobj(self):
+            self.frame = self.reader.decompressobj()
+            return self
+
+        def decompress(self, data):
+            taken.append(len(data))
+            return self.frame.decompress(data)
+
+        eof = property(lambda self: self.frame.eof)
+        unused_data = property(lambda self: self.frame.unused_data)
+
+    records = [bytes([i]) * 50 + np.random.default_rng(i).bytes(1000 * (i % 3)) for i in range(200)] + [b""]
+    writer = zstd.ZstdCompressor(dict_data=zstd.ZstdCompressionDict(b"plain text"))
+    archive = warc.skippable(warc.DICTIONARY_MAGIC, b"plain text") + b"".join(map(writer.compress, records))
+    monkeypatch.setattr(warc, "READ_BYTES", 700)
+    monkeypatch.setattr(warc, "zstd", SimpleNamespace(ZstdDecompressor=Recorded, ZstdCompressionDict=zstd.ZstdCompressionDict))
+    assert list(warc.read_frames(archive)) == records
+    assert sum(taken) <= len(archive) + 700 * len(records)
+    with pytest.raises(warc.ArchiveError):
+        list(warc.read_frames(archive[:-1]))
+
+
 def brute_force(rows, k):
     held = [(i, [int(np.floor(256 * x)) for x in v]) for i, v in rows
             if i is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)]
